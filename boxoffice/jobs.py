@@ -12,10 +12,13 @@ be changed by calling the plan functions directly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxoffice.operators import chain
-from boxoffice.plans import catalog, orders, revenue
-from boxoffice.sources.snapshot import load_tables, snapshot_row_counts
+from boxoffice.plans import audits, catalog, integrity, orders, revenue
+from boxoffice.schema import SNAPSHOT
+from boxoffice.sources.sink import materialize, new_output_dir, write_table, write_tables
+from boxoffice.sources.snapshot import load_tables, snapshot_row_counts, table_path
 
 DEFAULT_ORG_ID = 1
 
@@ -89,3 +92,90 @@ def first_ticket(spark: SparkSession, base: str) -> DataFrame:
 
 def first_membership(spark: SparkSession, base: str) -> DataFrame:
     return chain.first_membership(load_tables(spark, base))
+
+
+def tier_price_drift(spark: SparkSession, base: str) -> DataFrame:
+    return audits.tier_price_drift(load_tables(spark, base))
+
+
+def oversold_tiers(spark: SparkSession, base: str) -> DataFrame:
+    return audits.oversold_tiers(load_tables(spark, base))
+
+
+def payment_amount_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    return audits.payment_amount_mismatches(load_tables(spark, base))
+
+
+def ledger_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return audits.ledger_reconciliation(load_tables(spark, base))
+
+
+def domain_violations(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.domain_violations(load_tables(spark, base))
+
+
+def check_violations(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.check_violations(load_tables(spark, base))
+
+
+def unique_violations(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.unique_violations(load_tables(spark, base))
+
+
+def orphan_rows(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.orphan_rows(load_tables(spark, base))
+
+
+def restricted_deletes(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.restricted_deletes(load_tables(spark, base))
+
+
+def delete_cascade(
+    spark: SparkSession,
+    base: str,
+    org_ids: tuple[int, int] = (2, 20),
+    order_modulus: tuple[int, int] = (1000, 7),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Delete organizations with org_id in ``org_ids`` (inclusive range) and
+    orders with ``order_id % m == r``; write the remaining tables."""
+    t = load_tables(spark, base)
+    lo, hi = org_ids
+    m, r = order_modulus
+    orgs = t.organizations.filter(F.col("org_id").between(lo, hi)).select("org_id")
+    orders_ = t.purchases.filter(F.col("order_id") % m == r).select("order_id")
+    remaining, removed = integrity.delete_cascade(t, orgs, orders_)
+    out = new_output_dir(spark, "delete_cascade", out_dir)
+    write_tables(remaining, f"{out}/tables")
+    return materialize(spark, removed, out, "removed_rows")
+
+
+def delete_users(
+    spark: SparkSession, base: str, user_modulus: tuple[int, int] = (1000, 3), out_dir: str | None = None
+) -> DataFrame:
+    """Erase accounts with ``user_id % m == r``; write the changed tables."""
+    t = load_tables(spark, base)
+    m, r = user_modulus
+    users = t.accounts.filter(F.col("user_id") % m == r).select("user_id")
+    remaining, changes = integrity.delete_users(t, users)
+    out = new_output_dir(spark, "delete_users", out_dir)
+    write_tables(remaining, f"{out}/tables", only=["accounts", "org_members", "purchases"])
+    return materialize(spark, changes, out, "changes")
+
+
+def clean_snapshot(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Split every table into clean rows and a quarantine with all reasons."""
+    t = load_tables(spark, base)
+    out = new_output_dir(spark, "clean_snapshot", out_dir)
+    keys = []
+    for spec in SNAPSHOT:
+        annotated = integrity.annotate(t, spec).checkpoint()
+        write_table(annotated.filter(F.size("reasons") == 0).drop("reasons"), f"{out}/clean", spec.name)
+        write_table(annotated.filter(F.size("reasons") > 0), f"{out}/quarantine", spec.name)
+        keys.append(
+            integrity.quarantine_keys(spark.read.parquet(table_path(f"{out}/quarantine", spec.name)), spec)
+        )
+    result = keys[0]
+    for k in keys[1:]:
+        result = result.unionByName(k)
+    return result
