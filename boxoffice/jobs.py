@@ -15,10 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.operators import chain
-from boxoffice.plans import audits, catalog, integrity, orders, revenue
+from boxoffice.plans import (
+    actions,
+    audits,
+    catalog,
+    feeds,
+    integrity,
+    onboarding,
+    orders,
+    principals,
+    revenue,
+    submissions,
+)
 from boxoffice.schema import SNAPSHOT
 from boxoffice.sources.sink import materialize, new_output_dir, write_table, write_tables
-from boxoffice.sources.snapshot import load_tables, snapshot_row_counts, table_path
+from boxoffice.sources.snapshot import load_feed, load_tables, snapshot_row_counts, table_path
 
 DEFAULT_ORG_ID = 1
 
@@ -131,33 +142,23 @@ def restricted_deletes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delete_cascade(
-    spark: SparkSession,
-    base: str,
-    org_ids: tuple[int, int] = (2, 20),
-    order_modulus: tuple[int, int] = (1000, 7),
-    out_dir: str | None = None,
+    spark: SparkSession, base: str, org_ids: DataFrame, order_ids: DataFrame, out_dir: str | None = None
 ) -> DataFrame:
-    """Delete organizations with org_id in ``org_ids`` (inclusive range) and
-    orders with ``order_id % m == r``; write the remaining tables."""
+    """Delete the organizations in ``org_ids`` (unless sold lines block them)
+    and the orders in ``order_ids`` with all dependents; write the remaining
+    nine tables and return one row per removed row."""
     t = load_tables(spark, base)
-    lo, hi = org_ids
-    m, r = order_modulus
-    orgs = t.organizations.filter(F.col("org_id").between(lo, hi)).select("org_id")
-    orders_ = t.purchases.filter(F.col("order_id") % m == r).select("order_id")
-    remaining, removed = integrity.delete_cascade(t, orgs, orders_)
+    remaining, removed = integrity.delete_cascade(t, org_ids, order_ids)
     out = new_output_dir(spark, "delete_cascade", out_dir)
     write_tables(remaining, f"{out}/tables")
     return materialize(spark, removed, out, "removed_rows")
 
 
-def delete_users(
-    spark: SparkSession, base: str, user_modulus: tuple[int, int] = (1000, 3), out_dir: str | None = None
-) -> DataFrame:
-    """Erase accounts with ``user_id % m == r``; write the changed tables."""
+def delete_users(spark: SparkSession, base: str, user_ids: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Erase the accounts in ``user_ids``; write accounts, memberships and
+    purchases after the change and return one row per change."""
     t = load_tables(spark, base)
-    m, r = user_modulus
-    users = t.accounts.filter(F.col("user_id") % m == r).select("user_id")
-    remaining, changes = integrity.delete_users(t, users)
+    remaining, changes = integrity.delete_users(t, user_ids)
     out = new_output_dir(spark, "delete_users", out_dir)
     write_tables(remaining, f"{out}/tables", only=["accounts", "org_members", "purchases"])
     return materialize(spark, changes, out, "changes")
@@ -179,3 +180,73 @@ def clean_snapshot(spark: SparkSession, base: str, out_dir: str | None = None) -
     for k in keys[1:]:
         result = result.unionByName(k)
     return result
+
+
+def authorize_order_actions(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return actions.authorize_order_actions(t, load_feed(spark, base, "order_actions")).drop("action")
+
+
+def apply_payment_actions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the order-actions feed; write outcomes and the new payments table."""
+    t = load_tables(spark, base)
+    payments, outcomes = actions.apply_payment_actions(t, load_feed(spark, base, "order_actions"))
+    out = new_output_dir(spark, "apply_payment_actions", out_dir)
+    write_table(outcomes, out, "action_outcomes")
+    return materialize(spark, payments, f"{out}/tables", "payments")
+
+
+def validate_event_submissions(spark: SparkSession, base: str) -> DataFrame:
+    return submissions.validate_event_submissions(load_feed(spark, base, "event_submissions"))
+
+
+def create_events(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the event-submission feed; write the grown event and tier tables."""
+    t = load_tables(spark, base)
+    made = submissions.create_events(t, load_feed(spark, base, "event_submissions"))
+    out = new_output_dir(spark, "create_events", out_dir)
+    write_tables(made.tables, f"{out}/tables", only=["event_listings", "ticket_tiers"])
+    return materialize(spark, made.outcomes, out, "outcomes")
+
+
+def insert_by_lookup(
+    spark: SparkSession,
+    base: str,
+    titles: DataFrame,
+    name: str,
+    price_cents: int,
+    qty_total: int,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Add tier ``name`` to every event whose title matches one of ``titles``."""
+    t = load_tables(spark, base)
+    new_tiers = submissions.insert_by_lookup(t, titles, name, price_cents, qty_total)
+    out = new_output_dir(spark, "insert_by_lookup", out_dir)
+    added = materialize(spark, new_tiers, out, "new_tiers")
+    write_table(t.ticket_tiers.unionByName(added), f"{out}/tables", "ticket_tiers")
+    return added
+
+
+def ingest_request_feeds(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    out = new_output_dir(spark, "ingest_request_feeds", out_dir)
+    return feeds.ingest_request_feeds(spark, base, out)
+
+
+def approx_registrants_per_event(spark: SparkSession, base: str) -> DataFrame:
+    return feeds.approx_registrants_per_event(load_feed(spark, base, "registration_requests"))
+
+
+def onboard_organizations(
+    spark: SparkSession, base: str, requests: DataFrame, out_dir: str | None = None
+) -> DataFrame:
+    """Apply organizer sign-ups (request_id, org_name, email, password_hash)."""
+    t = load_tables(spark, base)
+    done = onboarding.onboard_organizations(t, requests)
+    out = new_output_dir(spark, "onboard_organizations", out_dir)
+    write_tables(done.tables, f"{out}/tables", only=["accounts", "organizations", "org_members"])
+    return materialize(spark, done.outcomes, out, "outcomes")
+
+
+def resolve_principals(spark: SparkSession, base: str, requests: DataFrame) -> DataFrame:
+    """Resolve sign-in requests (request_id, email) to principals."""
+    return principals.resolve_principals(load_tables(spark, base), requests)

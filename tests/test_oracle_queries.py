@@ -1,7 +1,9 @@
-"""Each query with reference SQL returns exactly the SQL's rows."""
+"""Each library job with reference SQL returns exactly the SQL's rows."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from boxoffice import jobs
@@ -15,8 +17,6 @@ NAMES = sorted(SQL)
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, name, folder):
-    import os
-
     base = f"{os.environ['TEST_DATA_DIR']}/{folder}"
     got = rows_of_spark(getattr(jobs, name)(spark, base))
     want = rows_of_sql(duck(base), SQL[name])
