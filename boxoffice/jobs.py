@@ -24,6 +24,7 @@ from boxoffice.plans import (
     onboarding,
     orders,
     principals,
+    registration,
     revenue,
     submissions,
 )
@@ -250,3 +251,43 @@ def onboard_organizations(
 def resolve_principals(spark: SparkSession, base: str, requests: DataFrame) -> DataFrame:
     """Resolve sign-in requests (request_id, email) to principals."""
     return principals.resolve_principals(load_tables(spark, base), requests)
+
+
+def resolve_students(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Get or create accounts for the registration feed's student ids."""
+    t = load_tables(spark, base)
+    outcomes, created = registration.resolve_students(t, load_feed(spark, base, "registration_requests"))
+    out = new_output_dir(spark, "resolve_students", out_dir)
+    result = materialize(spark, outcomes, out, "outcomes")
+    write_table(t.accounts.unionByName(created), f"{out}/tables", "accounts")
+    return result
+
+
+def _register(spark: SparkSession, base: str, job: str, out_dir: str | None) -> tuple[DataFrame, str]:
+    t = load_tables(spark, base)
+    done = registration.register_attendees(t, load_feed(spark, base, "registration_requests"))
+    out = new_output_dir(spark, job, out_dir)
+    decisions = materialize(spark, done.decisions, out, "decisions")
+    write_table(decisions.filter(F.col("outcome") == "INVALID_FIELD"), out, "quarantined_requests")
+    write_tables(
+        done.tables, f"{out}/tables", only=["accounts", "purchases", "purchase_lines", "payments", "fee_ledger"]
+    )
+    return decisions, out
+
+
+def register_attendees(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the registration feed in request_id order; one outcome per request."""
+    decisions, _ = _register(spark, base, "register_attendees", out_dir)
+    return registration.outcomes_of(decisions)
+
+
+def receipts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Confirmation rows of the requests accepted by applying the registration feed."""
+    decisions, _ = _register(spark, base, "receipts", out_dir)
+    return registration.receipts(load_tables(spark, base), decisions)
+
+
+def registration_outcome_summary(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Per requested event and outcome, how many requests and cash requests."""
+    decisions, _ = _register(spark, base, "registration_outcome_summary", out_dir)
+    return registration.outcome_summary(decisions)
