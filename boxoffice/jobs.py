@@ -30,6 +30,9 @@ from boxoffice.plans import (
 )
 from boxoffice.schema import SNAPSHOT
 from boxoffice.sources.sink import materialize, new_output_dir, write_table, write_tables
+from boxoffice.streaming import actions as stream_actions
+from boxoffice.streaming import counts as stream_counts
+from boxoffice.streaming import registration as stream_registration
 from boxoffice.sources.snapshot import load_feed, load_tables, snapshot_row_counts, table_path
 
 DEFAULT_ORG_ID = 1
@@ -291,3 +294,21 @@ def registration_outcome_summary(spark: SparkSession, base: str, out_dir: str |
     """Per requested event and outcome, how many requests and cash requests."""
     decisions, _ = _register(spark, base, "registration_outcome_summary", out_dir)
     return registration.outcome_summary(decisions)
+
+
+def registration_counts_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Run the live demand counter over the registration feed."""
+    out = new_output_dir(spark, "registration_counts_stream", out_dir)
+    return stream_counts.registration_counts_stream(spark, base, out)
+
+
+def order_actions_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the order-actions feed as a stream; return the current payments."""
+    out = new_output_dir(spark, "order_actions_stream", out_dir)
+    return stream_actions.order_actions_stream(spark, base, out)
+
+
+def register_attendees_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the registration feed as a stream in arrival order; return all outcomes."""
+    out = new_output_dir(spark, "register_attendees_stream", out_dir)
+    return stream_registration.register_attendees_stream(spark, base, out)

@@ -198,6 +198,7 @@ def new_accounts(created: DataFrame) -> DataFrame:
 class Registration:
     decisions: DataFrame  # one row per request: request fields, outcome and new ids
     tables: Tables  # the tables with the accepted registrations appended
+    appended: dict[str, DataFrame]  # only the new rows, per table
 
 
 def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = None) -> DataFrame:
@@ -285,32 +286,26 @@ def register_attendees(t: Tables, requests: DataFrame, seq: Column | None = None
     )
     decisions = sold.unionByName(rejected).drop("_n")
 
-    accounts = t.accounts.unionByName(
-        new_accounts(sold.filter("is_new_user").select("user_id", "full_name", "email", "student_id"))
-    )
-    purchases = t.purchases.unionByName(
-        sold.select("order_id", F.col("user_id").alias("buyer_user_id"), "email", F.col("requested_at").alias("created_at"))
-    )
-    lines = t.purchase_lines.unionByName(
-        sold.select(
+    appended = {
+        "accounts": new_accounts(sold.filter("is_new_user").select("user_id", "full_name", "email", "student_id")),
+        "purchases": sold.select(
+            "order_id", F.col("user_id").alias("buyer_user_id"), "email", F.col("requested_at").alias("created_at")
+        ),
+        "purchase_lines": sold.select(
             "order_item_id", "order_id", "ticket_id", F.lit(1).cast("bigint").alias("qty"),
             F.col("price_cents").alias("unit_price_cents"),
-        )
-    )
-    payments = t.payments.unionByName(
-        sold.select(
+        ),
+        "payments": sold.select(
             "payment_id", "order_id", "provider", F.col("payment_status").alias("status"),
             F.col("price_cents").alias("amount_cents"), F.col("requested_at").alias("created_at"),
-        )
-    )
-    fees = t.fee_ledger.unionByName(
-        sold.select(
+        ),
+        "fee_ledger": sold.select(
             "revenue_id", "order_id", ledger_fee(F.col("price_cents")).alias("platform_fee_cents"),
             F.col("requested_at").alias("created_at"),
-        )
-    )
-    tables = t.replace(accounts=accounts, purchases=purchases, purchase_lines=lines, payments=payments, fee_ledger=fees)
-    return Registration(decisions, tables)
+        ),
+    }
+    tables = t.replace(**{name: getattr(t, name).unionByName(rows) for name, rows in appended.items()})
+    return Registration(decisions, tables, appended)
 
 
 def outcomes_of(decisions: DataFrame) -> DataFrame:

@@ -17,16 +17,16 @@ def text_key(s):
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).casefold()
 
 
-def _dedup(requests):
+def _dedup(requests, order=None):
     seen = {}
     for r in requests:
         seen.setdefault(r["request_id"], r)
-    return [seen[k] for k in sorted(seen)]
+    return sorted(seen.values(), key=order or (lambda r: r["request_id"]))
 
 
-def register_one_by_one(accounts, events, tiers, purchases, lines, requests):
+def register_one_by_one(accounts, events, tiers, purchases, lines, requests, order=None):
     """Outcome rows (request_id, outcome, user_id, is_new_user, order_id, ticket_id,
-    price_cents, payment_status), handling requests in request_id order."""
+    price_cents, payment_status), handling requests in request_id order (or ``order``)."""
     by_sid, emails = {}, set()
     for a in accounts:
         if a["student_id"] is not None:
@@ -53,7 +53,7 @@ def register_one_by_one(accounts, events, tiers, purchases, lines, requests):
     next_order = max([p["order_id"] for p in purchases if p["order_id"] is not None], default=0) + 1
 
     out = []
-    for r in _dedup(requests):
+    for r in _dedup(requests, order):
         row = {"request_id": r["request_id"], "user_id": None, "is_new_user": False, "order_id": None,
                "ticket_id": None, "price_cents": None, "payment_status": None}
 
