@@ -22,7 +22,7 @@ OUTCOME_SCHEMA = "request_id bigint, order_id bigint, outcome string"
 
 
 def latest_decisions(spark: SparkSession, out: str) -> DataFrame:
-    decided = read_batches(spark, f"{out}/decisions", DECISION_SCHEMA)
+    decided = read_batches(spark, out, "decisions", DECISION_SCHEMA)
     return decided.groupBy("order_id").agg(
         F.max(F.struct("request_id", "new_status")).alias("last")
     ).select("order_id", F.col("last.new_status").alias("new_status"))
@@ -33,7 +33,7 @@ def current_payments(spark: SparkSession, t: Tables, out: str) -> DataFrame:
 
 
 def action_outcomes_so_far(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/outcomes", OUTCOME_SCHEMA).drop("batch_id")
+    return read_batches(spark, out, "outcomes", OUTCOME_SCHEMA).drop("batch_id")
 
 
 def order_actions_stream(
@@ -50,8 +50,9 @@ def order_actions_stream(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         authorized = authorize_order_actions(t, batch, owners).checkpoint()
-        write_batch(action_outcomes(authorized), f"{out}/outcomes", batch_id)
-        write_batch(order_decisions(authorized), f"{out}/decisions", batch_id)
+        write_batch(
+            spark, out, batch_id, {"outcomes": action_outcomes(authorized), "decisions": order_decisions(authorized)}
+        )
 
     query = (
         feed_stream(spark, feed_base or base, "order_actions", max_files_per_trigger)

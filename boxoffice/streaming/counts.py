@@ -30,7 +30,7 @@ def hourly_counts(requests: DataFrame) -> DataFrame:
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
     """Latest emitted count of every (event_id, hour)."""
-    updates = read_batches(spark, f"{out}/updates", COUNT_SCHEMA)
+    updates = read_batches(spark, out, "updates", COUNT_SCHEMA)
     latest = updates.groupBy("event_id", "hour").agg(
         F.max_by(F.struct("requests", "cash_requests"), "batch_id").alias("last")
     )
@@ -58,7 +58,7 @@ def registration_counts_stream(
     query = (
         hourly_counts(stream)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{out}/updates", batch_id))
+        .foreachBatch(lambda batch, batch_id: write_batch(spark, out, batch_id, {"updates": batch}))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()

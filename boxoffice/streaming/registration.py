@@ -34,13 +34,13 @@ def tables_before(spark: SparkSession, snapshot: Tables, out: str, batch_id: int
     """The snapshot plus all rows appended by batches before ``batch_id``."""
     grown = {}
     for name in APPENDED:
-        added = read_batches(spark, f"{out}/appended/{name}", _schema_text(name), before=batch_id)
+        added = read_batches(spark, out, f"appended_{name}", _schema_text(name), before=batch_id)
         grown[name] = getattr(snapshot, name).unionByName(added.drop("batch_id"))
     return snapshot.replace(**grown)
 
 
 def outcomes_so_far(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/outcomes", OUTCOME_SCHEMA).select(*OUTCOME_COLUMNS)
+    return read_batches(spark, out, "outcomes", OUTCOME_SCHEMA).select(*OUTCOME_COLUMNS)
 
 
 def register_attendees_stream(
@@ -56,9 +56,9 @@ def register_attendees_stream(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         current = tables_before(spark, snapshot, out, batch_id)
         done = register_attendees(current, batch, seq=F.struct("received_at", "request_id"))
-        write_batch(done.decisions.select(*OUTCOME_COLUMNS), f"{out}/outcomes", batch_id)
-        for name, rows in done.appended.items():
-            write_batch(rows, f"{out}/appended/{name}", batch_id)
+        outputs = {"outcomes": done.decisions.select(*OUTCOME_COLUMNS)}
+        outputs.update({f"appended_{name}": rows for name, rows in done.appended.items()})
+        write_batch(spark, out, batch_id, outputs)
 
     query = (
         feed_stream(spark, feed_base or base, "registration_requests", max_files_per_trigger)
