@@ -29,11 +29,11 @@ from boxoffice.plans import (
     submissions,
 )
 from boxoffice.schema import SNAPSHOT
-from boxoffice.sources.sink import materialize, new_output_dir, write_table, write_tables
+from boxoffice.sources.sink import materialize, new_output_dir, stage, write_table, write_tables
+from boxoffice.sources.snapshot import load_feed, load_tables, snapshot_row_counts, table_path
 from boxoffice.streaming import actions as stream_actions
 from boxoffice.streaming import counts as stream_counts
 from boxoffice.streaming import registration as stream_registration
-from boxoffice.sources.snapshot import load_feed, load_tables, snapshot_row_counts, table_path
 
 DEFAULT_ORG_ID = 1
 
@@ -174,7 +174,7 @@ def clean_snapshot(spark: SparkSession, base: str, out_dir: str | None = None) -
     out = new_output_dir(spark, "clean_snapshot", out_dir)
     keys = []
     for spec in SNAPSHOT:
-        annotated = integrity.annotate(t, spec).checkpoint()
+        annotated = stage(integrity.annotate(t, spec))
         write_table(annotated.filter(F.size("reasons") == 0).drop("reasons"), f"{out}/clean", spec.name)
         write_table(annotated.filter(F.size("reasons") > 0), f"{out}/quarantine", spec.name)
         keys.append(

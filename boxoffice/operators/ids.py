@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxoffice.sources.sink import stage
+
 
 def drop_replays(requests: DataFrame, key: str = "request_id") -> DataFrame:
     """Keep one row per request id; replays repeat the very same row."""
@@ -41,12 +43,8 @@ def assign_ids(
     """
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order_by)
-        .withColumn("_range", F.spark_partition_id())
-        # Fix the range assignment once; both the counts and the numbering read it.
-        .checkpoint()
-    )
+    # Store the range assignment once; both the counts and the numbering read it.
+    ranged = stage(df.repartitionByRange(n, *order_by).withColumn("_range", F.spark_partition_id()))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions.labels import owner_name
 from boxoffice.functions.text import char_len, text_key
 from boxoffice.operators.ids import assign_ids, drop_replays, max_key
+from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
 
 # The owner's full_name is the org name plus " Admin" and must fit 120 characters.
@@ -48,7 +49,7 @@ def onboard_organizations(t: Tables, requests: DataFrame) -> Onboarding:
     accepted = judged.filter(F.col("outcome") == "ACCEPTED")
     accepted = assign_ids(accepted, ["request_id"], "user_id", max_key(t.accounts, "user_id"))
     accepted = assign_ids(accepted, ["request_id"], "org_id", max_key(t.organizations, "org_id"))
-    accepted = accepted.withColumn("owner_name", owner_name(F.col("org_name"))).checkpoint()
+    accepted = stage(accepted.withColumn("owner_name", owner_name(F.col("org_name"))))
 
     rejected = judged.filter(F.col("outcome") != "ACCEPTED").select(
         "request_id", "outcome", F.lit(None).cast("string").alias("owner_name"),

@@ -40,6 +40,7 @@ from boxoffice.functions.money import ledger_fee
 from boxoffice.functions.text import char_len, text_key
 from boxoffice.operators.chain import first_ticket, registrations
 from boxoffice.operators.ids import assign_ids, drop_replays, max_key
+from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
 
 log = logging.getLogger(__name__)
@@ -65,22 +66,20 @@ def greedy_claims(edges: DataFrame) -> DataFrame:
     An edge is taken when no earlier taken edge shares its ``a`` or its
     ``b``.  Each round takes every remaining edge that is the earliest
     for both its keys, then removes the edges sharing a key with a taken
-    one.  ``seq`` must be unique.  Each round is checkpointed, so the
+    one.  ``seq`` must be unique.  Each round is staged, so the
     plan does not grow with the number of rounds.
     """
-    remaining = edges.select("seq", "a", "b").checkpoint()
+    remaining = stage(edges.select("seq", "a", "b"))
     taken: list[DataFrame] = []
     rounds = 0
     while not remaining.isEmpty():
         rounds += 1
         first_a = remaining.groupBy("a").agg(F.min("seq").alias("seq"))
         first_b = remaining.groupBy("b").agg(F.min("seq").alias("seq"))
-        winners = first_a.join(first_b, "seq").checkpoint()
+        winners = stage(first_a.join(first_b, "seq"))
         taken.append(winners)
-        remaining = (
-            remaining.join(winners.select("a"), "a", "left_anti")
-            .join(winners.select("b"), "b", "left_anti")
-            .checkpoint()
+        remaining = stage(
+            remaining.join(winners.select("a"), "a", "left_anti").join(winners.select("b"), "b", "left_anti")
         )
     log.info("greedy claims settled in %d rounds", rounds)
     if not taken:
@@ -136,7 +135,7 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
     # Repeats of one (student id, email) pair after its first request never claim anything.
     edges = candidates.groupBy(F.col("_sid").alias("a"), F.col("_email").alias("b")).agg(F.min("seq").alias("seq"))
     winners = greedy_claims(edges)
-    winners = assign_ids(winners, ["seq"], "new_user", max_key(t.accounts, "user_id")).checkpoint()
+    winners = assign_ids(winners, ["seq"], "new_user", max_key(t.accounts, "user_id"))
 
     by_sid = winners.select(F.col("a").alias("_sid"), F.col("seq").alias("created_seq"), "new_user")
     by_email = winners.select(F.col("b").alias("_email"), F.col("seq").alias("_email_claimed_seq"))
@@ -266,20 +265,20 @@ def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = No
 
 def register_attendees(t: Tables, requests: DataFrame, seq: Column | None = None) -> Registration:
     """Decide every request, give accepted ones new ids and append their rows."""
-    decided = decide_registrations(t, requests, seq).checkpoint()
+    decided = stage(decide_registrations(t, requests, seq))
     accepted = decided.filter(F.col("outcome") == "ACCEPTED")
     numbered = assign_ids(accepted, ["seq"], "_n", 0)
     order_base = max_key(t.purchases, "order_id")
     item_base = max_key(t.purchase_lines, "order_item_id")
     payment_base = max_key(t.payments, "payment_id")
     fee_base = max_key(t.fee_ledger, "revenue_id")
-    sold = numbered.select(
+    sold = stage(numbered.select(
         "*",
         (F.lit(order_base) + F.col("_n")).alias("order_id"),
         (F.lit(item_base) + F.col("_n")).alias("order_item_id"),
         (F.lit(payment_base) + F.col("_n")).alias("payment_id"),
         (F.lit(fee_base) + F.col("_n")).alias("revenue_id"),
-    ).checkpoint()
+    ))
     rejected = decided.filter(F.col("outcome") != "ACCEPTED").select(
         "*",
         *[F.lit(None).cast("bigint").alias(c) for c in ("_n", "order_id", "order_item_id", "payment_id", "revenue_id")],

@@ -18,6 +18,7 @@ from boxoffice.functions.parsing import parse_event_time, parse_price_cents, par
 from boxoffice.functions.text import byte_len, char_len, text_key
 from boxoffice.operators.ids import assign_ids, drop_replays, max_key
 from boxoffice.schema import INT32_MAX
+from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
 
 # Limits of the create-event form's columns.
@@ -83,7 +84,7 @@ def create_events(t: Tables, submissions: DataFrame) -> Creation:
         "ends_at", shift_hours(F.col("starts_at"), EVENT_HOURS)
     )
     accepted = assign_ids(accepted, ["request_id"], "event_id", max_key(t.event_listings, "event_id"))
-    accepted = assign_ids(accepted, ["request_id"], "ticket_id", max_key(t.ticket_tiers, "ticket_id")).checkpoint()
+    accepted = stage(assign_ids(accepted, ["request_id"], "ticket_id", max_key(t.ticket_tiers, "ticket_id")))
 
     none_ts = F.lit(None).cast("timestamp_ntz")
     none_long = F.lit(None).cast("bigint")

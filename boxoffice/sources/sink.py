@@ -41,12 +41,24 @@ def write_table(df: DataFrame, base: str, name: str) -> str:
 
 def write_tables(tables: Tables, base: str, only: list[str] | None = None) -> str:
     """Persist a table set (or the listed tables of it) into a new folder."""
-    for name, df in tables.items():
-        if only is None or name in only:
-            write_table(df, base, name)
+    for name in only or Tables.NAMES:
+        write_table(getattr(tables, name), base, name)
     return base
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared folder and
+    read it back: later steps start from stored rows instead of
+    recomputing (or, on executor loss, re-running) the whole lineage.
+
+    Unlike ``DataFrame.checkpoint()``, which computes its input once to
+    count it and again to save it, this computes it once."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/boxoffice-stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def materialize(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so several outputs share one result
     and later stages do not recompute its lineage."""

@@ -8,8 +8,6 @@ column named, instead of turning into a column of nulls.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,32 +39,42 @@ def read_table(spark: SparkSession, base: str, spec: TableSpec | str) -> DataFra
     return raw.select(*spec.column_names)
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The nine operational tables of one snapshot."""
-
-    organizations: DataFrame
-    accounts: DataFrame
-    org_members: DataFrame
-    event_listings: DataFrame
-    ticket_tiers: DataFrame
-    purchases: DataFrame
-    purchase_lines: DataFrame
-    payments: DataFrame
-    fee_ledger: DataFrame
-
-    def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+    """The nine operational tables of one snapshot.
+
+    Tables given as DataFrames are used as they are; the others are read
+    from the snapshot folder on first use, so a job reads (and checks the
+    schema of) only the tables it touches.
+    """
+
+    NAMES = tuple(spec.name for spec in SNAPSHOT)
+
+    def __init__(self, loader=None, **frames: DataFrame):
+        unknown = set(frames) - set(self.NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        if loader is None and set(frames) != set(self.NAMES):
+            raise TypeError("all nine tables are needed without a loader")
+        self._loader = loader
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self.NAMES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    def items(self) -> list[tuple[str, DataFrame]]:
+        return [(name, getattr(self, name)) for name in self.NAMES]
 
     def replace(self, **changes: DataFrame) -> "Tables":
-        current = dict(self.items())
-        current.update(changes)
-        return Tables(**current)
+        return Tables(self._loader, **{**self._frames, **changes})
 
 
 def load_tables(spark: SparkSession, base: str) -> Tables:
-    """Typed scan of the nine snapshot tables (lazy; nothing is read yet)."""
-    return Tables(**{spec.name: read_table(spark, base, spec) for spec in SNAPSHOT})
+    """Typed scan of the nine snapshot tables (each read on first use)."""
+    return Tables(lambda name: read_table(spark, base, name))
 
 
 def load_feed(spark: SparkSession, base: str, name: str) -> DataFrame:

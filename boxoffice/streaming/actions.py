@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.operators.chain import order_owner
 from boxoffice.plans.actions import action_outcomes, apply_decisions, authorize_order_actions, order_decisions
+from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables, load_tables
 from boxoffice.streaming.feeds import feed_stream, read_batches, run_to_end, write_batch
 
@@ -46,10 +47,10 @@ def order_actions_stream(
     """Apply every available action, then return the current payments table."""
     t = load_tables(spark, base)
     # The owners of the snapshot's orders do not change while the stream runs.
-    owners = order_owner(t).checkpoint()
+    owners = stage(order_owner(t))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        authorized = authorize_order_actions(t, batch, owners).checkpoint()
+        authorized = stage(authorize_order_actions(t, batch, owners))
         write_batch(
             spark, out, batch_id, {"outcomes": action_outcomes(authorized), "decisions": order_decisions(authorized)}
         )
