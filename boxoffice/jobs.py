@@ -65,6 +65,30 @@ def revenue_page_rows(spark: SparkSession, base: str) -> DataFrame:
     return revenue.revenue_page_rows(load_tables(spark, base))
 
 
+def org_revenue_page_rows(spark: SparkSession, base: str, org_id: int | None = DEFAULT_ORG_ID) -> DataFrame:
+    return revenue.org_revenue_page_rows(load_tables(spark, base), org_id)
+
+
+def pending_page_rows(spark: SparkSession, base: str) -> DataFrame:
+    return orders.pending_page_rows(load_tables(spark, base))
+
+
+def revenue_dashboard(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every organization's dashboard and the admin dashboard in one run.
+
+    Per-event sales are computed once and stored; the tagged organization
+    reports, the admin report, the pending queues and the totals are all
+    derived from stored tables."""
+    t = load_tables(spark, base)
+    out = new_output_dir(spark, "revenue_dashboard", out_dir)
+    sales = materialize(spark, chain.event_sales(t), out, "event_sales")
+    org_reports = materialize(spark, revenue.all_org_reports(t, sales), out, "org_reports")
+    admin_report = materialize(spark, revenue.admin_report_rows(t, sales), out, "admin_report")
+    queues = materialize(spark, orders.all_pending_queues(t), out, "org_pending_queues")
+    write_table(queues.drop("org_id"), out, "admin_pending_queue")
+    return materialize(spark, revenue.dashboards_from_reports(t, org_reports, admin_report), out, "totals")
+
+
 def featured_events(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
     return catalog.featured_events(load_tables(spark, base), k)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxoffice.functions.money import money_text
 from boxoffice.operators import chain
 from boxoffice.sources.snapshot import Tables
 
@@ -52,3 +53,15 @@ def all_pending_queues(t: Tables) -> DataFrame:
     """Every organization's pending queue at once, tagged with org_id."""
     pending = t.payments.filter(F.col("status") == chain.PENDING)
     return chain.linked_orders(t, pending).select("org_id", *QUEUE_COLUMNS)
+
+
+def pending_page_rows(t: Tables) -> DataFrame:
+    """Display rows of the pending-payment queue: who owes what, as money text."""
+    return (
+        pending_orders(t)
+        .select(
+            "order_id", "order_item_id", "payment_id", "full_name", "student_id", "title",
+            money_text(F.col("amount_cents")).alias("amount_due_text"), "created_at",
+        )
+        .orderBy(*newest_first())
+    )

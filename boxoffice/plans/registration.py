@@ -127,7 +127,8 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
     snap_emails = (
         t.accounts.select(text_key("email").alias("_email")).dropna().distinct().withColumn("_snap_email", F.lit(True))
     )
-    req = req.join(snap_students, "_sid", "left").join(snap_emails, "_email", "left")
+    # Computed once: both the account claims and the final labels read it.
+    req = stage(req.join(snap_students, "_sid", "left").join(snap_emails, "_email", "left"))
     complete = F.col("full_name").isNotNull() & F.col("email").isNotNull() & F.col("student_id").isNotNull()
     candidates = req.filter(
         complete & eligible & F.col("snap_user").isNull() & F.col("_snap_email").isNull() & _lengths_ok()

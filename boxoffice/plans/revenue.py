@@ -26,9 +26,10 @@ def latest_first() -> list:
     return [F.col("starts_at").desc(), F.col("event_id").asc()]
 
 
-def _admin_rows(t: Tables) -> DataFrame:
+def _admin_rows(t: Tables, sales: DataFrame | None = None) -> DataFrame:
     orgs = t.organizations.select("org_id", "org_name")
-    return event_sales(t).join(orgs, "org_id").select(
+    sales = event_sales(t) if sales is None else sales
+    return sales.join(orgs, "org_id").select(
         "event_id",
         "title",
         "org_name",
@@ -44,8 +45,9 @@ def admin_revenue_report(t: Tables) -> DataFrame:
     return _admin_rows(t).drop("org_id").orderBy(*latest_first())
 
 
-def _org_rows(t: Tables, events: DataFrame | None = None) -> DataFrame:
-    return event_sales(t, events).select(
+def _org_rows(t: Tables, events: DataFrame | None = None, sales: DataFrame | None = None) -> DataFrame:
+    sales = event_sales(t, events) if sales is None else sales
+    return sales.select(
         "event_id",
         "title",
         "starts_at",
@@ -104,18 +106,41 @@ def revenue_page_rows(t: Tables) -> DataFrame:
     )
 
 
-def all_org_reports(t: Tables) -> DataFrame:
+def org_revenue_page_rows(t: Tables, org_id: int | None) -> DataFrame:
+    """One organization's report rows with a report date label and money text."""
+    return (
+        org_revenue_report(t, org_id)
+        .select(
+            "event_id",
+            "title",
+            labels.date_label(F.col("starts_at"), labels.DATE_REPORT).alias("date_label"),
+            "tickets_sold",
+            money_text(F.col("revenue_cents")).alias("revenue_text"),
+            "starts_at",
+        )
+        .orderBy(*latest_first())
+        .drop("starts_at")
+    )
+
+
+def all_org_reports(t: Tables, sales: DataFrame | None = None) -> DataFrame:
     """Every organization's report rows at once, tagged with org_id."""
-    return _org_rows(t)
+    return _org_rows(t, sales=sales)
 
 
-def revenue_dashboard(t: Tables) -> DataFrame:
+def admin_report_rows(t: Tables, sales: DataFrame | None = None) -> DataFrame:
+    """The admin report's rows (unordered), optionally from precomputed sales."""
+    return _admin_rows(t, sales).drop("org_id")
+
+
+def dashboards_from_reports(t: Tables, org_reports: DataFrame, admin_report: DataFrame) -> DataFrame:
     """Totals of every organization's dashboard plus the admin dashboard.
 
-    One grouped pass over the per-event sales serves all organizations;
-    organizations without events get a zero row through the outer join.
+    One grouped pass over the tagged organization reports serves all
+    organizations; organizations without events get a zero row through
+    the outer join.  Totals add each event's rounded amount.
     """
-    per_org = all_org_reports(t).groupBy("org_id").agg(
+    per_org = org_reports.groupBy("org_id").agg(
         F.sum("revenue_cents").alias("cents"),
         F.sum("tickets_sold").alias("tickets"),
         F.count(F.lit(1)).alias("events_hosted"),
@@ -128,7 +153,7 @@ def revenue_dashboard(t: Tables) -> DataFrame:
         F.coalesce(F.col("tickets"), F.lit(0)).cast("bigint").alias("total_tickets_sold"),
         F.coalesce(F.col("events_hosted"), F.lit(0)).cast("bigint").alias("events_hosted"),
     )
-    admin = _totals(admin_revenue_report(t), labels.ROLE_ADMIN).select(
+    admin = _totals(admin_report, labels.ROLE_ADMIN).select(
         F.lit(None).cast("bigint").alias("org_id"),
         F.lit(True).alias("is_admin"),
         "role",
@@ -137,3 +162,9 @@ def revenue_dashboard(t: Tables) -> DataFrame:
         "events_hosted",
     )
     return orgs.unionByName(admin)
+
+
+def revenue_dashboard(t: Tables, sales: DataFrame | None = None) -> DataFrame:
+    """Totals of every organization's dashboard plus the admin dashboard."""
+    sales = event_sales(t) if sales is None else sales
+    return dashboards_from_reports(t, all_org_reports(t, sales), admin_report_rows(t, sales))
