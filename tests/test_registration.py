@@ -130,3 +130,39 @@ def test_accepted_rows_are_appended(spark):
     payments = {r.order_id: (r.provider, r.status) for r in done.tables.payments.collect()}
     assert payments[outcomes[10].order_id] == ("cash", "PENDING")
     assert payments[outcomes[11].order_id] == ("credit_card", "SUCCEEDED")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_receipts_and_summary_equal_one_by_one(spark, folder):
+    base = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    t = load_tables(spark, base)
+    requests = load_feed(spark, base, "registration_requests")
+    done = registration.register_attendees(t, requests)
+    model = {r["request_id"]: r for r in register_one_by_one(**_model_inputs(t, requests))}
+    submitted = {r["request_id"]: r for r in _dicts(requests)}
+    events = {e["event_id"]: e for e in _dicts(t.event_listings)}
+
+    want_receipts = sorted(
+        (
+            rid, m["order_id"], submitted[rid]["full_name"], events[submitted[rid]["event_id"]]["title"],
+            events[submitted[rid]["event_id"]]["starts_at"],
+            events[submitted[rid]["event_id"]]["starts_at"].strftime("%Y-%m-%d %H:%M:%S"),
+            events[submitted[rid]["event_id"]]["venue"],
+            "PAID" if m["payment_status"] == "SUCCEEDED" else "PAY AT DOOR",
+        )
+        for rid, m in model.items()
+        if m["outcome"] == "ACCEPTED"
+    )
+    got_receipts = sorted(tuple(r) for r in registration.receipts(t, done.decisions).collect())
+    assert got_receipts == want_receipts
+
+    summary: dict = {}
+    for rid, m in model.items():
+        key = (submitted[rid]["event_id"], m["outcome"])
+        n, cash = summary.get(key, (0, 0))
+        summary[key] = (n + 1, cash + (submitted[rid]["payment_method"] == "cash"))
+    got_summary = {
+        (r.event_id, r.outcome): (r.requests, r.cash_requests)
+        for r in registration.outcome_summary(done.decisions).collect()
+    }
+    assert got_summary == summary
