@@ -12,7 +12,7 @@ bound (the number of ranges), which makes broadcasting it safe.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice.sources.sink import stage
@@ -60,11 +60,3 @@ def assign_ids(
         .drop("_range", "_offset")
     )
 
-
-def with_null_ids(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select("*", *[F.lit(None).cast("bigint").alias(c) for c in cols])
-
-
-def first_per_key(df: DataFrame, keys: list[Column | str], order_col: str, alias: str) -> DataFrame:
-    """Lowest ``order_col`` per key, as a grouped (partial-aggregated) reduce."""
-    return df.groupBy(*keys).agg(F.min(order_col).alias(alias))

@@ -56,11 +56,11 @@ def stage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/boxoffice-stage/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so several outputs share one result
     and later stages do not recompute its lineage."""
     write_table(df, base, name)
-    return spark.read.parquet(table_path(base, name))
+    return spark.read.schema(df.schema).parquet(table_path(base, name))
