@@ -142,6 +142,11 @@ def sales_chain(t: Tables) -> DataFrame:
     return with_lines.unionByName(pad(bare_tiers)).unionByName(pad(bare_events))
 
 
+def realized_sales(chain: DataFrame) -> DataFrame:
+    """Chain rows that count as sold: a successful payment, or no payment at all."""
+    return chain.filter((F.col("status") == SUCCEEDED) | F.col("payment_id").isNull())
+
+
 def tier_events(t: Tables) -> DataFrame:
     """Tiers whose event exists, with the event's org_id and title."""
     return t.ticket_tiers.select("ticket_id", "event_id").join(

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.functions.money import ledger_fee
+from boxoffice.operators.relations import line_total
 from boxoffice.sources.snapshot import Tables
 
 
 def order_line_totals(t: Tables) -> DataFrame:
     """Sum of qty × unit price per order that has lines."""
     return t.purchase_lines.groupBy("order_id").agg(
-        F.sum(F.col("qty") * F.col("unit_price_cents")).alias("line_total_cents")
+        F.sum(line_total(F.col("unit_price_cents"), F.col("qty"))).alias("line_total_cents")
     )
 
 

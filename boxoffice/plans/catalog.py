@@ -9,6 +9,7 @@ from boxoffice.functions import labels
 from boxoffice.functions.money import price_label
 from boxoffice.functions.text import text_key
 from boxoffice.operators.chain import min_ticket_price
+from boxoffice.operators.relations import events_with_org
 from boxoffice.sources.snapshot import Tables
 
 
@@ -25,12 +26,7 @@ def listed_events(t: Tables) -> DataFrame:
 
     Past events are included; an event without tiers has a null price.
     """
-    orgs = t.organizations.select("org_id", "org_name")
-    return (
-        published_events(t)
-        .join(orgs, "org_id")
-        .join(min_ticket_price(t), "event_id", "left")
-    )
+    return events_with_org(t, published_events(t)).join(min_ticket_price(t), "event_id", "left")
 
 
 def featured_events(t: Tables, k: int = 6) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions.labels import owner_name
 from boxoffice.functions.text import char_len, text_key
 from boxoffice.operators.ids import assign_ids, drop_replays, max_key
+from boxoffice.operators.relations import append_rows, email_in_use
 from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
 
@@ -31,25 +32,30 @@ class Onboarding:
 
 def onboard_organizations(t: Tables, requests: DataFrame) -> Onboarding:
     """``requests``: request_id, org_name, email, password_hash."""
-    req = drop_replays(requests).withColumn("_email", text_key("email"))
-    taken = t.accounts.select(text_key("email").alias("_email")).dropna().distinct().withColumn("_taken", F.lit(True))
-    req = req.join(taken, "_email", "left")
+    req = email_in_use(t, drop_replays(requests).withColumn("_email", text_key("email")), "_email")
     complete = F.col("org_name").isNotNull() & F.col("email").isNotNull()
     fits = char_len("org_name") <= MAX_ORG_NAME
-    claims = req.filter(complete & F.col("_taken").isNull() & fits).groupBy("_email").agg(
+    claims = req.filter(complete & ~F.col("email_used") & fits).groupBy("_email").agg(
         F.min("request_id").alias("_winner")
     )
     judged = req.join(claims, "_email", "left").withColumn(
         "outcome",
         F.when(~complete, F.lit("INVALID_FIELD"))
-        .when(F.col("_taken").isNotNull() | (F.col("_winner") < F.col("request_id")), F.lit("EMAIL_TAKEN"))
+        .when(F.col("email_used") | (F.col("_winner") < F.col("request_id")), F.lit("EMAIL_TAKEN"))
         .when(~fits, F.lit("INVALID_FIELD"))
         .otherwise(F.lit("ACCEPTED")),
     )
     accepted = judged.filter(F.col("outcome") == "ACCEPTED")
-    accepted = assign_ids(accepted, ["request_id"], "user_id", max_key(t.accounts, "user_id"))
-    accepted = assign_ids(accepted, ["request_id"], "org_id", max_key(t.organizations, "org_id"))
-    accepted = stage(accepted.withColumn("owner_name", owner_name(F.col("org_name"))))
+    user_base = max_key(t.accounts, "user_id")
+    org_base = max_key(t.organizations, "org_id")
+    accepted = stage(
+        assign_ids(accepted, ["request_id"], "_n", 0).select(
+            "*",
+            (F.lit(user_base) + F.col("_n")).alias("user_id"),
+            (F.lit(org_base) + F.col("_n")).alias("org_id"),
+            owner_name(F.col("org_name")).alias("owner_name"),
+        )
+    )
 
     rejected = judged.filter(F.col("outcome") != "ACCEPTED").select(
         "request_id", "outcome", F.lit(None).cast("string").alias("owner_name"),
@@ -57,12 +63,9 @@ def onboard_organizations(t: Tables, requests: DataFrame) -> Onboarding:
     )
     outcomes = accepted.select("request_id", "outcome", "owner_name", "user_id", "org_id").unionByName(rejected)
 
-    accounts = t.accounts.unionByName(
-        accepted.select(
-            "user_id", F.col("owner_name").alias("full_name"), "email",
-            F.lit(None).cast("string").alias("student_id"), "password_hash", F.lit(False).alias("is_admin"),
-        )
+    accounts = append_rows(
+        t.accounts, "accounts", accepted.select("user_id", F.col("owner_name").alias("full_name"), "email", "password_hash")
     )
-    organizations = t.organizations.unionByName(accepted.select("org_id", "org_name"))
-    members = t.org_members.unionByName(accepted.select("org_id", "user_id", F.lit("OWNER").alias("role")))
+    organizations = append_rows(t.organizations, "organizations", accepted.select("org_id", "org_name"))
+    members = append_rows(t.org_members, "org_members", accepted.select("org_id", "user_id", F.lit("OWNER").alias("role")))
     return Onboarding(outcomes, t.replace(accounts=accounts, organizations=organizations, org_members=members))

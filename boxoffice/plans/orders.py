@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.functions.money import money_text
 from boxoffice.operators import chain
+from boxoffice.operators.relations import pending_payments, scope_to_org
 from boxoffice.sources.snapshot import Tables
 
 
@@ -34,16 +35,13 @@ def order_details(t: Tables) -> DataFrame:
 
 def pending_orders(t: Tables) -> DataFrame:
     """Unpaid order rows across all events, newest first."""
-    pending = t.payments.filter(F.col("status") == chain.PENDING)
-    return chain.linked_orders(t, pending).select(*QUEUE_COLUMNS).orderBy(*newest_first())
+    return chain.linked_orders(t, pending_payments(t.payments)).select(*QUEUE_COLUMNS).orderBy(*newest_first())
 
 
 def org_pending_orders(t: Tables, org_id: int | None) -> DataFrame:
     """Unpaid order rows of one organization's events; null selects nothing."""
-    pending = t.payments.filter(F.col("status") == chain.PENDING)
     return (
-        chain.linked_orders(t, pending)
-        .filter(F.col("org_id") == F.lit(org_id).cast("bigint"))
+        scope_to_org(chain.linked_orders(t, pending_payments(t.payments)), org_id)
         .select(*QUEUE_COLUMNS)
         .orderBy(*newest_first())
     )
@@ -51,8 +49,7 @@ def org_pending_orders(t: Tables, org_id: int | None) -> DataFrame:
 
 def all_pending_queues(t: Tables) -> DataFrame:
     """Every organization's pending queue at once, tagged with org_id."""
-    pending = t.payments.filter(F.col("status") == chain.PENDING)
-    return chain.linked_orders(t, pending).select("org_id", *QUEUE_COLUMNS)
+    return chain.linked_orders(t, pending_payments(t.payments)).select("org_id", *QUEUE_COLUMNS)
 
 
 def pending_page_rows(t: Tables) -> DataFrame:

@@ -38,8 +38,16 @@ from pyspark.sql import functions as F
 from boxoffice.functions.labels import DATE_RECEIPT, date_label, payment_label
 from boxoffice.functions.money import ledger_fee
 from boxoffice.functions.text import char_len, text_key
-from boxoffice.operators.chain import first_ticket, registrations
+from boxoffice.operators.chain import first_ticket
 from boxoffice.operators.ids import assign_ids, drop_replays, max_key
+from boxoffice.operators.relations import (
+    CASH_METHOD,
+    as_table_rows,
+    email_in_use,
+    holds_event,
+    lookup_events,
+    payment_route,
+)
 from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
 
@@ -50,10 +58,8 @@ MAX_NAME = 120
 MAX_EMAIL = 160
 MAX_STUDENT_ID = 20
 MAX_ORDER_EMAIL = 254
-# The one payment method paid at the door; anything else is a card payment.
-CASH = "cash"
-CASH_PROVIDER = "cash"
-CARD_PROVIDER = "credit_card"
+# The one payment method paid at the door (see payment_route).
+CASH = CASH_METHOD
 
 OUTCOME_COLUMNS = [
     "request_id", "outcome", "user_id", "is_new_user", "order_id", "ticket_id", "price_cents", "payment_status",
@@ -124,14 +130,11 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
         .groupBy(text_key("student_id").alias("_sid"))
         .agg(F.min("user_id").alias("snap_user"))
     )
-    snap_emails = (
-        t.accounts.select(text_key("email").alias("_email")).dropna().distinct().withColumn("_snap_email", F.lit(True))
-    )
     # Computed once: both the account claims and the final labels read it.
-    req = stage(req.join(snap_students, "_sid", "left").join(snap_emails, "_email", "left"))
+    req = stage(email_in_use(t, req.join(snap_students, "_sid", "left"), "_email"))
     complete = F.col("full_name").isNotNull() & F.col("email").isNotNull() & F.col("student_id").isNotNull()
     candidates = req.filter(
-        complete & eligible & F.col("snap_user").isNull() & F.col("_snap_email").isNull() & _lengths_ok()
+        complete & eligible & F.col("snap_user").isNull() & ~F.col("email_used") & _lengths_ok()
     )
     # Repeats of one (student id, email) pair after its first request never claim anything.
     edges = candidates.groupBy(F.col("_sid").alias("a"), F.col("_email").alias("b")).agg(F.min("seq").alias("seq"))
@@ -150,13 +153,13 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
         .withColumn("new_user", F.when(F.col("created_seq").isNotNull(), F.col("new_user")))
         .withColumn(
             "email_taken",
-            F.col("_snap_email").isNotNull() | (F.col("_email_claimed_seq") < F.col("seq")),
+            F.col("email_used") | F.coalesce(F.col("_email_claimed_seq") < F.col("seq"), F.lit(False)),
         )
         .withColumn("lengths_ok", _lengths_ok())
-        .drop("_snap_email", "_email_claimed_seq")
+        .drop("email_used", "_email_claimed_seq")
     )
     created = req.filter(F.col("created_seq") == F.col("seq")).select(
-        "seq", F.col("new_user").alias("user_id"), "full_name", "email", "student_id"
+        "seq", F.col("new_user").alias("user_id"), "full_name", "email", "student_id", "requested_at"
     )
     return Students(req, created)
 
@@ -183,15 +186,13 @@ def resolve_students(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFra
         outcome == "CREATED", F.col("new_user")
     )
     outcomes = r.select("request_id", outcome.alias("outcome"), user.alias("user_id"))
-    accounts = new_accounts(st.created)
+    accounts = new_accounts(st.created, F.col("requested_at"))
     return outcomes, accounts
 
 
-def new_accounts(created: DataFrame) -> DataFrame:
-    return created.select(
-        "user_id", "full_name", "email", "student_id",
-        F.lit(None).cast("string").alias("password_hash"), F.lit(False).alias("is_admin"),
-    )
+def new_accounts(created: DataFrame, as_of: Column) -> DataFrame:
+    """Accounts created for new students: name, email and student id as submitted."""
+    return as_table_rows("accounts", created.select("user_id", "full_name", "email", "student_id", "requested_at"), as_of)
 
 
 @dataclass(frozen=True)
@@ -208,26 +209,22 @@ def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = No
     unique per request.
     """
     req = drop_replays(requests).withColumn("seq", F.col("request_id") if seq is None else seq)
-    events = t.event_listings.select("event_id").dropna().distinct().withColumn("_event_found", F.lit(True))
     tiers = first_ticket(t).select("event_id", "ticket_id", "price_cents")
-    req = req.join(events, "event_id", "left").join(tiers, "event_id", "left")
+    req = lookup_events(t, req).join(tiers, "event_id", "left")
     complete = (
         F.col("event_id").isNotNull()
         & F.col("full_name").isNotNull()
         & F.col("email").isNotNull()
         & F.col("student_id").isNotNull()
     )
-    found = F.col("_event_found").isNotNull()
+    found = F.col("event_found")
     has_tier = F.col("ticket_id").isNotNull()
     st = resolve_student_accounts(t, req, complete & found & has_tier)
     r = st.requests.withColumn("user_id", F.coalesce(F.col("snap_user"), F.col("new_user")))
 
-    held = registrations(t).select("buyer_user_id", "event_id").distinct().select(
-        F.col("buyer_user_id").alias("user_id"), "event_id", F.lit(True).alias("_held")
-    )
-    r = r.join(held, ["user_id", "event_id"], "left")
+    r = holds_event(t, r)
     resolved = complete & found & F.col("user_id").isNotNull()
-    sellable = resolved & F.col("_held").isNull() & has_tier & (char_len("email") <= MAX_ORDER_EMAIL)
+    sellable = resolved & ~F.col("holds_event") & has_tier & (char_len("email") <= MAX_ORDER_EMAIL)
     first_sale = r.filter(sellable).groupBy("user_id", "event_id").agg(F.min("seq").alias("_first_sale"))
     r = r.join(first_sale, ["user_id", "event_id"], "left")
 
@@ -237,13 +234,13 @@ def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = No
         .when(F.col("user_id").isNull() & ~F.col("lengths_ok"), F.lit("INVALID_FIELD"))
         .when(F.col("user_id").isNull() & F.col("email_taken"), F.lit("EMAIL_TAKEN"))
         .when(F.col("user_id").isNull() & ~has_tier, F.lit("NO_TICKET"))
-        .when(F.col("_held").isNotNull() | (F.col("_first_sale") < F.col("seq")), F.lit("ALREADY_REGISTERED"))
+        .when(F.col("holds_event") | (F.col("_first_sale") < F.col("seq")), F.lit("ALREADY_REGISTERED"))
         .when(~has_tier, F.lit("NO_TICKET"))
         .when(char_len("email") > MAX_ORDER_EMAIL, F.lit("INVALID_FIELD"))
         .when(F.col("_first_sale") == F.col("seq"), F.lit("ACCEPTED"))
     )
     accepted = outcome == "ACCEPTED"
-    cash = F.col("payment_method") == CASH
+    provider, status = payment_route(F.col("payment_method"))
     return r.select(
         "seq",
         "request_id",
@@ -259,8 +256,8 @@ def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = No
         (accepted & F.coalesce(F.col("created_seq") == F.col("seq"), F.lit(False))).alias("is_new_user"),
         F.when(accepted, F.col("ticket_id")).alias("ticket_id"),
         F.when(accepted, F.col("price_cents")).alias("price_cents"),
-        F.when(accepted, F.when(cash, F.lit("PENDING")).otherwise(F.lit("SUCCEEDED"))).alias("payment_status"),
-        F.when(accepted, F.when(cash, F.lit(CASH_PROVIDER)).otherwise(F.lit(CARD_PROVIDER))).alias("provider"),
+        F.when(accepted, status).alias("payment_status"),
+        F.when(accepted, provider).alias("provider"),
     )
 
 
@@ -286,22 +283,32 @@ def register_attendees(t: Tables, requests: DataFrame, seq: Column | None = None
     )
     decisions = sold.unionByName(rejected).drop("_n")
 
+    at = F.col("requested_at")
     appended = {
-        "accounts": new_accounts(sold.filter("is_new_user").select("user_id", "full_name", "email", "student_id")),
-        "purchases": sold.select(
-            "order_id", F.col("user_id").alias("buyer_user_id"), "email", F.col("requested_at").alias("created_at")
+        "accounts": new_accounts(sold.filter("is_new_user"), at),
+        "purchases": as_table_rows(
+            "purchases", sold.select("order_id", F.col("user_id").alias("buyer_user_id"), "email", "requested_at"), at
         ),
-        "purchase_lines": sold.select(
-            "order_item_id", "order_id", "ticket_id", F.lit(1).cast("bigint").alias("qty"),
-            F.col("price_cents").alias("unit_price_cents"),
+        "purchase_lines": as_table_rows(
+            "purchase_lines",
+            sold.select(
+                "order_item_id", "order_id", "ticket_id", F.lit(1).alias("qty"),
+                F.col("price_cents").alias("unit_price_cents"),
+            ),
+            at,
         ),
-        "payments": sold.select(
-            "payment_id", "order_id", "provider", F.col("payment_status").alias("status"),
-            F.col("price_cents").alias("amount_cents"), F.col("requested_at").alias("created_at"),
+        "payments": as_table_rows(
+            "payments",
+            sold.select(
+                "payment_id", "order_id", "provider", F.col("payment_status").alias("status"),
+                F.col("price_cents").alias("amount_cents"), "requested_at",
+            ),
+            at,
         ),
-        "fee_ledger": sold.select(
-            "revenue_id", "order_id", ledger_fee(F.col("price_cents")).alias("platform_fee_cents"),
-            F.col("requested_at").alias("created_at"),
+        "fee_ledger": as_table_rows(
+            "fee_ledger",
+            sold.select("revenue_id", "order_id", ledger_fee(F.col("price_cents")).alias("platform_fee_cents"), "requested_at"),
+            at,
         ),
     }
     tables = t.replace(**{name: getattr(t, name).unionByName(rows) for name, rows in appended.items()})

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions import labels
 from boxoffice.functions.money import ORGANIZER_SHARE, PLATFORM_SHARE, money_text, report_share
 from boxoffice.operators.chain import event_sales
+from boxoffice.operators.relations import scope_to_org
 from boxoffice.sources.snapshot import Tables
 
 
@@ -63,7 +64,7 @@ def org_revenue_report(t: Tables, org_id: int | None) -> DataFrame:
     Events count whether or not the organization row exists; a null
     org_id selects nothing.
     """
-    events = t.event_listings.filter(F.col("org_id") == F.lit(org_id).cast("bigint"))
+    events = scope_to_org(t.event_listings, org_id)
     return _org_rows(t, events).drop("org_id").orderBy(*latest_first())
 
 

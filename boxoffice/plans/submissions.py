@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions.parsing import parse_event_time, parse_price_cents, parse_quantity, shift_hours
 from boxoffice.functions.text import byte_len, char_len, text_key
 from boxoffice.operators.ids import assign_ids, drop_replays, max_key
+from boxoffice.operators.relations import append_rows
 from boxoffice.schema import INT32_MAX
 from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
@@ -83,8 +84,15 @@ def create_events(t: Tables, submissions: DataFrame) -> Creation:
     accepted = judged.filter(F.col("outcome") == "ACCEPTED").withColumn(
         "ends_at", shift_hours(F.col("starts_at"), EVENT_HOURS)
     )
-    accepted = assign_ids(accepted, ["request_id"], "event_id", max_key(t.event_listings, "event_id"))
-    accepted = stage(assign_ids(accepted, ["request_id"], "ticket_id", max_key(t.ticket_tiers, "ticket_id")))
+    event_base = max_key(t.event_listings, "event_id")
+    ticket_base = max_key(t.ticket_tiers, "ticket_id")
+    accepted = stage(
+        assign_ids(accepted, ["request_id"], "_n", 0).select(
+            "*",
+            (F.lit(event_base) + F.col("_n")).alias("event_id"),
+            (F.lit(ticket_base) + F.col("_n")).alias("ticket_id"),
+        )
+    )
 
     none_ts = F.lit(None).cast("timestamp_ntz")
     none_long = F.lit(None).cast("bigint")
@@ -97,21 +105,28 @@ def create_events(t: Tables, submissions: DataFrame) -> Creation:
             none_long.alias("event_id"), none_long.alias("ticket_id"),
         )
     )
-    events = t.event_listings.unionByName(
+    at = F.col("requested_at")
+    events = append_rows(
+        t.event_listings,
+        "event_listings",
         accepted.select(
             "event_id", "org_id", "title",
             F.coalesce(F.col("description"), F.lit("")).alias("description"),
             "venue", "starts_at", "ends_at",
             F.col("quantity").alias("capacity"),
             F.lit(True).alias("is_published"),
-            F.col("requested_at").alias("created_at"),
-        )
+            "requested_at",
+        ),
+        at,
     )
-    tiers = t.ticket_tiers.unionByName(
+    tiers = append_rows(
+        t.ticket_tiers,
+        "ticket_tiers",
         accepted.select(
             "ticket_id", "event_id", F.lit(TIER_NAME).alias("name"), "price_cents",
             F.col("quantity").alias("qty_total"),
-        )
+        ),
+        at,
     )
     return Creation(outcomes, t.replace(event_listings=events, ticket_tiers=tiers))
 

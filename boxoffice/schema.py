@@ -27,6 +27,10 @@ INT32_MAX = 2147483647
 PAYMENT_STATUSES = ("PENDING", "SUCCEEDED", "FAILED", "REFUNDED")
 
 
+# Marks a column whose default is the time of the insert.
+NOW = "now"
+
+
 @dataclass(frozen=True)
 class Column:
     name: str
@@ -34,6 +38,7 @@ class Column:
     required: bool = False
     max_chars: int | None = None
     max_bytes: int | None = None
+    default: object = None
 
 
 @dataclass(frozen=True)
@@ -70,8 +75,8 @@ class TableSpec:
         return [c.name for c in self.columns]
 
 
-def _c(name, dtype, required=False, max_chars=None, max_bytes=None):
-    return Column(name, dtype, required, max_chars, max_bytes)
+def _c(name, dtype, required=False, max_chars=None, max_bytes=None, default=None):
+    return Column(name, dtype, required, max_chars, max_bytes, default)
 
 
 ORGANIZATIONS = TableSpec(
@@ -88,7 +93,7 @@ ACCOUNTS = TableSpec(
         _c("email", TEXT, max_chars=160),
         _c("student_id", TEXT, max_chars=20),
         _c("password_hash", TEXT, max_chars=255),
-        _c("is_admin", FLAG),
+        _c("is_admin", FLAG, default=False),
     ),
     ("user_id",),
     unique_keys=(("email",), ("student_id",)),
@@ -97,7 +102,7 @@ ACCOUNTS = TableSpec(
 
 ORG_MEMBERS = TableSpec(
     "org_members",
-    (_c("org_id", LONG, True), _c("user_id", LONG, True), _c("role", TEXT, True, max_chars=50)),
+    (_c("org_id", LONG, True), _c("user_id", LONG, True), _c("role", TEXT, True, max_chars=50, default="MEMBER")),
     ("org_id", "user_id"),
     foreign_keys=(
         ForeignKey("org_id", "organizations", "org_id"),
@@ -116,8 +121,8 @@ EVENT_LISTINGS = TableSpec(
         _c("starts_at", TS, True),
         _c("ends_at", TS, True),
         _c("capacity", LONG, True),
-        _c("is_published", FLAG, True),
-        _c("created_at", TS, True),
+        _c("is_published", FLAG, True, default=False),
+        _c("created_at", TS, True, default=NOW),
     ),
     ("event_id",),
     foreign_keys=(ForeignKey("org_id", "organizations", "org_id"),),
@@ -152,7 +157,7 @@ PURCHASES = TableSpec(
         _c("order_id", LONG, True),
         _c("buyer_user_id", LONG),
         _c("email", TEXT, True, max_chars=254),
-        _c("created_at", TS, True),
+        _c("created_at", TS, True, default=NOW),
     ),
     ("order_id",),
     foreign_keys=(ForeignKey("buyer_user_id", "accounts", "user_id"),),
@@ -186,7 +191,7 @@ PAYMENTS = TableSpec(
         _c("provider", TEXT, True, max_chars=40),
         _c("status", TEXT, True),
         _c("amount_cents", LONG, True),
-        _c("created_at", TS, True),
+        _c("created_at", TS, True, default=NOW),
     ),
     ("payment_id",),
     foreign_keys=(ForeignKey("order_id", "purchases", "order_id"),),
@@ -199,7 +204,7 @@ FEE_LEDGER = TableSpec(
         _c("revenue_id", LONG, True),
         _c("order_id", LONG, True),
         _c("platform_fee_cents", LONG, True),
-        _c("created_at", TS, True),
+        _c("created_at", TS, True, default=NOW),
     ),
     ("revenue_id",),
     foreign_keys=(ForeignKey("order_id", "purchases", "order_id"),),
