@@ -2,8 +2,10 @@
 
 Jobs that change tables write the complete new table set into a fresh
 folder; callers switch to it only after the write succeeded.  When no
-folder is given, a new one is made under the shared folder the cluster
-names in ``spark.checkpoint.dir``.
+folder is given, a new one is made under ``boxoffice.output.dir`` or the
+shared folder the cluster names in ``spark.checkpoint.dir``.  Staged
+intermediates go to ``<spark.checkpoint.dir>/boxoffice-stage/``, scratch
+space that an expiry policy on that folder may clear once jobs finish.
 """
 
 from __future__ import annotations
@@ -25,11 +27,17 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+# Session setting naming the folder under which jobs put their outputs.
+OUTPUT_ROOT_CONF = "boxoffice.output.dir"
+
+
 def new_output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """``out_dir`` if given, else a fresh folder for ``job`` under the shared folder."""
+    """``out_dir`` if given, else a fresh folder for ``job`` under the session's
+    ``boxoffice.output.dir`` or, without it, under the shared folder."""
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_dir(spark)}/boxoffice-output/{job}-{uuid.uuid4().hex}"
+    root = spark.conf.get(OUTPUT_ROOT_CONF, None) or f"{shared_dir(spark)}/boxoffice-output"
+    return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
 def write_table(df: DataFrame, base: str, name: str) -> str:
