@@ -40,8 +40,17 @@ def line_sales(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     successful payment: its quantity counts that many times and every
     successful payment's amount counts once for this line.
     """
-    lines = t.purchase_lines if lines is None else lines
-    orders = t.purchases.select("order_id").join(payment_summary(t.payments), "order_id", "left")
+    purchases, payments = t.purchases, t.payments
+    if lines is None:
+        lines = t.purchase_lines
+    else:
+        # Only the chosen lines' orders matter: keep purchases and payments of
+        # those orders before aggregating, so a report for a few events does
+        # not reduce every payment of the platform.
+        chosen = lines.select("order_id").dropna().distinct()
+        purchases = purchases.join(chosen, "order_id", "left_semi")
+        payments = payments.join(chosen, "order_id", "left_semi")
+    orders = purchases.select("order_id").join(payment_summary(payments), "order_id", "left")
     paid = F.coalesce(F.col("n_payments"), F.lit(0)) > 0
     return (
         lines.select("ticket_id", "order_id", "qty")
