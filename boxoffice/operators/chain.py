@@ -156,29 +156,35 @@ def realized_sales(chain: DataFrame) -> DataFrame:
     return chain.filter((F.col("status") == SUCCEEDED) | F.col("payment_id").isNull())
 
 
-def tier_events(t: Tables) -> DataFrame:
-    """Tiers whose event exists, with the event's org_id and title."""
+def tier_events(t: Tables, events: DataFrame | None = None) -> DataFrame:
+    """Tiers whose event exists (among ``events``), with the event's org_id and title."""
+    events = t.event_listings if events is None else events
     return t.ticket_tiers.select("ticket_id", "event_id").join(
-        t.event_listings.select("event_id", "org_id", "title"), "event_id"
+        events.select("event_id", "org_id", "title"), "event_id"
     )
 
 
-def linked_orders(t: Tables, payments: DataFrame | None = None) -> DataFrame:
+def linked_orders(t: Tables, payments: DataFrame | None = None, events: DataFrame | None = None) -> DataFrame:
     """Orders with buyer, line, tier, event and payment, every link required.
 
     Orders, lines and payments meet on order_id in one co-partitioned
     stage before the buyer and the tier/event dimension are attached.
+    With ``events``, lines are first cut to those events' tiers.
     """
     payments = t.payments if payments is None else payments
+    tiers = tier_events(t, events)
+    lines = t.purchase_lines.select("order_id", "order_item_id", "ticket_id")
+    if events is not None:
+        lines = lines.join(tiers.select("ticket_id"), "ticket_id", "left_semi")
     by_order = (
         t.purchases.select("order_id", "buyer_user_id", "created_at")
-        .join(t.purchase_lines.select("order_id", "order_item_id", "ticket_id"), "order_id")
+        .join(lines, "order_id")
         .join(payments.select("order_id", "payment_id", "status", "amount_cents"), "order_id")
     )
     buyers = t.accounts.select(
         F.col("user_id").alias("buyer_user_id"), "full_name", "student_id"
     )
-    return by_order.join(buyers, "buyer_user_id").join(tier_events(t), "ticket_id")
+    return by_order.join(buyers, "buyer_user_id").join(tiers, "ticket_id")
 
 
 def registrations(t: Tables) -> DataFrame:

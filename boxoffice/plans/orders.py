@@ -40,8 +40,9 @@ def pending_orders(t: Tables) -> DataFrame:
 
 def org_pending_orders(t: Tables, org_id: int | None) -> DataFrame:
     """Unpaid order rows of one organization's events; null selects nothing."""
+    events = scope_to_org(t.event_listings, org_id)
     return (
-        scope_to_org(chain.linked_orders(t, pending_payments(t.payments)), org_id)
+        chain.linked_orders(t, pending_payments(t.payments), events)
         .select(*QUEUE_COLUMNS)
         .orderBy(*newest_first())
     )
