@@ -101,7 +101,7 @@ class Students:
     """Per request: its keys, the account it resolves to and the new accounts."""
 
     requests: DataFrame  # requests with resolution columns
-    created: DataFrame  # seq, user_id, full_name, email, student_id of new accounts
+    created: DataFrame  # seq, user_id, full_name, email, student_id, requested_at of new accounts
 
 
 def _lengths_ok() -> Column:
@@ -186,13 +186,13 @@ def resolve_students(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFra
         outcome == "CREATED", F.col("new_user")
     )
     outcomes = r.select("request_id", outcome.alias("outcome"), user.alias("user_id"))
-    accounts = new_accounts(st.created, F.col("requested_at"))
+    accounts = new_accounts(st.created)
     return outcomes, accounts
 
 
-def new_accounts(created: DataFrame, as_of: Column) -> DataFrame:
+def new_accounts(created: DataFrame) -> DataFrame:
     """Accounts created for new students: name, email and student id as submitted."""
-    return as_table_rows("accounts", created.select("user_id", "full_name", "email", "student_id", "requested_at"), as_of)
+    return as_table_rows("accounts", created.select("user_id", "full_name", "email", "student_id"))
 
 
 @dataclass(frozen=True)
@@ -285,7 +285,7 @@ def register_attendees(t: Tables, requests: DataFrame, seq: Column | None = None
 
     at = F.col("requested_at")
     appended = {
-        "accounts": new_accounts(sold.filter("is_new_user"), at),
+        "accounts": new_accounts(sold.filter("is_new_user")),
         "purchases": as_table_rows(
             "purchases", sold.select("order_id", F.col("user_id").alias("buyer_user_id"), "email", "requested_at"), at
         ),

@@ -91,7 +91,8 @@ def test_registration_stream_equals_arrival_order(spark, sf001):
     assert len(got_rows) == len({r[0] for r in got_rows})
 
 
-def test_registration_stream_in_one_batch(spark, sf001):
-    out = _scratch()
-    got = stream_registration.register_attendees_stream(spark, sf001, out)
-    assert sorted(tuple(r) for r in got.collect()) == _model_in_arrival_order(spark, sf001)
+def test_registration_stream_in_one_batch(spark, sf001, odd):
+    for base in (sf001, odd):
+        out = _scratch()
+        got = stream_registration.register_attendees_stream(spark, base, out)
+        assert sorted(tuple(r) for r in got.collect()) == _model_in_arrival_order(spark, base)
