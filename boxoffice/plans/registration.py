@@ -89,7 +89,7 @@ def greedy_claims(edges: DataFrame) -> DataFrame:
         )
     log.info("greedy claims settled in %d rounds", rounds)
     if not taken:
-        return edges.select("seq", "a", "b").limit(0)
+        return edges.select("seq", "a", "b").filter(F.lit(False))
     out = taken[0]
     for w in taken[1:]:
         out = out.unionByName(w)
