@@ -36,7 +36,8 @@ def as_table_rows(
     """
     spec = SNAPSHOT_BY_NAME[spec] if isinstance(spec, str) else spec
     if as_of is not None and not isinstance(as_of, Column):
-        as_of = F.lit(as_of)
+        # Through text, so the zone-less time does not pass through the session zone.
+        as_of = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     cols = []
     for c in spec.columns:
         if c.name in rows.columns:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxoffice.functions.labels import hour_of
 from boxoffice.streaming.feeds import feed_stream, read_batches, run_to_end, write_batch
 
 COUNT_SCHEMA = "event_id bigint, hour timestamp_ntz, requests bigint, cash_requests bigint"
@@ -20,7 +21,7 @@ COUNT_SCHEMA = "event_id bigint, hour timestamp_ntz, requests bigint, cash_reque
 def hourly_counts(requests: DataFrame) -> DataFrame:
     return (
         requests.dropDuplicates(["request_id"])
-        .groupBy("event_id", F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz").alias("hour"))
+        .groupBy("event_id", hour_of(F.col("requested_at")).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.count(F.when(F.col("payment_method") == "cash", 1)).alias("cash_requests"),
