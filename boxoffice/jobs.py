@@ -228,12 +228,12 @@ def validate_event_submissions(spark: SparkSession, base: str) -> DataFrame:
     return submissions.validate_event_submissions(load_feed(spark, base, "event_submissions"))
 
 
-def create_events(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def create_events(spark: SparkSession, base: str, out_dir: str | None = None, layout: str = "full") -> DataFrame:
     """Apply the event-submission feed; write the grown event and tier tables."""
     t = load_tables(spark, base)
     made = submissions.create_events(t, load_feed(spark, base, "event_submissions"))
     out = new_output_dir(spark, "create_events", out_dir)
-    write_tables(made.tables, f"{out}/tables", only=["event_listings", "ticket_tiers"])
+    write_changes(made.tables, made.appended, out, layout)
     return materialize(spark, made.outcomes, out, "outcomes")
 
 
@@ -265,13 +265,13 @@ def approx_registrants_per_event(spark: SparkSession, base: str) -> DataFrame:
 
 
 def onboard_organizations(
-    spark: SparkSession, base: str, requests: DataFrame, out_dir: str | None = None
+    spark: SparkSession, base: str, requests: DataFrame, out_dir: str | None = None, layout: str = "full"
 ) -> DataFrame:
     """Apply organizer sign-ups (request_id, org_name, email, password_hash)."""
     t = load_tables(spark, base)
     done = onboarding.onboard_organizations(t, requests)
     out = new_output_dir(spark, "onboard_organizations", out_dir)
-    write_tables(done.tables, f"{out}/tables", only=["accounts", "organizations", "org_members"])
+    write_changes(done.tables, done.appended, out, layout)
     return materialize(spark, done.outcomes, out, "outcomes")
 
 
@@ -290,21 +290,36 @@ def resolve_students(spark: SparkSession, base: str, out_dir: str | None = None)
     return result
 
 
-def _register(spark: SparkSession, base: str, job: str, out_dir: str | None) -> tuple[DataFrame, str]:
+def write_changes(tables, appended: dict[str, DataFrame], out: str, layout: str) -> None:
+    """Write a job's table changes: ``full`` writes each changed table whole into
+    ``<out>/tables``; ``delta`` writes only the new rows into ``<out>/appended``,
+    to be read with ``load_tables(spark, base, deltas=[<out>/appended])``."""
+    if layout == "full":
+        write_tables(tables, f"{out}/tables", only=list(appended))
+    elif layout == "delta":
+        for name, rows in appended.items():
+            write_table(rows, f"{out}/appended", name)
+    else:
+        raise ValueError(f"unknown layout {layout!r}")
+
+
+def _register(
+    spark: SparkSession, base: str, job: str, out_dir: str | None, layout: str = "full"
+) -> tuple[DataFrame, str]:
     t = load_tables(spark, base)
     done = registration.register_attendees(t, load_feed(spark, base, "registration_requests"))
     out = new_output_dir(spark, job, out_dir)
     decisions = materialize(spark, done.decisions, out, "decisions")
     write_table(decisions.filter(F.col("outcome") == "INVALID_FIELD"), out, "quarantined_requests")
-    write_tables(
-        done.tables, f"{out}/tables", only=["accounts", "purchases", "purchase_lines", "payments", "fee_ledger"]
-    )
+    write_changes(done.tables, done.appended, out, layout)
     return decisions, out
 
 
-def register_attendees(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def register_attendees(
+    spark: SparkSession, base: str, out_dir: str | None = None, layout: str = "full"
+) -> DataFrame:
     """Apply the registration feed in request_id order; one outcome per request."""
-    decisions, _ = _register(spark, base, "register_attendees", out_dir)
+    decisions, _ = _register(spark, base, "register_attendees", out_dir, layout)
     return registration.outcomes_of(decisions)
 
 

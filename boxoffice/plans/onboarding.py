@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions.labels import owner_name
 from boxoffice.functions.text import char_len, text_key
 from boxoffice.operators.ids import assign_ids, drop_replays, max_key
-from boxoffice.operators.relations import append_rows, email_in_use
+from boxoffice.operators.relations import as_table_rows, email_in_use
 from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
 
@@ -28,6 +28,7 @@ MAX_ORG_NAME = 114
 class Onboarding:
     outcomes: DataFrame
     tables: Tables
+    appended: dict[str, DataFrame]  # only the new rows, per table
 
 
 def onboard_organizations(t: Tables, requests: DataFrame) -> Onboarding:
@@ -63,9 +64,12 @@ def onboard_organizations(t: Tables, requests: DataFrame) -> Onboarding:
     )
     outcomes = accepted.select("request_id", "outcome", "owner_name", "user_id", "org_id").unionByName(rejected)
 
-    accounts = append_rows(
-        t.accounts, "accounts", accepted.select("user_id", F.col("owner_name").alias("full_name"), "email", "password_hash")
-    )
-    organizations = append_rows(t.organizations, "organizations", accepted.select("org_id", "org_name"))
-    members = append_rows(t.org_members, "org_members", accepted.select("org_id", "user_id", F.lit("OWNER").alias("role")))
-    return Onboarding(outcomes, t.replace(accounts=accounts, organizations=organizations, org_members=members))
+    appended = {
+        "accounts": as_table_rows(
+            "accounts", accepted.select("user_id", F.col("owner_name").alias("full_name"), "email", "password_hash")
+        ),
+        "organizations": as_table_rows("organizations", accepted.select("org_id", "org_name")),
+        "org_members": as_table_rows("org_members", accepted.select("org_id", "user_id", F.lit("OWNER").alias("role"))),
+    }
+    tables = t.replace(**{name: getattr(t, name).unionByName(rows) for name, rows in appended.items()})
+    return Onboarding(outcomes, tables, appended)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions.parsing import parse_event_time, parse_price_cents, parse_quantity, shift_hours
 from boxoffice.functions.text import byte_len, char_len, text_key
 from boxoffice.operators.ids import assign_ids, drop_replays, max_key
-from boxoffice.operators.relations import append_rows
+from boxoffice.operators.relations import as_table_rows
 from boxoffice.schema import INT32_MAX
 from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
@@ -64,6 +64,7 @@ def validate_event_submissions(submissions: DataFrame) -> DataFrame:
 class Creation:
     outcomes: DataFrame
     tables: Tables
+    appended: dict[str, DataFrame]  # only the new rows, per table
 
 
 def create_events(t: Tables, submissions: DataFrame) -> Creation:
@@ -106,8 +107,7 @@ def create_events(t: Tables, submissions: DataFrame) -> Creation:
         )
     )
     at = F.col("requested_at")
-    events = append_rows(
-        t.event_listings,
+    events = as_table_rows(
         "event_listings",
         accepted.select(
             "event_id", "org_id", "title",
@@ -119,8 +119,7 @@ def create_events(t: Tables, submissions: DataFrame) -> Creation:
         ),
         at,
     )
-    tiers = append_rows(
-        t.ticket_tiers,
+    tiers = as_table_rows(
         "ticket_tiers",
         accepted.select(
             "ticket_id", "event_id", F.lit(TIER_NAME).alias("name"), "price_cents",
@@ -128,7 +127,9 @@ def create_events(t: Tables, submissions: DataFrame) -> Creation:
         ),
         at,
     )
-    return Creation(outcomes, t.replace(event_listings=events, ticket_tiers=tiers))
+    appended = {"event_listings": events, "ticket_tiers": tiers}
+    tables = t.replace(**{name: getattr(t, name).unionByName(rows) for name, rows in appended.items()})
+    return Creation(outcomes, tables, appended)
 
 
 def insert_by_lookup(

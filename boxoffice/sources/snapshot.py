@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from boxoffice.schema import ALL_BY_NAME, FEEDS, SNAPSHOT, TableSpec
 
@@ -72,9 +73,28 @@ class Tables:
         return Tables(self._loader, **{**self._frames, **changes})
 
 
-def load_tables(spark: SparkSession, base: str) -> Tables:
-    """Typed scan of the nine snapshot tables (each read on first use)."""
-    return Tables(lambda name: read_table(spark, base, name))
+def _with_deltas(spark: SparkSession, base: str, deltas: tuple[str, ...], name: str) -> DataFrame:
+    table = read_table(spark, base, name)
+    for folder in deltas:
+        try:
+            added = read_table(spark, folder, name)
+        except AnalysisException:
+            continue  # this delta added no rows to the table
+        table = table.unionByName(added)
+    return table
+
+
+def load_tables(spark: SparkSession, base: str, deltas: tuple[str, ...] | list[str] = ()) -> Tables:
+    """Typed scan of the nine snapshot tables (each read on first use).
+
+    ``deltas`` are folders of appended rows written by jobs run with the
+    append-only layout; each table is the base table plus its rows in
+    every delta folder that has it.
+    """
+    deltas = tuple(deltas)
+    if not deltas:
+        return Tables(lambda name: read_table(spark, base, name))
+    return Tables(lambda name: _with_deltas(spark, base, deltas, name))
 
 
 def load_feed(spark: SparkSession, base: str, name: str) -> DataFrame:

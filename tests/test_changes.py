@@ -71,3 +71,18 @@ def test_revenue_dashboard_writes_every_output(spark, sf001, out_dir):
     assert same_rows(rows_of_spark(queue1), rows_of_spark(jobs.org_pending_orders(spark, sf001)))
     everyone = _read(spark, out_dir, "admin_pending_queue")
     assert same_rows(rows_of_spark(everyone), rows_of_spark(jobs.pending_orders(spark, sf001)))
+
+
+def test_delta_layout_reads_back_as_the_full_table_set(spark, sf001):
+    import tempfile
+
+    full_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    delta_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.register_attendees(spark, sf001, out_dir=full_dir, layout="full")
+    jobs.register_attendees(spark, sf001, out_dir=delta_dir, layout="delta")
+    combined = load_tables(spark, sf001, deltas=[f"{delta_dir}/appended"])
+    for name in ("accounts", "purchases", "purchase_lines", "payments", "fee_ledger"):
+        whole = _read(spark, f"{full_dir}/tables", name)
+        assert same_rows(rows_of_spark(getattr(combined, name)), rows_of_spark(whole)), name
+    # Tables the job did not change come from the base alone.
+    assert combined.event_listings.count() == load_tables(spark, sf001).event_listings.count()
