@@ -323,16 +323,19 @@ def register_attendees(
     return registration.outcomes_of(decisions)
 
 
-def receipts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Confirmation rows of the requests accepted by applying the registration feed."""
-    decisions, _ = _register(spark, base, "receipts", out_dir)
-    return registration.receipts(load_tables(spark, base), decisions)
+def receipts(spark: SparkSession, base: str) -> DataFrame:
+    """Confirmation rows of the requests accepted by applying the registration feed
+    (the registration is decided, not written)."""
+    t = load_tables(spark, base)
+    done = registration.register_attendees(t, load_feed(spark, base, "registration_requests"))
+    return registration.receipts(t, done.decisions)
 
 
-def registration_outcome_summary(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def registration_outcome_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per requested event and outcome, how many requests and cash requests."""
-    decisions, _ = _register(spark, base, "registration_outcome_summary", out_dir)
-    return registration.outcome_summary(decisions)
+    t = load_tables(spark, base)
+    decided = registration.decide_registrations(t, load_feed(spark, base, "registration_requests"))
+    return registration.outcome_summary(decided)
 
 
 def registration_counts_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
