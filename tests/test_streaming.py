@@ -49,7 +49,7 @@ def test_counts_stream_survives_restart(spark, sf001):
     stream_counts.registration_counts_stream(spark, sf001, out, feed_base=feed_base, max_files_per_trigger=1)
     land(feed_base, "registration_requests", chunks, 2, 4)
     got = stream_counts.registration_counts_stream(spark, sf001, out, feed_base=feed_base, max_files_per_trigger=1)
-    sql = open("boxoffice/plans/sql/registration_counts_stream.sql").read()
+    sql = open("boxoffice/streaming/sql/registration_counts_stream.sql").read()
     assert same_rows(rows_of_spark(got), rows_of_sql(duck(sf001), sql))
 
 
