@@ -105,7 +105,9 @@ def payment_route(method: Column) -> tuple[Column, Column]:
 
 
 def line_total(price_cents: Column, qty: Column) -> Column:
-    return price_cents * qty
+    """Price times quantity; a product beyond 64 bits (only from corrupt rows)
+    becomes null instead of failing the job under ANSI arithmetic."""
+    return (price_cents.cast("decimal(20,0)") * qty.cast("decimal(20,0)")).try_cast("bigint")
 
 
 def events_with_org(t: Tables, events: DataFrame | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from boxoffice.sources.snapshot import Tables
 def order_line_totals(t: Tables) -> DataFrame:
     """Sum of qty × unit price per order that has lines."""
     return t.purchase_lines.groupBy("order_id").agg(
-        F.sum(line_total(F.col("unit_price_cents"), F.col("qty"))).alias("line_total_cents")
+        F.try_sum(line_total(F.col("unit_price_cents"), F.col("qty"))).alias("line_total_cents")
     )
 
 
