@@ -1,12 +1,12 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the tables.
 
 Every job reads ``<base>/<table>.parquet`` under the declared schemas and
-returns a DataFrame.  Jobs that change tables also write their complete
-new table set into a fresh folder (``out_dir``, or a new folder under the
-session's ``spark.checkpoint.dir``) and return a result read back from
-that folder.  Report parameters (organization 1, the non-admin principal)
-are the defaults of the underlying plan functions' callers here and can
-be changed by calling the plan functions directly.
+returns a DataFrame.  Jobs that change tables write into a fresh folder
+(``out_dir``, else a new folder under ``boxoffice.output.dir`` or the
+shared ``spark.checkpoint.dir``): the changed tables in full, or with
+``layout="delta"`` only their new rows.  They return a result read back
+from that folder.  Parameters such as the reported organization default
+to the values used by the revenue pages (organization 1, a non-admin).
 """
 
 from __future__ import annotations
