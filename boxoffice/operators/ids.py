@@ -7,7 +7,8 @@ rows on the ordering columns, counts each range (one small row per
 range), turns the counts into offsets and numbers rows within their
 range.  Ranges are balanced by Spark's sampling, so no task receives a
 disproportionate share, and the small offset table has a proven size
-bound (the number of ranges), which makes broadcasting it safe.
+bound (the number of ranges, at most the shuffle partition count), which
+makes broadcasting it safe.
 """
 
 from __future__ import annotations
@@ -41,10 +42,11 @@ def assign_ids(
     ``order_by`` must identify rows uniquely, so the numbering is the
     same on every run and after any recomputation.
     """
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution merges small ranges into
+    # fewer partitions; merged partitions stay contiguous and in range order.
+    split = df.repartitionByRange(ranges, *order_by) if ranges else df.repartitionByRange(*order_by)
     # Store the range assignment once; both the counts and the numbering read it.
-    ranged = stage(df.repartitionByRange(n, *order_by).withColumn("_range", F.spark_partition_id()))
+    ranged = stage(split.withColumn("_range", F.spark_partition_id()))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",
