@@ -48,6 +48,6 @@ def test_insert_time_is_not_shifted(new_york):
     assert append_rows(empty, "purchases", row, GAP).first().created_at == GAP
 
 
-def test_cards_match_reference_in_another_zone(new_york, sf001):
+def test_cards_match_their_sql_in_another_zone(new_york, sf001):
     got = rows_of_spark(catalog.event_cards(load_tables(new_york, sf001)))
     assert same_rows(got, rows_of_sql(duck(sf001), oracle_queries()["event_cards"]))
