@@ -1,0 +1,40 @@
+"""Connected components of large edge lists."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from boxoffice.sources.sink import stage
+
+
+def _stars(edges: DataFrame, *, large: bool) -> DataFrame:
+    """Hang neighbours of each node on the smallest id among them and the node itself.
+
+    The large form moves the neighbours with larger ids, the small form those with smaller ones.
+    The minima are stored before the join, so that adaptive execution can split a hub's rows.
+    """
+    pairs = edges.union(edges.select("b", "a")).toDF("node", "near") if large else edges.toDF("node", "near")
+    least = stage(pairs.groupBy("node").agg(F.min("near").alias("near")).select("node", F.least("node", "near").alias("top")))
+    hung = pairs.where("near > node") if large else pairs
+    moved = hung.join(least, "node").select(F.col("near").alias("a"), F.col("top").alias("b"))
+    if not large:
+        moved = moved.union(least.select("node", "top"))
+    return moved.where("a != b").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, component) of every id in `edges` (a, b): component is the smallest id reachable.
+
+    Alternates large and small stars, which keeps connectivity and turns every component into one
+    star in a number of rounds that grows with the logarithm of its size.
+    """
+    edges = stage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
+    before = None
+    while True:
+        edges = stage(_stars(stage(_stars(edges, large=True)), large=False))
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

@@ -6,8 +6,9 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from boxoffice.llm import bpe_codec, packing, token_counts
+from boxoffice.llm import bpe_codec, near_dedup, packing, quality_classifier, sharding, token_counts, topk_search
 
 
 def tokenizer_json(name: str = "byte_bpe_50k.json") -> str:
@@ -19,11 +20,29 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches, by integer inner product, of every twentieth embedding."""
+    return topk_search.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_json())
 
 
+def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality for every document; a quarter of the ids is held out from training."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scores = quality_classifier.score(docs, quality_classifier.train(docs, labels, ~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def place_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard, of 256, that each document belongs to."""
+    return sharding.assign_shards(table(spark, folder, "documents"), [f"shard-{i:03}" for i in range(256)], ["doc_id"])
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe_codec.encode_and_verify(table(spark, folder, "documents"), tokenizer_json())
@@ -32,3 +51,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 1,024 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer_json())
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document, and the one document of each group that stays."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"))
