@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxoffice.llm import bpe_codec, near_dedup, packing, quality_classifier, sharding, token_counts, topk_search
+from boxoffice.llm import bpe_codec, near_dedup, packing, pii, quality_classifier, quality_rules, sharding, token_counts, topk_search
 
 
 def tokenizer_json(name: str = "byte_bpe_50k.json") -> str:
@@ -56,3 +56,18 @@ def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, and the one document of each group that stays."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"))
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of every document's wording and whether it passes the quality rules."""
+    return quality_rules.judge(table(spark, folder, "documents"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts of the fixed formats, and all spans found."""
+    found = pii.find_personal_data(table(spark, folder, "documents"))
+    counts = [
+        F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(pii.KINDS)
+    ]
+    base = F.sha2(pii.described(F.col("base")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, pii.described(F.col("found")).alias("spans"))
