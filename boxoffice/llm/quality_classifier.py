@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -207,3 +208,15 @@ def score(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: st
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], [id_col, "score"])
 
     return rows.mapInArrow(run, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, score double")
+
+
+def keep_good(docs: DataFrame, model: Model, threshold: float, *, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text scores at least `threshold`. Scores as in `score`."""
+    sent, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pc.fill_null(batch.column(place), "")
+            yield batch.filter(pa.array([sent.value.score(x) >= threshold for x in indicators(texts)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

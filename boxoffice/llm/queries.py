@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxoffice.llm import bpe_codec, near_dedup, packing, pii, quality_classifier, quality_rules, sharding, token_counts, topk_search
+from boxoffice.llm import bpe_codec, license_scan, near_dedup, packing, pii, quality_classifier, quality_rules, sharding, token_counts, topk_search
 
 
 def tokenizer_json(name: str = "byte_bpe_50k.json") -> str:
@@ -71,3 +71,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     ]
     base = F.sha2(pii.described(F.col("base")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, pii.described(F.col("found")).alias("spans"))
+
+
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states."""
+    return license_scan.scan_licences(table(spark, folder, "documents"))
