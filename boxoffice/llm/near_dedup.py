@@ -4,7 +4,9 @@ Texts with the same set of shingles form one class, and one of each class goes o
 several independent trees, documents branch by the smallest of their shingles under a random hash.
 A node with few documents is compared exhaustively; a larger one branches again, by two further
 hashes, so that similar documents keep meeting at any depth. Comparisons inside nodes use
-signatures of the smallest shingles; every candidate link is then confirmed on the full sets.
+signatures of the smallest shingles; candidate links are then confirmed on the full sets. As groups
+are what counts, the likeliest links that would join a node's documents are confirmed first, and
+after that every other possible link between documents that are not in one group yet.
 """
 
 from __future__ import annotations
@@ -31,12 +33,8 @@ SMALL_NODE = 24
 HASHES = TREES + TREES * (DEPTH - 1) * BRANCHES
 MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
-# Signatures estimate a similarity with a standard error of 0.05 at 0.75. Pairs below the first
-# bound are no candidates; pairs above the second join their documents for good, so that further
-# pairs between the two groups add nothing.
-POSSIBLE = 0.50
-CERTAIN = 0.93
-
+#: Signatures estimate a similarity with a standard error of 0.046 at 0.75; pairs below this are no candidates.
+POSSIBLE = 0.6
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """The upper 32 bits of each set's smallest value under every hash; sets must not be empty."""
@@ -53,10 +51,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = [s for s in sets if len(s)]
             signed = iter(signatures(full) if full else [])
             identity = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            signature = [next(signed).tobytes() if len(s) else None for s in sets]
+            rows = [next(signed) if len(s) else None for s in sets]
+            signature = [None if r is None else r.tobytes() for r in rows]
+            marks = [None if r is None else r.astype(np.uint8).tobytes() for r in rows]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(identity, pa.binary()), pa.array(signature, pa.binary())],
-                ["id", "n_shingles", "identity", "signature"],
+                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(x, pa.binary()) for x in (identity, signature, marks))],
+                ["id", "n_shingles", "identity", "signature", "marks"],
             )
 
 
@@ -68,59 +68,75 @@ def _value(slot) -> F.Column:
     return F.substring("signature", slot * 4 + 1, F.lit(4))
 
 
-def node_pairs(ids: np.ndarray, counts: np.ndarray, signed: np.ndarray) -> list[tuple[int, int]]:
-    """Candidate links among the documents of one node, without those that certain links make needless."""
-    agree = np.stack([(signed == row).mean(axis=1) for row in signed])
+def node_pairs(ids: np.ndarray, counts: np.ndarray, marks: np.ndarray, labels: np.ndarray, forest: bool) -> list[tuple[int, int]]:
+    """Possible links among the documents of one node that have different labels.
+
+    With `forest`, only the likeliest ones that together join all documents with possible links.
+    """
+    agree = np.stack([(marks == row).mean(axis=1) for row in marks])
     fits = 4 * np.minimum(counts[:, None], counts) >= 3 * np.maximum(counts[:, None], counts)
-    left, right = np.nonzero(np.triu(fits & (agree >= POSSIBLE), 1))
+    left, right = np.nonzero(np.triu(fits & (agree >= POSSIBLE) & (labels[:, None] != labels), 1))
     group, pairs = np.arange(len(ids)), []
-    for i in np.argsort(-agree[left, right], kind="stable"):
+    for i in np.lexsort((ids[left] + ids[right], -agree[left, right])):
         a, b = left[i], right[i]
         if group[a] != group[b]:
             pairs.append((int(max(ids[a], ids[b])), int(min(ids[a], ids[b]))))
-            if agree[a, b] >= CERTAIN:
+            if forest:
                 group[group == group[b]] = group[a]
     return pairs
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found: set[tuple[int, int]] = set()
-        for node in batch.column(0):
-            rows = node.values
-            signed = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint32).reshape(len(rows), HASHES)
-            found.update(node_pairs(np.asarray(rows.field("id")), np.asarray(rows.field("n_shingles")), signed))
-        pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+def _compare(forest: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: set[tuple[int, int]] = set()
+            for node in batch.column(0):
+                rows = node.values
+                marks = np.frombuffer(b"".join(rows.field("marks").to_pylist()), np.uint8).reshape(len(rows), HASHES)
+                ids, counts, labels = (np.asarray(rows.field(c)) for c in ("id", "n_shingles", "label"))
+                found.update(node_pairs(ids, counts, marks, labels, forest))
+            pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
+    return run
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ids worth comparing, from `sets` (id, n_shingles, signature) with different sets."""
+
+def small_nodes(sets: DataFrame) -> DataFrame:
+    """(node, id) of documents that meet in the small nodes of all trees, from `sets` (id, signature).
+
+    Rows stay narrow: signatures are only read to find the next branches of documents that share a node.
+    """
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    members = sets.select("id", "n_shingles", "signature", tree.alias("tree")).withColumn("node", F.xxhash64("tree", _value(F.col("tree"))))
-    links = []
+    paths = sets.select("id", "signature", tree.alias("tree")).select(
+        "id", "tree", F.xxhash64("tree", _value(F.col("tree"))).alias("node")
+    )
+    found, signed = [], None
     for level in range(DEPTH):
-        sizes = stage(members.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("head")).where("size > 1"))
-        met = members.join(sizes, "node")
+        sizes = stage(paths.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("head")).where("size > 1"))
+        met = stage(paths.join(sizes.hint("merge"), "node"))
         small = F.col("size") <= SMALL_NODE
+        found.append(met.where(small).select("node", "id"))
         if level == DEPTH - 1:
-            # What still shares a path this long is split into small blocks, each document also meeting the head.
-            blocks = F.ceil(F.col("size") / SMALL_NODE)
-            met = met.withColumn("node", F.when(small, F.col("node")).otherwise(F.xxhash64("node", F.pmod(F.xxhash64("id"), blocks))))
-            links.append(met.where(~small & (F.col("id") != F.col("head"))).select(F.col("id").alias("a"), F.col("head").alias("b")))
-            small = F.lit(True)
-        nodes = met.where(small).groupBy("node").agg(F.collect_list(F.struct("id", "n_shingles", "signature")).alias("rows"))
-        links.append(nodes.select("rows").mapInArrow(_compare, "a long, b long"))
-        if level == DEPTH - 1:
+            # What still shares a path this long is split into small blocks that all hold the node's head.
+            block = F.xxhash64("node", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / (SMALL_NODE - 1)))).alias("block")
+            blocks = met.where(~small).select(block, "id", "head")
+            found.append(blocks.where("id != head").select("block", "id"))
+            found.append(blocks.select("block", "head").distinct())
             break
-        branch = F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1)))
+        if signed is None:
+            signed = stage(sets.select("id", "signature").join(met.where(~small).select("id").distinct().hint("merge"), "id"))
         slot = F.lit(TREES) + (F.col("tree") * (DEPTH - 1) + level) * BRANCHES + F.col("branch")
-        large = met.where(~small).select("id", "n_shingles", "signature", "tree", "node", branch.alias("branch"))
-        members = stage(large.withColumn("node", F.xxhash64("node", "branch", _value(slot))).drop("branch"))
-    every = links[0]
-    for more in links[1:]:
+        branch = F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))).alias("branch")
+        paths = (
+            met.where(~small)
+            .join(signed.hint("merge"), "id")
+            .select("id", "tree", "node", "signature", branch)
+            .select("id", "tree", F.xxhash64("node", "branch", _value(slot)).alias("node"))
+        )
+    every = found[0]
+    for more in found[1:]:
         every = every.union(more)
-    return every.distinct()
+    return every
 
 
 def _confirm(similarity: int):
@@ -151,20 +167,34 @@ def near_duplicates(docs: DataFrame, *, similarity: int = 75, id_col: str = "doc
     are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    described = stage(texts.mapInArrow(_describe, "id long, n_shingles long, identity binary, signature binary"))
+    described = stage(texts.mapInArrow(_describe, "id long, n_shingles long, identity binary, signature binary, marks binary"))
     worded = described.where("n_shingles > 0")
-    classes = stage(
-        worded.groupBy("identity").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
-    )
-    candidates = stage(candidate_links(classes))
-    wanted = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
-    sets = stage(texts.join(wanted, "id").dropDuplicates(["id"]).select("id", "text").mapInArrow(_shingle, "id long, shingles binary"))
-    pairs = candidates.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    links = pairs.select("a", "b", "left", "right").mapInArrow(_confirm(similarity), "a long, b long")
-    found = connected_components(links)
+    firsts = [F.first(c).alias(c) for c in ("n_shingles", "signature", "marks")]
+    classes = stage(worded.groupBy("identity").agg(F.min("id").alias("id"), *firsts))
+    nodes = stage(small_nodes(classes))
+    members = stage(nodes.join(classes.select("id", "n_shingles", "marks").hint("merge"), "id"))
+
+    def possible(labels: DataFrame | None) -> DataFrame:
+        """Distinct pairs to confirm: without labels the likeliest, else all between different ones."""
+        rows = members.withColumn("label", F.col("id"))
+        if labels is not None:
+            rows = members.join(labels.hint("merge"), "id", "left").withColumn("label", F.coalesce("component", "id"))
+        grouped = rows.groupBy("node").agg(F.collect_list(F.struct("id", "n_shingles", "marks", "label")).alias("rows"))
+        return grouped.select("rows").mapInArrow(_compare(labels is None), "a long, b long").distinct()
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        sets = stage(texts.join(wanted, "id").dropDuplicates(["id"]).select("id", "text").mapInArrow(_shingle, "id long, shingles binary"))
+        both = pairs.join(sets.toDF("a", "left").hint("merge"), "a").join(sets.toDF("b", "right").hint("merge"), "b")
+        return stage(both.select("a", "b", "left", "right").mapInArrow(_confirm(similarity), "a long, b long"))
+
+    likely = stage(possible(None))
+    links = confirmed(likely)
+    others = stage(possible(connected_components(links)).join(likely, ["a", "b"], "left_anti"))
+    found = connected_components(links.union(confirmed(others)))
     labelled = stage(
         classes.select("identity", "id").join(found, "id", "left").select("identity", F.coalesce("component", "id").alias("component_id"))
     )
-    grouped = worded.join(labelled, "identity").select("id", "n_shingles", "component_id")
+    grouped = worded.select("identity", "id", "n_shingles").join(labelled.hint("merge"), "identity").select("id", "n_shingles", "component_id")
     alone = described.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     return grouped.union(alone).select(F.col("id").alias(id_col), "n_shingles", "component_id", F.equal_null("id", "component_id").alias("kept"))
