@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 
 from boxoffice.functions.money import dollars_to_cents
 
+# Every character that counts as whitespace, also outside ASCII.
+_BLANK = r"[\s\x1C-\x1F\x85\p{Z}]"
 _DIGITS = r"[0-9](?:_?[0-9])*"
 # Accepted start-time shapes: 2024-03-05T18:30 and 2024-03-05 18:30:00,
 # fields may be unpadded and the space may be any whitespace run.
-_T_FORM = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2})$"
-_SPACE_FORM = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\s+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_T_FORM = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2})\z"
+_SPACE_FORM = rf"^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}}){_BLANK}+([0-9]{{1,2}}):([0-9]{{1,2}}):([0-9]{{1,2}})\z"
 # A decimal number with optional sign, fraction and exponent; single
 # underscores may separate digits; surrounding whitespace is allowed.
 _NUMBER = (
-    rf"^\s*[+-]?(?:(?:{_DIGITS})?\.{_DIGITS}|{_DIGITS}\.?)(?:[eE][+-]?{_DIGITS})?\s*$"
+    rf"^{_BLANK}*[+-]?(?:(?:{_DIGITS})?\.{_DIGITS}|{_DIGITS}\.?)(?:[eE][+-]?{_DIGITS})?{_BLANK}*\z"
 )
 # A whole number with optional sign and underscores between digits.
-_INTEGER = rf"^\s*[+-]?{_DIGITS}\s*$"
+_INTEGER = rf"^{_BLANK}*[+-]?{_DIGITS}{_BLANK}*\z"
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:
@@ -52,7 +54,7 @@ def parse_event_time(text: Column) -> Column:
 
 def parse_dollars(text: Column) -> Column:
     """A price in dollars as a double, null when the text is not a number."""
-    cleaned = F.regexp_replace(F.regexp_replace(text, r"\s", ""), "_", "")
+    cleaned = F.regexp_replace(F.regexp_replace(text, _BLANK, ""), "_", "")
     return F.when(text.rlike(_NUMBER), cleaned.try_cast("double"))
 
 
@@ -63,7 +65,7 @@ def parse_price_cents(text: Column) -> Column:
 
 def parse_quantity(text: Column) -> Column:
     """A ticket count: optional sign and digits, no fraction."""
-    cleaned = F.regexp_replace(F.regexp_replace(text, r"\s", ""), "_", "")
+    cleaned = F.regexp_replace(F.regexp_replace(text, _BLANK, ""), "_", "")
     return F.when(text.rlike(_INTEGER), cleaned.try_cast("bigint"))
 
 

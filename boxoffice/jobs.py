@@ -89,6 +89,24 @@ def revenue_dashboard(spark: SparkSession, base: str, out_dir: str | None = None
     return materialize(spark, revenue.dashboards_from_reports(t, org_reports, admin_report), out, "totals")
 
 
+def org_revenue_dashboards(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue report rows of every organization, tagged with org_id."""
+    t = load_tables(spark, base)
+    known = t.organizations.select("org_id")
+    return revenue.all_org_reports(t).join(known, "org_id", "left_semi").select(
+        "org_id", "event_id", "title", "starts_at", "tickets_sold", "revenue_cents"
+    )
+
+
+def pending_queue_by_org(spark: SparkSession, base: str) -> DataFrame:
+    """Unpaid orders of every organization's events, tagged with org_id."""
+    t = load_tables(spark, base)
+    known = t.organizations.select("org_id")
+    return orders.all_pending_queues(t).join(known, "org_id", "left_semi").select(
+        "org_id", "order_id", "order_item_id", "payment_id", "full_name", "student_id", "title", "amount_cents", "created_at"
+    )
+
+
 def featured_events(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
     return catalog.featured_events(load_tables(spark, base), k)
 
@@ -182,6 +200,19 @@ def delete_cascade(
     return materialize(spark, removed, out, "removed_rows")
 
 
+def delete_events(spark: SparkSession, base: str, event_ids: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Delete the events in ``event_ids`` (by default all unpublished ones) with
+    their tiers, unless tickets were sold; write the remaining events and
+    tiers and return one row per event asked for."""
+    t = load_tables(spark, base)
+    if event_ids is None:
+        event_ids = t.event_listings.filter(~F.col("is_published")).select("event_id")
+    remaining, result = integrity.delete_events(t, event_ids)
+    out = new_output_dir(spark, "delete_events", out_dir)
+    write_tables(remaining, f"{out}/tables", only=["event_listings", "ticket_tiers"])
+    return materialize(spark, result, out, "events")
+
+
 def delete_users(spark: SparkSession, base: str, user_ids: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Erase the accounts in ``user_ids``; write accounts, memberships and
     purchases after the change and return one row per change."""

@@ -82,11 +82,11 @@ def event_sales(t: Tables, events: DataFrame | None = None) -> DataFrame:
     """
     events = t.event_listings if events is None else events
     tiers = t.ticket_tiers.select("ticket_id", "event_id")
-    lines = t.purchase_lines
+    lines = None
     if events is not t.event_listings:
         # Restrict the large tables to the chosen events before joining.
         tiers = tiers.join(events.select("event_id"), "event_id", "left_semi")
-        lines = lines.join(tiers.select("ticket_id"), "ticket_id", "left_semi")
+        lines = t.purchase_lines.join(tiers.select("ticket_id"), "ticket_id", "left_semi")
     per_tier = _rollup(line_sales(t, lines), "ticket_id")
     tier_rows = tiers.join(per_tier, "ticket_id", "left").select(
         "event_id",

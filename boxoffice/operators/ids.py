@@ -13,10 +13,14 @@ makes broadcasting it safe.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxoffice.schema import SNAPSHOT, SNAPSHOT_BY_NAME
 from boxoffice.sources.sink import stage
+from boxoffice.sources.snapshot import Tables
 
 
 def drop_replays(requests: DataFrame, key: str = "request_id") -> DataFrame:
@@ -24,9 +28,16 @@ def drop_replays(requests: DataFrame, key: str = "request_id") -> DataFrame:
     return requests.dropDuplicates([key])
 
 
-def max_key(df: DataFrame, column: str) -> int:
-    """Largest existing key, 0 for an empty table (a single scalar)."""
-    found = df.agg(F.max(column)).first()[0]
+def last_id(t: Tables, table: str) -> int:
+    """Largest key of ``table`` in use, 0 if there is none (a single scalar).
+
+    Ids that other tables refer to count as used even where the row itself
+    is missing, so a new row never takes over what belonged to a lost one.
+    """
+    used = [(table, SNAPSHOT_BY_NAME[table].primary_key[0])]
+    used += [(spec.name, fk.column) for spec in SNAPSHOT for fk in spec.foreign_keys if fk.parent == table]
+    highest = [getattr(t, name).agg(F.max(column).alias("last")) for name, column in used]
+    found = reduce(DataFrame.union, highest).agg(F.max("last")).first()[0]
     return int(found) if found is not None else 0
 
 

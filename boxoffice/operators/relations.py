@@ -75,9 +75,19 @@ def email_in_use(t: Tables, requests: DataFrame, key: str = "_email") -> DataFra
 
 
 def holds_event(t: Tables, requests: DataFrame) -> DataFrame:
-    """Requests with ``holds_event``: account ``user_id`` already buys a line of ``event_id``."""
+    """Requests with ``holds_event``: account ``user_id`` already buys a line of ``event_id``.
+
+    Only the purchase history of the requests' own events and accounts is read.
+    """
+    asked = [requests.select(F.col(c)).dropna().distinct() for c in ("event_id", "user_id")]
+    tiers = t.ticket_tiers.join(asked[0], "event_id", "left_semi")
+    history = t.replace(
+        ticket_tiers=tiers,
+        purchase_lines=t.purchase_lines.join(tiers.select("ticket_id"), "ticket_id", "left_semi"),
+        purchases=t.purchases.join(asked[1].toDF("buyer_user_id"), "buyer_user_id", "left_semi"),
+    )
     held = (
-        registrations(t)
+        registrations(history)
         .select(F.col("buyer_user_id").alias("user_id"), "event_id")
         .distinct()
         .withColumn("holds_event", F.lit(True))

@@ -22,8 +22,16 @@ ACTION_STATUS = {"pay": "SUCCEEDED", "cancel": "FAILED"}
 
 def authorize_order_actions(t: Tables, actions: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     """One row per request: request_id, order_id, owner_org_id, outcome (+ action)."""
-    owners = order_owner(t) if owners is None else owners
     req = drop_replays(actions)
+    if owners is None:
+        # Only the lines of the orders asked for matter.
+        asked = req.select("order_id").dropna().distinct()
+        owners = order_owner(
+            t.replace(
+                purchases=t.purchases.join(asked, "order_id", "left_semi"),
+                purchase_lines=t.purchase_lines.join(asked, "order_id", "left_semi"),
+            )
+        )
     admin = F.coalesce(F.col("is_admin"), F.lit(False))
     owner = F.col("owner_org_id")
     outcome = (

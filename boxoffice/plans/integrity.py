@@ -156,12 +156,16 @@ def _parent_keys(t: Tables, parent: str, column: str) -> DataFrame:
 
 
 def orphan_rows(t: Tables) -> DataFrame:
-    """Rows whose non-null foreign key matches no parent key."""
+    """Rows whose non-null foreign key matches no parent key.
+
+    Parents are joined as they are, without removing repeats, so that
+    adaptive execution can split the rows of a hot key.
+    """
     frames = []
     for spec in SNAPSHOT:
         df = getattr(t, spec.name)
         for fk in spec.foreign_keys:
-            parents = _parent_keys(t, fk.parent, fk.parent_column)
+            parents = getattr(t, fk.parent).select(F.col(fk.parent_column).alias("_parent"))
             frames.append(
                 df.filter(F.col(fk.column).isNotNull())
                 .join(parents, F.col(fk.column) == F.col("_parent"), "left_anti")
@@ -259,11 +263,13 @@ def delete_cascade(t: Tables, orgs: DataFrame, orders: DataFrame) -> tuple[Table
     """Delete organizations and orders with their dependents.
 
     ``orgs`` and ``orders`` hold the requested ``org_id`` / ``order_id``
-    values.  Organizations that sold tickets (judged on the input) stay.
+    values; those that no row has are ignored.  Organizations that sold
+    tickets (judged on the input) stay.
     Returns the remaining tables and one row per removed row.
     """
     blocked = _distinct_keys(restricted(t)["organizations"], "org_id")
-    org_keys = _distinct_keys(orgs, "org_id").join(blocked, "org_id", "left_anti")
+    known = t.organizations.join(_distinct_keys(orgs, "org_id"), "org_id", "left_semi")
+    org_keys = _distinct_keys(known, "org_id").join(blocked, "org_id", "left_anti")
     gone_orgs = t.organizations.join(org_keys, "org_id", "left_semi")
     gone_members = t.org_members.join(org_keys, "org_id", "left_semi")
     gone_events = t.event_listings.join(org_keys, "org_id", "left_semi")
@@ -301,6 +307,30 @@ def delete_cascade(t: Tables, orgs: DataFrame, orders: DataFrame) -> tuple[Table
     return remaining, removed
 
 
+def delete_events(t: Tables, events: DataFrame) -> tuple[Tables, DataFrame]:
+    """Delete events with their tiers, except those with a sold ticket.
+
+    ``events`` holds the requested ``event_id`` values; those that no event
+    has are ignored.  Returns the remaining tables and one row per event
+    asked for: event_id, deleted, tiers_removed.
+    """
+    asked = _distinct_keys(t.event_listings.join(_distinct_keys(events, "event_id"), "event_id", "left_semi"), "event_id")
+    tiers = t.ticket_tiers.select("ticket_id", "event_id").join(asked, "event_id", "left_semi")
+    sold = _distinct_keys(tiers.join(t.purchase_lines.select("ticket_id"), "ticket_id", "left_semi"), "event_id")
+    gone = asked.join(sold, "event_id", "left_anti")
+    removed = tiers.join(gone, "event_id", "left_semi").groupBy("event_id").agg(F.count(F.lit(1)).alias("tiers_removed"))
+    result = (
+        asked.join(gone.withColumn("deleted", F.lit(True)), "event_id", "left")
+        .join(removed, "event_id", "left")
+        .select("event_id", F.coalesce("deleted", F.lit(False)).alias("deleted"), F.coalesce("tiers_removed", F.lit(0)).cast("bigint").alias("tiers_removed"))
+    )
+    remaining = t.replace(
+        event_listings=t.event_listings.join(gone, "event_id", "left_anti"),
+        ticket_tiers=t.ticket_tiers.join(gone, "event_id", "left_anti"),
+    )
+    return remaining, result
+
+
 def delete_users(t: Tables, users: DataFrame) -> tuple[Tables, DataFrame]:
     """Erase accounts and their memberships; their orders stay with no buyer."""
     keys = _distinct_keys(t.accounts.join(_distinct_keys(users, "user_id"), "user_id", "left_semi"), "user_id")

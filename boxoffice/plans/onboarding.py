@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.functions.labels import owner_name
 from boxoffice.functions.text import char_len, text_key
-from boxoffice.operators.ids import assign_ids, drop_replays, max_key
+from boxoffice.operators.ids import assign_ids, drop_replays, last_id
 from boxoffice.operators.relations import as_table_rows, email_in_use
 from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
@@ -47,8 +47,8 @@ def onboard_organizations(t: Tables, requests: DataFrame) -> Onboarding:
         .otherwise(F.lit("ACCEPTED")),
     )
     accepted = judged.filter(F.col("outcome") == "ACCEPTED")
-    user_base = max_key(t.accounts, "user_id")
-    org_base = max_key(t.organizations, "org_id")
+    user_base = last_id(t, "accounts")
+    org_base = last_id(t, "organizations")
     accepted = stage(
         assign_ids(accepted, ["request_id"], "_n", 0).select(
             "*",

@@ -39,7 +39,7 @@ from boxoffice.functions.labels import DATE_RECEIPT, date_label, payment_label
 from boxoffice.functions.money import ledger_fee
 from boxoffice.functions.text import char_len, text_key
 from boxoffice.operators.chain import first_ticket
-from boxoffice.operators.ids import assign_ids, drop_replays, max_key
+from boxoffice.operators.ids import assign_ids, drop_replays, last_id
 from boxoffice.operators.relations import (
     CASH_METHOD,
     as_table_rows,
@@ -139,7 +139,7 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
     # Repeats of one (student id, email) pair after its first request never claim anything.
     edges = candidates.groupBy(F.col("_sid").alias("a"), F.col("_email").alias("b")).agg(F.min("seq").alias("seq"))
     winners = greedy_claims(edges)
-    winners = assign_ids(winners, ["seq"], "new_user", max_key(t.accounts, "user_id"))
+    winners = assign_ids(winners, ["seq"], "new_user", last_id(t, "accounts"))
 
     by_sid = winners.select(F.col("a").alias("_sid"), F.col("seq").alias("created_seq"), "new_user")
     by_email = winners.select(F.col("b").alias("_email"), F.col("seq").alias("_email_claimed_seq"))
@@ -266,10 +266,10 @@ def register_attendees(t: Tables, requests: DataFrame, seq: Column | None = None
     decided = stage(decide_registrations(t, requests, seq))
     accepted = decided.filter(F.col("outcome") == "ACCEPTED")
     numbered = assign_ids(accepted, ["seq"], "_n", 0)
-    order_base = max_key(t.purchases, "order_id")
-    item_base = max_key(t.purchase_lines, "order_item_id")
-    payment_base = max_key(t.payments, "payment_id")
-    fee_base = max_key(t.fee_ledger, "revenue_id")
+    order_base = last_id(t, "purchases")
+    item_base = last_id(t, "purchase_lines")
+    payment_base = last_id(t, "payments")
+    fee_base = last_id(t, "fee_ledger")
     sold = stage(numbered.select(
         "*",
         (F.lit(order_base) + F.col("_n")).alias("order_id"),

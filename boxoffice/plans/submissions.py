@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.functions.parsing import parse_event_time, parse_price_cents, parse_quantity, shift_hours
 from boxoffice.functions.text import byte_len, char_len, text_key
-from boxoffice.operators.ids import assign_ids, drop_replays, max_key
+from boxoffice.operators.ids import assign_ids, drop_replays, last_id
 from boxoffice.operators.relations import as_table_rows
 from boxoffice.schema import INT32_MAX
 from boxoffice.sources.sink import stage
@@ -85,8 +85,8 @@ def create_events(t: Tables, submissions: DataFrame) -> Creation:
     accepted = judged.filter(F.col("outcome") == "ACCEPTED").withColumn(
         "ends_at", shift_hours(F.col("starts_at"), EVENT_HOURS)
     )
-    event_base = max_key(t.event_listings, "event_id")
-    ticket_base = max_key(t.ticket_tiers, "ticket_id")
+    event_base = last_id(t, "event_listings")
+    ticket_base = last_id(t, "ticket_tiers")
     accepted = stage(
         assign_ids(accepted, ["request_id"], "_n", 0).select(
             "*",
@@ -152,7 +152,7 @@ def insert_by_lookup(
         .distinct()
     )
     fresh = matched.join(has_tier, "event_id", "left_anti")
-    fresh = assign_ids(fresh, ["event_id"], "ticket_id", max_key(t.ticket_tiers, "ticket_id"))
+    fresh = assign_ids(fresh, ["event_id"], "ticket_id", last_id(t, "ticket_tiers"))
     return fresh.select(
         "ticket_id",
         "event_id",

@@ -17,12 +17,30 @@ from boxoffice.schema import SNAPSHOT, TableSpec
 from boxoffice.sources.sink import write_table
 
 
+#: Tables that the operational database calls by another name.
+SOURCE_NAMES = {
+    "accounts": "users",
+    "event_listings": "events",
+    "ticket_tiers": "tickets",
+    "purchases": "orders",
+    "purchase_lines": "order_items",
+    "fee_ledger": "revenue",
+}
+
+#: Rows fetched at a time, so that no executor holds a whole slice.  MySQL's driver needs the cursor option for it.
+READ_OPTIONS = {"fetchsize": "10000", "useCursorFetch": "true", "preferTimestampNTZ": "true"}
+
+
+def source_table(spec: TableSpec) -> str:
+    return SOURCE_NAMES.get(spec.name, spec.name)
+
+
 def _bounds(spark: SparkSession, url: str, props: dict, spec: TableSpec) -> tuple[int, int] | None:
     key = spec.primary_key[0]
     row = (
         spark.read.format("jdbc")
         .option("url", url)
-        .option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {spec.name}")
+        .option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {source_table(spec)}")
         .options(**props)
         .load()
         .first()
@@ -36,8 +54,7 @@ def read_operational_table(
     spark: SparkSession, url: str, props: dict, spec: TableSpec, slices: int
 ) -> DataFrame:
     """One table over JDBC, read in ``slices`` primary-key ranges, under its declared types."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", spec.name).options(**props)
-    reader = reader.option("preferTimestampNTZ", "true")
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", source_table(spec)).options(**READ_OPTIONS, **props)
     bounds = _bounds(spark, url, props, spec)
     if bounds is not None:
         lo, hi = bounds

@@ -10,6 +10,7 @@ space that an expiry policy on that folder may clear once jobs finish.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,15 @@ from boxoffice.sources.snapshot import Tables, table_path
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide scratch folder configured for this session."""
-    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster-wide scratch folder configured for this session.
+
+    A session that runs in one process gets a temporary folder where none is
+    configured; on a cluster that is an error."""
+    context = spark.sparkContext
+    found = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and (context.master == "local" or context.master.startswith("local[")):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="boxoffice-"))
+        found = context.getCheckpointDir()
     if not found:
         raise ValueError(
             "spark.checkpoint.dir is not set; configure a shared folder or pass an output folder"

@@ -15,6 +15,11 @@ from pyspark.sql.utils import AnalysisException
 from boxoffice.schema import ALL_BY_NAME, FEEDS, SNAPSHOT, TableSpec
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its path does not exist, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not have the declared columns and types."""
 
@@ -78,7 +83,9 @@ def _with_deltas(spark: SparkSession, base: str, deltas: tuple[str, ...], name:
     for folder in deltas:
         try:
             added = read_table(spark, folder, name)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             continue  # this delta added no rows to the table
         table = table.unionByName(added)
     return table
@@ -89,9 +96,12 @@ def load_tables(spark: SparkSession, base: str, deltas: tuple[str, ...] | list[s
 
     ``deltas`` are folders of appended rows written by jobs run with the
     append-only layout; each table is the base table plus its rows in
-    every delta folder that has it.
+    every delta folder that has it.  A delta folder without any table
+    stops the load.
     """
     deltas = tuple(deltas)
+    for folder in deltas:
+        spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.parquet")
     if not deltas:
         return Tables(lambda name: read_table(spark, base, name))
     return Tables(lambda name: _with_deltas(spark, base, deltas, name))

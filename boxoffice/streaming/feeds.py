@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from boxoffice.schema import FEEDS_BY_NAME
+from boxoffice.sources.snapshot import is_missing
 
 COMMIT_SCHEMA = "batch_id bigint, attempt string"
 
@@ -47,7 +48,9 @@ def write_batch(spark: SparkSession, folder: str, batch_id: int, outputs: dict[s
 def _committed(spark: SparkSession, folder: str) -> DataFrame:
     try:
         log = spark.read.parquet(f"{folder}/committed")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], COMMIT_SCHEMA)
     # Two committed attempts of one batch hold the same rows; keep one.
     return log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
@@ -60,7 +63,9 @@ def read_batches(
     empty = spark.createDataFrame([], f"{schema}, batch_id bigint")
     try:
         rows = spark.read.parquet(f"{folder}/{name}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return empty
     committed = _committed(spark, folder)
     if before is not None:

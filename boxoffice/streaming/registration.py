@@ -1,7 +1,9 @@
 """Registration as a continuous job over the request feed.
 
-Requests are handled in arrival order: micro-batches in stream order and,
-within a batch, by (received_at, request_id).  Each batch is decided by
+Requests are handled in arrival order, by (received_at, request_id).  A run
+decides all that is available as one batch, so outcomes do not depend on
+how arrivals are spread over files; a request that turns up after later
+arrivals were decided stops the stream.  Each batch is decided by
 the set-based registration against the snapshot plus every row appended
 by earlier committed batches, which is exactly the state a one-at-a-time
 handler would see.  Replays are dropped with state kept across restarts;
@@ -20,6 +22,7 @@ from boxoffice.sources.snapshot import Tables, load_tables
 from boxoffice.streaming.feeds import feed_stream, read_batches, run_to_end, write_batch
 
 APPENDED = ["accounts", "purchases", "purchase_lines", "payments", "fee_ledger"]
+DECIDED_SCHEMA = "received_at timestamp_ntz, request_id bigint"
 OUTCOME_SCHEMA = (
     "request_id bigint, outcome string, user_id bigint, is_new_user boolean, order_id bigint, "
     "ticket_id bigint, price_cents bigint, payment_status string"
@@ -48,20 +51,28 @@ def register_attendees_stream(
     base: str,
     out: str,
     feed_base: str | None = None,
-    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply every available registration request, then return all outcomes."""
     snapshot = load_tables(spark, base)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        arrival = F.struct("received_at", "request_id")
+        span = batch.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")).first()
+        decided = read_batches(spark, out, "decided", DECIDED_SCHEMA, before=batch_id).agg(F.max(arrival).alias("last")).first().last
+        if span.first and decided and tuple(span.first) < tuple(decided):
+            raise ValueError(
+                f"request {span.first.request_id} arrived at {span.first.received_at}, before requests already decided "
+                f"(up to {decided.received_at})"
+            )
         current = tables_before(spark, snapshot, out, batch_id)
         done = register_attendees(current, batch, seq=F.struct("received_at", "request_id"))
         outputs = {"outcomes": done.decisions.select(*OUTCOME_COLUMNS)}
         outputs.update({f"appended_{name}": rows for name, rows in done.appended.items()})
+        outputs["decided"] = spark.createDataFrame([tuple(span.last)] if span.last else [], DECIDED_SCHEMA)
         write_batch(spark, out, batch_id, outputs)
 
     query = (
-        feed_stream(spark, feed_base or base, "registration_requests", max_files_per_trigger)
+        feed_stream(spark, feed_base or base, "registration_requests")
         .dropDuplicates(["request_id"])
         .writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{out}/_checkpoint")

@@ -24,7 +24,12 @@ def _dedup(requests, order=None):
     return sorted(seen.values(), key=order or (lambda r: r["request_id"]))
 
 
-def register_one_by_one(accounts, events, tiers, purchases, lines, requests, order=None):
+def next_id(*ids):
+    """The id after the highest in any of the lists; new rows never reuse an id that others refer to."""
+    return max((i for own in ids for i in own if i is not None), default=0) + 1
+
+
+def register_one_by_one(accounts, events, tiers, purchases, lines, requests, order=None, other_users=(), other_orders=()):
     """Outcome rows (request_id, outcome, user_id, is_new_user, order_id, ticket_id,
     price_cents, payment_status), handling requests in request_id order (or ``order``)."""
     by_sid, emails = {}, set()
@@ -49,8 +54,8 @@ def register_one_by_one(accounts, events, tiers, purchases, lines, requests, ord
         b = buyer.get(ln["order_id"])
         if b is not None and ln["ticket_id"] in tier_event:
             held.add((b, tier_event[ln["ticket_id"]]))
-    next_user = max([a["user_id"] for a in accounts if a["user_id"] is not None], default=0) + 1
-    next_order = max([p["order_id"] for p in purchases if p["order_id"] is not None], default=0) + 1
+    next_user = next_id([a["user_id"] for a in accounts], [p["buyer_user_id"] for p in purchases], other_users)
+    next_order = next_id([p["order_id"] for p in purchases], [ln["order_id"] for ln in lines], other_orders)
 
     out = []
     for r in _dedup(requests, order):
@@ -100,7 +105,7 @@ def register_one_by_one(accounts, events, tiers, purchases, lines, requests, ord
     return out
 
 
-def resolve_one_by_one(accounts, requests):
+def resolve_one_by_one(accounts, requests, other_users=()):
     """(request_id, outcome, user_id) of get-or-create by student id, in request_id order."""
     by_sid, emails = {}, set()
     for a in accounts:
@@ -109,7 +114,7 @@ def resolve_one_by_one(accounts, requests):
             by_sid[k] = min(by_sid.get(k, a["user_id"]), a["user_id"])
         if a["email"] is not None:
             emails.add(text_key(a["email"]))
-    next_user = max([a["user_id"] for a in accounts if a["user_id"] is not None], default=0) + 1
+    next_user = next_id([a["user_id"] for a in accounts], other_users)
     out = []
     for r in _dedup(requests):
         if any(r[c] is None for c in ("full_name", "email", "student_id")):
@@ -130,3 +135,10 @@ def resolve_one_by_one(accounts, requests):
         out.append((r["request_id"], "CREATED", next_user))
         next_user += 1
     return out
+
+
+def other_references(t):
+    """User and order ids that the tables not given to the models refer to."""
+    users = [r.user_id for r in t.org_members.select("user_id").collect()]
+    orders = [r.order_id for r in t.payments.select("order_id").union(t.fee_ledger.select("order_id")).collect()]
+    return {"other_users": users, "other_orders": orders}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions.parsing import parse_event_time, parse_price_cents, parse_quantity
 from tests.test_submissions import _in_long, py_price, py_quantity, py_start
 
-NUMBER_CHARS = "0123456789_.eE+- "
+NUMBER_CHARS = "0123456789_.eE+- \n\u00a0\u2003"
 
 
 def _numbers(rng: random.Random, n: int) -> list[str]:
@@ -28,8 +28,8 @@ def _times(rng: random.Random, n: int) -> list[str]:
         hour = rng.choice(["0", "9", "09", "23", "24"])
         minute = rng.choice(["0", "07", "59", "60"])
         second = rng.choice(["0", "00", "59", "60", "61"])
-        sep = rng.choice(["T", " ", "  ", "\t", "T "])
-        tail = f":{second}" if rng.random() < 0.5 else ""
+        sep = rng.choice(["T", " ", "  ", "\t", "T ", "\u00a0"])
+        tail = (f":{second}" if rng.random() < 0.5 else "") + rng.choice(["", "", "", "\n"])
         texts.add(f"{year}-{month}-{day}{sep}{hour}:{minute}{tail}")
     return sorted(texts)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from boxoffice.plans import registration
 from boxoffice.schema import SNAPSHOT, REGISTRATION_REQUESTS
 from boxoffice.sources.snapshot import Tables, load_feed, load_tables
-from tests.sequential_model import register_one_by_one, resolve_one_by_one
+from tests.sequential_model import other_references, register_one_by_one, resolve_one_by_one
 
 COLUMNS = registration.OUTCOME_COLUMNS
 
@@ -28,6 +28,7 @@ def _model_inputs(t: Tables, requests):
         purchases=_dicts(t.purchases),
         lines=_dicts(t.purchase_lines),
         requests=_dicts(requests),
+        **other_references(t),
     )
 
 
@@ -59,7 +60,9 @@ def test_resolve_students_equals_one_by_one(spark, folder):
     requests = load_feed(spark, base, "registration_requests")
     outcomes, _ = registration.resolve_students(t, requests)
     got = sorted(tuple(r) for r in outcomes.select("request_id", "outcome", "user_id").collect())
-    want = sorted(resolve_one_by_one(_dicts(t.accounts), _dicts(requests)))
+    want = sorted(resolve_one_by_one(
+        _dicts(t.accounts), _dicts(requests), other_references(t)["other_users"] + [p["buyer_user_id"] for p in _dicts(t.purchases)]
+    ))
     assert got == want
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.plans import onboarding, principals, submissions
 from boxoffice.sources.snapshot import load_feed, load_tables
-from tests.sequential_model import text_key
+from tests.sequential_model import next_id, text_key
 from tests.test_registration import _dicts
 from tests.test_submissions import py_bad_fields, py_price, py_quantity, py_start
 
@@ -30,8 +30,8 @@ def test_create_events_equals_one_by_one(spark, folder):
     got = {r.request_id: tuple(r) for r in made.outcomes.collect()}
 
     orgs = {r["org_id"] for r in _dicts(t.organizations)}
-    next_event = max(r["event_id"] for r in _dicts(t.event_listings)) + 1
-    next_ticket = max(r["ticket_id"] for r in _dicts(t.ticket_tiers)) + 1
+    next_event = next_id([r["event_id"] for r in _dicts(t.event_listings)], [r["event_id"] for r in _dicts(t.ticket_tiers)])
+    next_ticket = next_id([r["ticket_id"] for r in _dicts(t.ticket_tiers)], [r["ticket_id"] for r in _dicts(t.purchase_lines)])
     seen = {}
     for r in _dicts(subs):
         seen.setdefault(r["request_id"], r)
@@ -78,8 +78,11 @@ def test_onboarding_equals_one_by_one(spark, folder):
     got = sorted(tuple(r) for r in done.outcomes.select("request_id", "outcome", "owner_name", "user_id", "org_id").collect())
 
     emails = {text_key(a["email"]) for a in _dicts(t.accounts) if a["email"] is not None}
-    next_user = max(a["user_id"] for a in _dicts(t.accounts)) + 1
-    next_org = max(o["org_id"] for o in _dicts(t.organizations)) + 1
+    members = _dicts(t.org_members)
+    buyers = [p["buyer_user_id"] for p in _dicts(t.purchases)]
+    next_user = next_id([a["user_id"] for a in _dicts(t.accounts)], [m["user_id"] for m in members], buyers)
+    hosts = [e["org_id"] for e in _dicts(t.event_listings)]
+    next_org = next_id([o["org_id"] for o in _dicts(t.organizations)], [m["org_id"] for m in members], hosts)
     want = []
     for r in sorted(_dicts(requests), key=lambda r: r["request_id"]):
         if r["org_name"] is None or r["email"] is None:
@@ -137,6 +140,6 @@ def test_tier_inserts_by_title_equal_brute_force(spark, folder):
     matched = sorted(
         {e["event_id"] for e in _dicts(t.event_listings) if text_key(e["title"]) in wanted_titles} - has_late
     )
-    first = max(r["ticket_id"] for r in _dicts(t.ticket_tiers)) + 1
+    first = next_id([r["ticket_id"] for r in _dicts(t.ticket_tiers)], [r["ticket_id"] for r in _dicts(t.purchase_lines)])
     want = [(first + i, e, "Late Entry", 500, 50) for i, e in enumerate(matched)]
     assert got == want

@@ -14,7 +14,7 @@ from boxoffice.streaming import actions as stream_actions
 from boxoffice.streaming import counts as stream_counts
 from boxoffice.streaming import registration as stream_registration
 from tests.oracle import duck, rows_of_spark, rows_of_sql, same_rows
-from tests.sequential_model import register_one_by_one
+from tests.sequential_model import other_references, register_one_by_one
 from tests.test_registration import _dicts
 
 
@@ -46,7 +46,7 @@ def test_counts_stream_survives_restart(spark, sf001):
     feed_base, chunks = split_feed(sf001, "registration_requests", 4)
     out = _scratch()
     land(feed_base, "registration_requests", chunks, 0, 2)
-    stream_counts.registration_counts_stream(spark, sf001, out, feed_base=feed_base, max_files_per_trigger=1)
+    stream_counts.registration_counts_stream(spark, sf001, out, feed_base=feed_base)
     land(feed_base, "registration_requests", chunks, 2, 4)
     got = stream_counts.registration_counts_stream(spark, sf001, out, feed_base=feed_base, max_files_per_trigger=1)
     sql = open("boxoffice/streaming/sql/registration_counts_stream.sql").read()
@@ -74,6 +74,7 @@ def _model_in_arrival_order(spark, base):
         purchases=_dicts(t.purchases), lines=_dicts(t.purchase_lines),
         requests=_dicts(load_feed(spark, base, "registration_requests")),
         order=lambda r: (r["received_at"], r["request_id"]),
+        **other_references(t),
     )
     return sorted(tuple(r[c] for c in registration.OUTCOME_COLUMNS) for r in rows)
 
@@ -82,7 +83,7 @@ def test_registration_stream_equals_arrival_order(spark, sf001):
     feed_base, chunks = split_feed(sf001, "registration_requests", 3)
     out = _scratch()
     land(feed_base, "registration_requests", chunks, 0, 2)
-    stream_registration.register_attendees_stream(spark, sf001, out, feed_base=feed_base, max_files_per_trigger=1)
+    stream_registration.register_attendees_stream(spark, sf001, out, feed_base=feed_base)
     land(feed_base, "registration_requests", chunks, 2, 3)
     got = stream_registration.register_attendees_stream(spark, sf001, out, feed_base=feed_base)
     got_rows = sorted(tuple(r) for r in got.collect())
