@@ -25,7 +25,7 @@ from boxoffice.sources.sink import stage
 
 #: A pair with similarity 0.75 meets in a tree with probability 0.67 or more, so 10 trees miss 1 in 60,000.
 TREES = 10
-DEPTH = 5
+DEPTH = 3
 BRANCHES = 2
 #: Nodes of up to this many documents are compared exhaustively.
 SMALL_NODE = 24
@@ -33,6 +33,9 @@ SMALL_NODE = 24
 HASHES = TREES + TREES * (DEPTH - 1) * BRANCHES
 MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
+#: Size of the bitmap that picks the texts to read again (4 MB).
+FILTER_BITS = 1 << 25
+
 #: Signatures estimate a similarity with a standard error of 0.046 at 0.75; pairs below this are no candidates.
 POSSIBLE = 0.6
 
@@ -152,10 +155,28 @@ def _confirm(similarity: int):
     return run
 
 
-def _shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
+def shingles_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(id, shingles) of the texts whose id is in `wanted`, without moving the other texts.
+
+    A bitmap of hashed ids, of at most FILTER_BITS bits, passes the wanted texts and few others;
+    the join that follows is exact.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    marked = wanted.select(place.alias("place")).groupBy(F.shiftright("place", 15).alias("block"))
+    bits = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    for row in marked.agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bits")).collect():
+        bits[row.block] = np.frombuffer(row.bits, np.uint8)
+    sent = texts.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = np.asarray(batch.column(2))
+            own = batch.filter(pa.array((sent.value[places >> 3] >> (places & 7) & 1).astype(bool)))
+            sets = pa.array([s.tobytes() for s in shingle_sets(own.column(1))], pa.binary())
+            yield pa.RecordBatch.from_arrays([own.column(0), sets], ["id", "shingles"])
+
+    found = texts.select("id", "text", place.alias("place")).mapInArrow(run, "id long, shingles binary")
+    return found.join(wanted.hint("merge"), "id").dropDuplicates(["id"])
 
 
 def near_duplicates(docs: DataFrame, *, similarity: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -184,7 +205,7 @@ def near_duplicates(docs: DataFrame, *, similarity: int = 75, id_col: str = "doc
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = stage(texts.join(wanted, "id").dropDuplicates(["id"]).select("id", "text").mapInArrow(_shingle, "id long, shingles binary"))
+        sets = stage(shingles_of(texts, wanted))
         both = pairs.join(sets.toDF("a", "left").hint("merge"), "a").join(sets.toDF("b", "right").hint("merge"), "b")
         return stage(both.select("a", "b", "left", "right").mapInArrow(_confirm(similarity), "a long, b long"))
 
