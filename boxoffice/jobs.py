@@ -19,8 +19,10 @@ from boxoffice.plans import (
     actions,
     audits,
     catalog,
+    doors,
     feeds,
     integrity,
+    merging,
     onboarding,
     orders,
     principals,
@@ -311,6 +313,25 @@ def resolve_principals(spark: SparkSession, base: str, requests: DataFrame) -> D
     return principals.resolve_principals(load_tables(spark, base), requests)
 
 
+def sign_in_attempts(spark: SparkSession, base: str) -> DataFrame:
+    """Check every sign-in attempt: who signs in, acting for whom, or why not."""
+    return principals.sign_in_attempts(load_tables(spark, base), load_feed(spark, base, "sign_in_requests"))
+
+
+def door_lists(spark: SparkSession, base: str) -> DataFrame:
+    """Admission list of every event, with who still has to pay."""
+    return doors.door_lists(load_tables(spark, base))
+
+
+def merge_duplicate_accounts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Merge accounts of one person; write accounts, memberships and purchases
+    after the merge and return one row per account merged away."""
+    remaining, changes = merging.merge_duplicate_accounts(load_tables(spark, base))
+    out = new_output_dir(spark, "merge_duplicate_accounts", out_dir)
+    write_tables(remaining, f"{out}/tables", only=["accounts", "org_members", "purchases"])
+    return materialize(spark, changes, out, "merged_accounts")
+
+
 def resolve_students(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Get or create accounts for the registration feed's student ids."""
     t = load_tables(spark, base)

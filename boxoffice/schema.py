@@ -269,6 +269,18 @@ ORDER_ACTIONS = TableSpec(
     ("request_id",),
 )
 
+SIGN_IN_REQUESTS = TableSpec(
+    "sign_in_requests",
+    (
+        _c("request_id", LONG, True),
+        _c("requested_at", TS, True),
+        _c("email", TEXT),
+        _c("password_hash", TEXT),
+    ),
+    ("request_id",),
+)
+
+# Feeds that change the snapshot; sign-ins only read it.
 FEEDS = (REGISTRATION_REQUESTS, EVENT_SUBMISSIONS, ORDER_ACTIONS)
 FEEDS_BY_NAME = {s.name: s for s in FEEDS}
-ALL_BY_NAME = {**SNAPSHOT_BY_NAME, **FEEDS_BY_NAME}
+ALL_BY_NAME = {**SNAPSHOT_BY_NAME, **FEEDS_BY_NAME, SIGN_IN_REQUESTS.name: SIGN_IN_REQUESTS}
