@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxoffice.llm.components import connected_components
 from boxoffice.llm.shingles import mix, shingle_sets
+from boxoffice.operators.components import connected_components
 from boxoffice.sources.sink import stage
 
 #: A pair with similarity 0.75 meets in a tree with probability 0.67 or more, so 10 trees miss 1 in 60,000.
@@ -36,8 +36,9 @@ MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 #: Size of the bitmap that picks the texts to read again (4 MB).
 FILTER_BITS = 1 << 25
 
-#: Signatures estimate a similarity with a standard error of 0.046 at 0.75; pairs below this are no candidates.
-POSSIBLE = 0.6
+#: Pairs whose signatures agree in a smaller share are no candidates; at similarity 0.75 that is 1 pair in 26,000.
+POSSIBLE = 0.5
+
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """The upper 32 bits of each set's smallest value under every hash; sets must not be empty."""
