@@ -390,6 +390,29 @@ def registration_outcome_summary(spark: SparkSession, base: str) -> DataFrame:
     return registration.outcome_summary(decided)
 
 
+def apply_all_requests(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Apply event submissions, registrations and staff actions, then refresh every dashboard.
+
+    All three feeds act on the snapshot as it was: new events and orders get
+    ids that no request names, so no feed can meet the rows of another.
+    Writes the nine tables, one outcome per request of each feed and the
+    revenue reports and queues; returns the dashboards' totals."""
+    t = load_tables(spark, base)
+    attendees, staff = load_feed(spark, base, "registration_requests"), load_feed(spark, base, "order_actions")
+    out = new_output_dir(spark, "apply_all_requests", out_dir)
+    created = submissions.create_events(t, load_feed(spark, base, "event_submissions"), attendees.select("event_id"))
+    registered = registration.register_attendees(t, attendees, named_orders=staff.select("order_id"))
+    payments, acted = actions.apply_payment_actions(t, staff)
+    write_table(created.outcomes, out, "event_outcomes")
+    write_table(registration.outcomes_of(registered.decisions), out, "registration_outcomes")
+    write_table(acted, out, "action_outcomes")
+    grown = {name: getattr(created.tables, name) for name in created.appended}
+    grown |= {name: getattr(registered.tables, name) for name in registered.appended}
+    grown["payments"] = payments.unionByName(registered.appended["payments"])
+    write_tables(t.replace(**grown), f"{out}/tables")
+    return revenue_dashboard(spark, f"{out}/tables", f"{out}/dashboard")
+
+
 def registration_counts_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Run the live demand counter over the registration feed."""
     out = new_output_dir(spark, "registration_counts_stream", out_dir)

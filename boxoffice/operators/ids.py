@@ -28,15 +28,19 @@ def drop_replays(requests: DataFrame, key: str = "request_id") -> DataFrame:
     return requests.dropDuplicates([key])
 
 
-def last_id(t: Tables, table: str) -> int:
+def last_id(t: Tables, table: str, named: DataFrame | None = None) -> int:
     """Largest key of ``table`` in use, 0 if there is none (a single scalar).
 
     Ids that other tables refer to count as used even where the row itself
     is missing, so a new row never takes over what belonged to a lost one.
+    So do the ids in ``named``, a single column, such as those that requests
+    still to be handled refer to.
     """
     used = [(table, SNAPSHOT_BY_NAME[table].primary_key[0])]
     used += [(spec.name, fk.column) for spec in SNAPSHOT for fk in spec.foreign_keys if fk.parent == table]
     highest = [getattr(t, name).agg(F.max(column).alias("last")) for name, column in used]
+    if named is not None:
+        highest.append(named.agg(F.max(named.columns[0]).alias("last")))
     found = reduce(DataFrame.union, highest).agg(F.max("last")).first()[0]
     return int(found) if found is not None else 0
 

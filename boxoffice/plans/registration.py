@@ -261,12 +261,16 @@ def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = No
     )
 
 
-def register_attendees(t: Tables, requests: DataFrame, seq: Column | None = None) -> Registration:
-    """Decide every request, give accepted ones new ids and append their rows."""
+def register_attendees(
+    t: Tables, requests: DataFrame, seq: Column | None = None, named_orders: DataFrame | None = None
+) -> Registration:
+    """Decide every request, give accepted ones new ids and append their rows.
+
+    New orders get none of the ids in ``named_orders`` (order_id)."""
     decided = stage(decide_registrations(t, requests, seq))
     accepted = decided.filter(F.col("outcome") == "ACCEPTED")
     numbered = assign_ids(accepted, ["seq"], "_n", 0)
-    order_base = last_id(t, "purchases")
+    order_base = last_id(t, "purchases", named_orders)
     item_base = last_id(t, "purchase_lines")
     payment_base = last_id(t, "payments")
     fee_base = last_id(t, "fee_ledger")

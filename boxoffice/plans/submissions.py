@@ -67,8 +67,10 @@ class Creation:
     appended: dict[str, DataFrame]  # only the new rows, per table
 
 
-def create_events(t: Tables, submissions: DataFrame) -> Creation:
-    """Judge every submission and create the accepted events and tiers."""
+def create_events(t: Tables, submissions: DataFrame, named_events: DataFrame | None = None) -> Creation:
+    """Judge every submission and create the accepted events and tiers.
+
+    New events get none of the ids in ``named_events`` (event_id)."""
     req = parsed_submissions(submissions)
     orgs = t.organizations.select("org_id").dropna().distinct().withColumn("_org_found", F.lit(True))
     invalid = (F.size("bad_fields") > 0) | (
@@ -85,7 +87,7 @@ def create_events(t: Tables, submissions: DataFrame) -> Creation:
     accepted = judged.filter(F.col("outcome") == "ACCEPTED").withColumn(
         "ends_at", shift_hours(F.col("starts_at"), EVENT_HOURS)
     )
-    event_base = last_id(t, "event_listings")
+    event_base = last_id(t, "event_listings", named_events)
     ticket_base = last_id(t, "ticket_tiers")
     accepted = stage(
         assign_ids(accepted, ["request_id"], "_n", 0).select(
