@@ -30,14 +30,16 @@ BRANCHES = 2
 #: Nodes of up to this many documents are compared exhaustively.
 SMALL_NODE = 24
 
-HASHES = TREES + TREES * (DEPTH - 1) * BRANCHES
+#: Hashes that documents branch by, and all that candidates are compared by.
+PATH_HASHES = TREES + TREES * (DEPTH - 1) * BRANCHES
+HASHES = 128
 MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 #: Size of the bitmap that picks the texts to read again (4 MB).
 FILTER_BITS = 1 << 25
 
-#: Pairs whose signatures agree in a smaller share are no candidates; at similarity 0.75 that is 1 pair in 26,000.
-POSSIBLE = 0.5
+#: Pairs whose signatures agree in a smaller share are no candidates; at similarity 0.75 that is 1 pair in 13,000.
+POSSIBLE = 0.6
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -56,7 +58,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             signed = iter(signatures(full) if full else [])
             identity = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             rows = [next(signed) if len(s) else None for s in sets]
-            signature = [None if r is None else r.tobytes() for r in rows]
+            signature = [None if r is None else r[:PATH_HASHES].tobytes() for r in rows]
             marks = [None if r is None else r.astype(np.uint8).tobytes() for r in rows]
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(x, pa.binary()) for x in (identity, signature, marks))],
