@@ -7,6 +7,10 @@ hashes, so that similar documents keep meeting at any depth. Comparisons inside
 signatures of the smallest shingles; candidate links are then confirmed on the full sets. As groups
 are what counts, the likeliest links that would join a node's documents are confirmed first, and
 after that every other possible link between documents that are not in one group yet.
+
+Some nodes stay large however often they branch: copies of one text, or documents that share a long
+passage. There the documents outside the node's main group are compared with all others, in tiles
+of bounded size.
 """
 
 from __future__ import annotations
@@ -30,6 +34,12 @@ BRANCHES = 2
 #: Nodes of up to this many documents are compared exhaustively.
 SMALL_NODE = 24
 
+#: Shingles that one side of a tile holds, about; a document counts for ROW_COST more than it has.
+TILE = 1 << 18
+ROW_COST = 128
+#: Shingles in more documents of a tile than this are counted by a matrix product, others pair by pair.
+RARE = 16
+
 #: Hashes that documents branch by, and all that candidates are compared by.
 PATH_HASHES = TREES + TREES * (DEPTH - 1) * BRANCHES
 HASHES = 128
@@ -107,9 +117,10 @@ def _compare(forest: bool):
     return run
 
 
-def small_nodes(sets: DataFrame) -> DataFrame:
-    """(node, id) of documents that meet in the small nodes of all trees, from `sets` (id, signature).
+def path_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(node, id) of documents that meet in the small nodes of all trees, from `sets` (id, signature), and in the large ones left.
 
+    Documents of the large nodes are also dealt to small blocks, which find the links of most copies.
     Rows stay narrow: signatures are only read to find the next branches of documents that share a node.
     """
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
@@ -123,7 +134,7 @@ def small_nodes(sets: DataFrame) -> DataFrame:
         small = F.col("size") <= SMALL_NODE
         found.append(met.where(small).select("node", "id"))
         if level == DEPTH - 1:
-            # What still shares a path this long is split into small blocks that all hold the node's head.
+            # Each small block of a large node also holds the node's head.
             block = F.xxhash64("node", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / (SMALL_NODE - 1)))).alias("block")
             blocks = met.where(~small).select(block, "id", "head")
             found.append(blocks.where("id != head").select("block", "id"))
@@ -142,7 +153,94 @@ def small_nodes(sets: DataFrame) -> DataFrame:
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
-    return every
+    return every, met.where(~small).select("node", "id")
+
+
+def tiles(rows: DataFrame) -> DataFrame:
+    """Deal large nodes, given as (node, id, n_shingles, label, ...), to tiles of bounded size.
+
+    Every document outside its node's main group meets every other document of the node in a tile.
+    `side` is 0 or 1 where a tile compares two blocks, and 2 where it compares a block with itself.
+    """
+    weight = F.sum(F.col("n_shingles") + ROW_COST).alias("weight")
+    groups = rows.groupBy("node", "label").agg(weight).groupBy("node")
+    split = groups.agg(F.max(F.struct("weight", "label")).alias("main"), F.sum("weight").alias("total")).where("main.weight < total")
+    blocks = split.select(
+        "node",
+        F.col("main.label").alias("main"),
+        F.ceil((F.col("total") - F.col("main.weight")) / TILE).alias("outer"),
+        F.ceil(F.col("main.weight") / TILE).alias("inner"),
+    )
+    outside, place = F.col("label") != F.col("main"), F.xxhash64("id")
+    block = F.when(outside, F.pmod(place, "outer")).otherwise(F.col("outer") + F.pmod(place, "inner"))
+    last = F.col("outer") - 1 + F.when(outside, F.col("inner")).otherwise(0)
+    dealt = rows.join(blocks, "node").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    side = F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int"))
+    tile = F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other"))
+    return dealt.select(tile.alias("tile"), side.alias("side"), *[c for c in rows.columns if c != "node"])
+
+
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    side = np.asarray(tile["side"])
+    return np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+
+
+def _with_partner(tile: pa.Table) -> pa.Table:
+    """The documents of a tile that have a possible link to one with another label."""
+    marks = np.frombuffer(b"".join(tile["marks"].to_pylist()), np.uint8).reshape(len(tile), HASHES)
+    counts, labels = np.asarray(tile["n_shingles"]), np.asarray(tile["label"])
+    left, right = _sides(tile)
+    met = np.zeros(len(tile), bool)
+    for i in left:
+        near = right[(labels[right] != labels[i]) & (4 * np.minimum(counts[right], counts[i]) >= 3 * np.maximum(counts[right], counts[i]))]
+        near = near[np.count_nonzero(marks[near] == marks[i], axis=1) >= POSSIBLE * HASHES]
+        met[near] = True
+        met[i] |= len(near) > 0
+    return tile.select(["tile", "side", "id", "label"]).filter(pa.array(met))
+
+
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets have in common; the diagonal is not filled in."""
+    n = len(sets)
+    values, owner = np.concatenate(sets), np.repeat(np.arange(n), [len(s) for s in sets])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+    sizes = np.diff(np.r_[starts, len(values)])
+    rare = np.repeat(sizes <= RARE, sizes)
+    own, who = values[rare], owner[rare]
+    both = np.zeros(n * n, np.float32)
+    for step in range(1, RARE):
+        same = own[step:] == own[:-step]
+        both += np.bincount(who[:-step][same] * n + who[step:][same], minlength=n * n)
+    both = both.reshape(n, n)
+    both += both.T
+    often = np.flatnonzero(sizes > RARE)
+    for at in range(0, len(often), 1024):
+        part = often[at : at + 1024]
+        holds = np.zeros((n, len(part)), np.float32)
+        for column, k in enumerate(part):
+            holds[owner[starts[k] : starts[k] + sizes[k]], column] = 1
+        both += holds @ holds.T
+    return both
+
+
+def _tile_links(similarity: int):
+    def run(tile: pa.Table) -> pa.Table:
+        """One link for each two labels of a tile that are linked."""
+        sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"].to_pylist()]
+        ids, labels, counts = np.asarray(tile["id"]), np.asarray(tile["label"]), np.array([len(s) for s in sets])
+        left, right = _sides(tile)
+        both = common_shingles(sets)[np.ix_(left, right)]
+        linked = 100 * both >= similarity * (counts[left][:, None] + counts[right] - both)
+        i, j = np.nonzero(linked & (labels[left][:, None] != labels[right]))
+        a, b = left[i], right[j]
+        ends = np.sort(np.stack([labels[a], labels[b]], axis=1), axis=1)
+        first = np.unique(ends, axis=0, return_index=True)[1]
+        a, b = ids[a[first]], ids[b[first]]
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+    return run
 
 
 def _confirm(similarity: int):
@@ -195,14 +293,16 @@ def near_duplicates(docs: DataFrame, *, similarity: int = 75, id_col: str = "doc
     worded = described.where("n_shingles > 0")
     firsts = [F.first(c).alias(c) for c in ("n_shingles", "signature", "marks")]
     classes = stage(worded.groupBy("identity").agg(F.min("id").alias("id"), *firsts))
-    nodes = stage(small_nodes(classes))
-    members = stage(nodes.join(classes.select("id", "n_shingles", "marks").hint("merge"), "id"))
+    small, large = path_nodes(classes)
+    compared = classes.select("id", "n_shingles", "marks").hint("merge")
+    members = stage(small.join(compared, "id"))
+
+    def labelled_by(rows: DataFrame, labels: DataFrame) -> DataFrame:
+        return rows.join(labels.hint("merge"), "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
 
     def possible(labels: DataFrame | None) -> DataFrame:
         """Distinct pairs to confirm: without labels the likeliest, else all between different ones."""
-        rows = members.withColumn("label", F.col("id"))
-        if labels is not None:
-            rows = members.join(labels.hint("merge"), "id", "left").withColumn("label", F.coalesce("component", "id"))
+        rows = members.withColumn("label", F.col("id")) if labels is None else labelled_by(members, labels)
         grouped = rows.groupBy("node").agg(F.collect_list(F.struct("id", "n_shingles", "marks", "label")).alias("rows"))
         return grouped.select("rows").mapInArrow(_compare(labels is None), "a long, b long").distinct()
 
@@ -212,10 +312,19 @@ def near_duplicates(docs: DataFrame, *, similarity: int = 75, id_col: str = "doc
         both = pairs.join(sets.toDF("a", "left").hint("merge"), "a").join(sets.toDF("b", "right").hint("merge"), "b")
         return stage(both.select("a", "b", "left", "right").mapInArrow(_confirm(similarity), "a long, b long"))
 
+    def linked_in_tiles(labels: DataFrame) -> DataFrame:
+        """Links between different labels in the large nodes."""
+        dealt = tiles(stage(labelled_by(large.join(compared, "id"), labels)))
+        near = stage(dealt.groupBy("tile").applyInArrow(_with_partner, "tile long, side int, id long, label long"))
+        sets = stage(shingles_of(texts, near.select("id").distinct()))
+        return stage(near.join(sets.hint("merge"), "id").groupBy("tile").applyInArrow(_tile_links(similarity), "a long, b long"))
+
     likely = stage(possible(None))
     links = confirmed(likely)
-    others = stage(possible(connected_components(links)).join(likely, ["a", "b"], "left_anti"))
-    found = connected_components(links.union(confirmed(others)))
+    labels = connected_components(links)
+    others = stage(possible(labels).join(likely, ["a", "b"], "left_anti"))
+    links = links.union(confirmed(others)).union(linked_in_tiles(labels))
+    found = connected_components(links)
     labelled = stage(
         classes.select("identity", "id").join(found, "id", "left").select("identity", F.coalesce("component", "id").alias("component_id"))
     )

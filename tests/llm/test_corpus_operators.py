@@ -109,6 +109,19 @@ def test_near_duplicates(spark, odd_docs):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_documents_that_share_a_passage(spark):
+    # Made-up words. All texts share 140 of 178 shingles (similarity 0.65), each two of a pair 156 (0.78).
+    fresh = (f"w{i}" for i in range(10**6))
+    words = lambda n: [next(fresh) for _ in range(n)]
+    passage, texts = words(144), []
+    for _ in range(1500):
+        own = words(16)
+        texts += [" ".join(passage + own + words(22)) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_components_of_a_long_path(spark):
     order = random.Random(7).sample(range(1000), 300)
     edges = spark.createDataFrame(list(zip(order, order[1:], strict=False)) + [(2000, 2001)], "a long, b long")
