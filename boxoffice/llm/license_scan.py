@@ -54,15 +54,23 @@ RULES = [
 HINTS = r"(?i)licen[sc]e|copyright|redistribut|all[^a-z0-9]+rights|cc0"
 
 
-def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+#: Breaks that no sentence runs across, and those that may end a sentence or wrap it.
+END = r"\n\s*\n|(?<=[.!?:])\s+"
+WRAP = r"\n|(?<=;)\s+"
 
 
-def recognised(text: Column, breaks: str) -> Column:
-    """Identifiers of the known sentences of a text, in order; `breaks` separates sentences."""
+def recognised(text: Column) -> Column:
+    """Identifiers of the known sentences of a text, in order, whether or not their lines are wrapped.
+
+    In the lower-case text, E stands for an end and W for a wrap. A sentence lies between any two of them.
+    """
+    marked = F.regexp_replace(F.regexp_replace(F.lower(text), END, "E"), WRAP, "W")
+    plain = F.concat(F.lit("E"), F.regexp_replace(marked, "[^a-z0-9EW]+", " "), F.lit("E"))
+    longest_first = sorted(SENTENCES.values(), key=len, reverse=True)
+    every = "|".join(sentence.replace(" ", "[ W]++") for sentence in longest_first)
+    found = F.regexp_extract_all(plain, F.lit(f"(?<=[EW]) ?({every})(?= ?[EW])"), F.lit(1))
     known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    names = F.transform(F.split(text, breaks), lambda s: F.try_element_at(known, _normalised(s)))
-    return F.filter(names, lambda n: n.isNotNull())
+    return F.transform(found, lambda s: F.try_element_at(known, F.regexp_replace(s, "[ W]+", " ")))
 
 
 def licences(sentences: Column) -> Column:
@@ -83,14 +91,11 @@ def licences(sentences: Column) -> Column:
 def scan_licences(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licences stated in every whole text: id, sentences (identifiers in order), licences.
 
-    Sentences end at a line break or at a mark followed by a blank. Where lines are wrapped, the text
-    is also read with line breaks as blanks, and the reading that knows more sentences counts. One row
-    comes out per input row, repeated rows included; a null text states none. Other columns are not read.
+    Sentences begin and end at a line break or at a mark followed by a blank, and may be wrapped over
+    several lines. One row comes out per input row, repeated rows included; a null text states none.
+    Other columns are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    by_line = recognised(text, r"\n+|(?<=[.!?:;])\s+")
-    wrapped = recognised(text, r"\n\s*\n|(?<=[.!?:])\s+")
-    better = bind(F.struct(by_line.alias("a"), wrapped.alias("b")), lambda r: F.when(F.size(r.b) > F.size(r.a), r.b).otherwise(r.a))
-    found = F.when(text.rlike(HINTS), better).otherwise(F.array().cast("array<string>"))
+    found = F.when(text.rlike(HINTS), recognised(text)).otherwise(F.array().cast("array<string>"))
     rows = docs.select(F.col(id_col), bind(found, lambda own: F.struct(own.alias("sentences"), licences(own).alias("licences"))).alias("r"))
     return rows.select(id_col, "r.*")

@@ -87,6 +87,10 @@ def test_contexts_reveal_further_identifiers(spark):
     assert found[51] == []
 
 
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""
+
+
 @pytest.mark.parametrize(
     ("text", "want"),
     [
@@ -94,6 +98,8 @@ def test_contexts_reveal_further_identifiers(spark):
         ("Nothing here.", []),
         ("Some prose.\nReleased under the MIT License.", ["MIT"]),
         ("A. Licensed under the Apache License,  Version 2.0. All rights reserved.", ["Apache-2.0", "all-rights-reserved"]),
+        (f"Copyright 2020 X\nAll rights reserved.\n{APACHE_HEADER}", ["Apache-2.0", "all-rights-reserved"]),
+        (f"Copyright 2020 X\n{APACHE_HEADER}\nReleased under the MIT License", ["MIT", "Apache-2.0"]),
     ],
 )
 def test_licences(spark, text, want):
