@@ -14,7 +14,8 @@ from boxoffice.functions.money import dollars_to_cents
 
 # Every character that counts as whitespace, also outside ASCII.
 _BLANK = r"[\s\x1C-\x1F\x85\p{Z}]"
-_DIGITS = r"[0-9](?:_?[0-9])*"
+# Possessive repeats keep the matcher's stack flat, however many digits there are.
+_DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 # Accepted start-time shapes: 2024-03-05T18:30 and 2024-03-05 18:30:00,
 # fields may be unpadded and the space may be any whitespace run.
 _T_FORM = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2})\z"

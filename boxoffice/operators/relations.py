@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions.text import text_key
 from boxoffice.operators.chain import PENDING, SUCCEEDED, registrations
 from boxoffice.schema import NOW, SNAPSHOT_BY_NAME, TableSpec
+from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
 
 # How a registration is paid: exactly "cash" is paid at the door, anything else by card.
@@ -59,10 +60,24 @@ def append_rows(
     return table.unionByName(as_table_rows(spec, rows, as_of))
 
 
+def look_up(requests: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of requests with ``known``, which holds one row per ``keys``.
+
+    Stays balanced when many requests share a key or lack one.  ``known`` is
+    stored first: a join right above a grouping gives Spark no shuffle of its
+    own to split, so a hot key would stay in one task.  Requests without a key
+    match nothing and are spread by request_id.
+    """
+    stored = stage(known.withColumn("_spread", F.lit(0).cast("bigint")))
+    keyless = F.concat(*[F.array(F.col(k).isNull()) for k in keys])
+    spread = F.when(F.array_contains(keyless, True), F.xxhash64("request_id")).otherwise(F.lit(0))
+    return requests.withColumn("_spread", spread).join(stored, [*keys, "_spread"], "left").drop("_spread")
+
+
 def lookup_events(t: Tables, requests: DataFrame) -> DataFrame:
     """Requests with ``event_found``: whether their event_id names an event."""
     events = t.event_listings.select("event_id").dropna().distinct().withColumn("event_found", F.lit(True))
-    return requests.join(events, "event_id", "left").withColumn(
+    return look_up(requests, events, ["event_id"]).withColumn(
         "event_found", F.coalesce(F.col("event_found"), F.lit(False))
     )
 
@@ -71,7 +86,7 @@ def email_in_use(t: Tables, requests: DataFrame, key: str = "_email") -> DataFra
     """Requests with ``email_used``: an account holds the email in column ``key``
     (a text key), ignoring case and accents."""
     used = t.accounts.select(text_key("email").alias(key)).dropna().distinct().withColumn("email_used", F.lit(True))
-    return requests.join(used, key, "left").withColumn("email_used", F.coalesce(F.col("email_used"), F.lit(False)))
+    return look_up(requests, used, [key]).withColumn("email_used", F.coalesce(F.col("email_used"), F.lit(False)))
 
 
 def holds_event(t: Tables, requests: DataFrame) -> DataFrame:
@@ -92,7 +107,7 @@ def holds_event(t: Tables, requests: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("holds_event", F.lit(True))
     )
-    return requests.join(held, ["user_id", "event_id"], "left").withColumn(
+    return look_up(requests, held, ["user_id", "event_id"]).withColumn(
         "holds_event", F.coalesce(F.col("holds_event"), F.lit(False))
     )
 

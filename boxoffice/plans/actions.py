@@ -1,7 +1,8 @@
 """Staff pay/cancel actions on orders.
 
 Admins may act on any order, organizers only on orders whose first
-reachable line belongs to one of their organization's events.  ``pay``
+reachable line belongs to one of their organization's events; organization
+0 stands for no organization and may act on none.  ``pay``
 marks every payment of the order SUCCEEDED and ``cancel`` marks them
 FAILED; other action texts change nothing.  When several authorized
 actions hit one order, the one with the highest request_id decides.
@@ -34,10 +35,11 @@ def authorize_order_actions(t: Tables, actions: DataFrame, owners: DataFrame | N
         )
     admin = F.coalesce(F.col("is_admin"), F.lit(False))
     owner = F.col("owner_org_id")
+    own_order = (F.col("org_id") != 0) & (F.col("org_id") == owner)
     outcome = (
         F.when(F.col("order_id").isNull() | F.col("action").isNull(), F.lit("INVALID_FIELD"))
         .when(owner.isNull(), F.lit("ORDER_NOT_FOUND"))
-        .when(~admin & (F.col("org_id").isNull() | (F.col("org_id") != owner)), F.lit("UNAUTHORIZED"))
+        .when(~admin & ~F.coalesce(own_order, F.lit(False)), F.lit("UNAUTHORIZED"))
         .otherwise(F.lit("AUTHORIZED"))
     )
     return req.join(owners.select("order_id", "owner_org_id"), "order_id", "left").select(

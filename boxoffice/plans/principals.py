@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions.text import text_key
 from boxoffice.operators.chain import first_membership
 from boxoffice.operators.ids import drop_replays
+from boxoffice.operators.relations import look_up
 from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
 
@@ -37,16 +38,12 @@ def sign_in_accounts(t: Tables) -> DataFrame:
 def resolve_principals(t: Tables, requests: DataFrame) -> DataFrame:
     """Per request (request_id, email): user_id, is_admin and acting org_id."""
     memberships = first_membership(t).select("user_id", F.col("org_id").alias("member_org_id"))
-    return (
-        requests.select("request_id", text_key("email").alias("_email"))
-        .join(sign_in_accounts(t), "_email", "left")
-        .join(memberships, "user_id", "left")
-        .select(
-            "request_id",
-            "user_id",
-            "is_admin",
-            F.when(~F.col("is_admin"), F.col("member_org_id")).alias("org_id"),
-        )
+    principals = sign_in_accounts(t).join(memberships, "user_id", "left")
+    return look_up(requests.select("request_id", text_key("email").alias("_email")), principals, ["_email"]).select(
+        "request_id",
+        "user_id",
+        "is_admin",
+        F.when(~F.col("is_admin"), F.col("member_org_id")).alias("org_id"),
     )
 
 

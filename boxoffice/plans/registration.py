@@ -24,7 +24,8 @@ requests:
   duplicates.  That is a grouped minimum.
 
 Every step is a join or grouped reduction keyed by student id, email,
-event or (account, event); none collects a group into one task.
+event or (account, event); none collects a group into one task, also when
+one event or email draws most requests or most lack one.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ from boxoffice.operators.relations import (
     as_table_rows,
     email_in_use,
     holds_event,
-    lookup_events,
+    look_up,
     payment_route,
 )
 from boxoffice.sources.sink import stage
@@ -131,7 +132,7 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
         .agg(F.min("user_id").alias("snap_user"))
     )
     # Computed once: both the account claims and the final labels read it.
-    req = stage(email_in_use(t, req.join(snap_students, "_sid", "left"), "_email"))
+    req = stage(email_in_use(t, look_up(req, snap_students, ["_sid"]), "_email"))
     complete = F.col("full_name").isNotNull() & F.col("email").isNotNull() & F.col("student_id").isNotNull()
     candidates = req.filter(
         complete & eligible & F.col("snap_user").isNull() & ~F.col("email_used") & _lengths_ok()
@@ -139,13 +140,12 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
     # Repeats of one (student id, email) pair after its first request never claim anything.
     edges = candidates.groupBy(F.col("_sid").alias("a"), F.col("_email").alias("b")).agg(F.min("seq").alias("seq"))
     winners = greedy_claims(edges)
-    winners = assign_ids(winners, ["seq"], "new_user", last_id(t, "accounts"))
+    winners = stage(assign_ids(winners, ["seq"], "new_user", last_id(t, "accounts")))
 
     by_sid = winners.select(F.col("a").alias("_sid"), F.col("seq").alias("created_seq"), "new_user")
     by_email = winners.select(F.col("b").alias("_email"), F.col("seq").alias("_email_claimed_seq"))
     req = (
-        req.join(by_sid, "_sid", "left")
-        .join(by_email, "_email", "left")
+        look_up(look_up(req, by_sid, ["_sid"]), by_email, ["_email"])
         .withColumn(
             "created_seq",
             F.when(F.col("created_seq") <= F.col("seq"), F.col("created_seq")),
@@ -209,24 +209,26 @@ def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = No
     unique per request.
     """
     req = drop_replays(requests).withColumn("seq", F.col("request_id") if seq is None else seq)
+    # Events and their tiers in one small table, so that requests are joined once.
+    events = t.event_listings.select("event_id").dropna().distinct().withColumn("event_found", F.lit(True))
     tiers = first_ticket(t).select("event_id", "ticket_id", "price_cents")
-    req = lookup_events(t, req).join(tiers, "event_id", "left")
+    req = look_up(req, events.join(tiers, "event_id", "full"), ["event_id"])
     complete = (
         F.col("event_id").isNotNull()
         & F.col("full_name").isNotNull()
         & F.col("email").isNotNull()
         & F.col("student_id").isNotNull()
     )
-    found = F.col("event_found")
+    found = F.coalesce(F.col("event_found"), F.lit(False))
     has_tier = F.col("ticket_id").isNotNull()
     st = resolve_student_accounts(t, req, complete & found & has_tier)
-    r = st.requests.withColumn("user_id", F.coalesce(F.col("snap_user"), F.col("new_user")))
-
-    r = holds_event(t, r)
+    # The purchase history is cut to the events and accounts asked for, so the requests are read several times.
+    r = stage(st.requests.withColumn("user_id", F.coalesce(F.col("snap_user"), F.col("new_user"))))
+    r = stage(holds_event(t, r))
     resolved = complete & found & F.col("user_id").isNotNull()
     sellable = resolved & ~F.col("holds_event") & has_tier & (char_len("email") <= MAX_ORDER_EMAIL)
     first_sale = r.filter(sellable).groupBy("user_id", "event_id").agg(F.min("seq").alias("_first_sale"))
-    r = r.join(first_sale, ["user_id", "event_id"], "left")
+    r = look_up(r, first_sale, ["user_id", "event_id"])
 
     outcome = (
         F.when(~complete, F.lit("INVALID_FIELD"))
@@ -325,7 +327,7 @@ def outcomes_of(decisions: DataFrame) -> DataFrame:
 
 def receipts(t: Tables, decisions: DataFrame) -> DataFrame:
     """Confirmation data of every accepted registration."""
-    events = t.event_listings.select("event_id", "title", "starts_at", "venue").dropDuplicates(["event_id"])
+    events = stage(t.event_listings.select("event_id", "title", "starts_at", "venue").dropDuplicates(["event_id"]))
     return (
         decisions.filter(F.col("outcome") == "ACCEPTED")
         .join(events, "event_id")

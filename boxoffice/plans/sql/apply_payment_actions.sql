@@ -12,7 +12,7 @@ WITH req AS (
   SELECT r.*, w.owner_org_id
   FROM req r JOIN owner w ON r.order_id = w.order_id
   WHERE r.action IN ('pay', 'cancel')
-    AND (COALESCE(r.is_admin, false) OR (r.org_id IS NOT NULL AND r.org_id = w.owner_org_id))
+    AND (COALESCE(r.is_admin, false) OR (r.org_id <> 0 AND r.org_id = w.owner_org_id))
 ), decided AS (
   SELECT order_id, arg_max(CASE action WHEN 'pay' THEN 'SUCCEEDED' ELSE 'FAILED' END, request_id) AS new_status
   FROM auth GROUP BY order_id

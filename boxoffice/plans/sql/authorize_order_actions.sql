@@ -12,6 +12,6 @@ WITH req AS (
 SELECT r.request_id, r.order_id, w.owner_org_id,
        CASE WHEN r.order_id IS NULL OR r.action IS NULL THEN 'INVALID_FIELD'
             WHEN w.owner_org_id IS NULL THEN 'ORDER_NOT_FOUND'
-            WHEN NOT COALESCE(r.is_admin, false) AND (r.org_id IS NULL OR r.org_id <> w.owner_org_id) THEN 'UNAUTHORIZED'
+            WHEN NOT COALESCE(r.is_admin, false) AND (COALESCE(r.org_id, 0) = 0 OR r.org_id <> w.owner_org_id) THEN 'UNAUTHORIZED'
             ELSE 'AUTHORIZED' END AS outcome
 FROM req r LEFT JOIN owner w ON r.order_id = w.order_id

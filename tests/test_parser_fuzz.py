@@ -48,3 +48,13 @@ def test_times_match_python(spark):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     for r in df.select("s", parse_event_time(F.col("s")).alias("ts")).collect():
         assert r.ts == py_start(r.s), repr(r.s)
+
+
+def test_very_long_numbers_never_fail_a_job(spark):
+    rng = random.Random(5)
+    long = ["9" * 1_000_000, "1_" * 500_000 + "1", "0" * 5_000 + "12", "1." + "5" * 100_000, "1e" + "9" * 5_000, "_" * 9_000, "7" * 5_000 + "x"]
+    long += ["_".join("".join(rng.choices("0123456789", k=rng.randint(1, 40))) for _ in range(2_000)) for _ in range(20)]
+    rows = spark.createDataFrame([(t,) for t in long], "s string")
+    got = rows.select(parse_price_cents(F.col("s")), parse_quantity(F.col("s"))).collect()
+    assert [tuple(r) for r in got[:7]] == [(None, None), (None, None), (1200, 12), (155, None), (None, None), (None, None), (None, None)]
+    assert all(tuple(r) == (None, None) for r in got[7:])

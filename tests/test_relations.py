@@ -59,7 +59,7 @@ def test_lookups_flag_every_request(spark, sf001):
         t.purchase_lines.join(t.purchases, "order_id").join(t.ticket_tiers, "ticket_id")
         .filter(F.col("buyer_user_id").isNotNull()).select(F.col("buyer_user_id").alias("user_id"), "event_id").first()
     )
-    pairs = spark.createDataFrame([(holder.user_id, holder.event_id), (-1, holder.event_id)], "user_id bigint, event_id bigint")
+    pairs = spark.createDataFrame([(1, holder.user_id, holder.event_id), (2, -1, holder.event_id)], "request_id bigint, user_id bigint, event_id bigint")
     assert {r.user_id: r.holds_event for r in holds_event(t, pairs).collect()} == {holder.user_id: True, -1: False}
 
 

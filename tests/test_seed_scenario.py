@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from boxoffice.plans import actions, catalog, orders, registration, revenue
 from boxoffice.schema import ORDER_ACTIONS, REGISTRATION_REQUESTS, SNAPSHOT
 from boxoffice.sources.snapshot import Tables
@@ -71,3 +73,15 @@ def test_seed_lifecycle(spark):
     t2, outcome = _act(spark, t, 22, "refund")
     assert outcome == "NO_OP"
     assert [r.status for r in t2.payments.collect()] == ["FAILED"]
+
+
+def test_organization_zero_authorizes_nobody(spark):
+    # Made-up rows: the event belongs to organization 0, which stands for none.
+    t = _seed(spark)
+    t = t.replace(event_listings=t.event_listings.withColumn("org_id", F.lit(0).cast("bigint")))
+    request = (10, AS_OF, AS_OF, 1, "Cara Lin", "cara@example.edu", "000123456", "cash")
+    t = registration.register_attendees(t, spark.createDataFrame([request], REGISTRATION_REQUESTS.struct)).tables
+    feed = [(1, AS_OF, False, 0, 1, "pay"), (2, AS_OF, None, None, 1, "pay"), (3, AS_OF, True, 0, 1, "refund")]
+    payments, outcomes = actions.apply_payment_actions(t, spark.createDataFrame(feed, ORDER_ACTIONS.struct))
+    assert {r.request_id: r.outcome for r in outcomes.collect()} == {1: "UNAUTHORIZED", 2: "UNAUTHORIZED", 3: "NO_OP"}
+    assert [r.status for r in payments.collect()] == ["PENDING"]
