@@ -8,7 +8,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxoffice.llm import bpe_codec, license_scan, near_dedup, packing, pii, quality_classifier, quality_rules, sharding, token_counts, topk_search
+from boxoffice.llm import (
+    bpe_codec,
+    license_scan,
+    near_dedup,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sharding,
+    source_divergence,
+    token_counts,
+    topk_search,
+)
+from boxoffice.sources.sink import new_output_dir
 
 
 def tokenizer_json(name: str = "byte_bpe_50k.json") -> str:
@@ -76,3 +90,22 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document states."""
     return license_scan.scan_licences(table(spark, folder, "documents"))
+
+
+def find_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets of every document: counts of the fixed rules, and all spans found.
+
+    Texts that the ledger in the folder `ledger` knows are not scanned again; by default it is new."""
+    ledger = ledger or f"{new_output_dir(spark, 'secret_ledger')}/scanned"
+    found = secret_scan.scan_secrets(table(spark, folder, "documents"), ledger)
+    fixed = secret_scan.FIXED_RULES
+    counts = [F.size(F.filter("found", lambda s, n=n: s.rule == n)).cast("long").alias(f"n_{r.kind}") for n, r in enumerate(fixed)]
+    base = F.filter("found", lambda s: s.rule < len(fixed))
+    return found.select(
+        "doc_id", *counts, F.sha2(secret_scan.described(base), 256).alias("base_sha256"), secret_scan.described(F.col("found")).alias("spans")
+    )
+
+
+def compare_document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each source."""
+    return source_divergence.compare_sources(table(spark, folder, "documents"))

@@ -13,31 +13,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxoffice.llm.integer_vectors import EXACT, dense, fitting, products, widest
+
 BLOCK_ROWS = 16_384
 QUERIES_AT_ONCE = 64
 ROWS_AT_ONCE = 1_024
 
-#: Weights are cut off at this magnitude, so that sums over 2^10 dimensions stay within 64 bits.
-LARGEST_WEIGHT = 1 << 26
+#: Sums of products of components below this fit into 64 bits for up to 2^11 dimensions.
+WIDE = 2.0**26
 
 
 def quantized(vector: Column, scale: float) -> Column:
-    """floor(scale * x) for each component; null for vectors that are null or hold a null or non-finite one."""
+    """floor(scale * x) for each component, as doubles; null for vectors that are null or hold a null or non-finite one."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    limit = F.lit(float(LARGEST_WEIGHT))
-    level = F.transform(
-        vector, lambda x: F.greatest(-limit, F.least(limit, F.floor(F.lit(scale) * x.cast("double")).cast("double"))).cast("int")
-    )
-    return F.when(~bad, level)
 
+    def level(x: Column) -> Column:
+        scaled = F.lit(scale) * x.cast("double")
+        # From 2^53 on doubles are whole already, and floor() would cut them off at 64 bits.
+        return F.when(F.abs(scaled) < EXACT, F.floor(scaled).cast("double")).otherwise(scaled)
 
-def _dense(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    rows = column.combine_chunks()
-    size = np.diff(np.asarray(rows.offsets))
-    out = np.zeros((len(rows), width), np.int64)
-    at = np.repeat(np.arange(len(rows)), size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    out[at] = np.asarray(rows.flatten())
-    return out
+    return F.when(~bad, F.transform(vector, level))
 
 
 def best_matches(
@@ -46,8 +41,13 @@ def best_matches(
     """(query id, vector id, score) of each query's k best vectors but itself, ties to the smaller id."""
     order = np.argsort(ids, kind="stable")
     ids, vectors, n = ids[order], vectors[order], len(ids)
+    # Vectors whose sums may not fit into 64 bits are left out here and scored one by one below.
+    fits = [np.abs(v).max(axis=1, initial=0) < WIDE for v in (queries, vectors)]
+    wide_queries, wide_vectors = (np.flatnonzero(~f) for f in fits)
+    all_queries, all_vectors = queries, vectors
+    queries, vectors = (np.where(f[:, None], v, 0) for f, v in zip(fits, (queries, vectors), strict=True))
     largest = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0)) * queries.shape[1]
-    kind = np.int32 if largest < 2**31 else np.int64
+    kind = np.int32 if largest < 2**31 and all(f.all() for f in fits) else np.int64
     queries, vectors = queries.astype(kind), vectors.astype(kind)
     postings = []
     for begin in range(0, n, ROWS_AT_ONCE):
@@ -65,6 +65,10 @@ def best_matches(
                 rows, weights = terms[term]
                 part[rows] += weights * block[:, term]
         scores = np.ascontiguousarray(scores.T)
+        for row in wide_vectors:
+            scores[:, row] = products(all_queries[first : first + len(block)], all_vectors[row])
+        for query in wide_queries[(wide_queries >= first) & (wide_queries < first + len(block))]:
+            scores[query - first] = products(all_vectors, all_queries[query])
         for query, own in zip(query_ids[first : first + QUERIES_AT_ONCE], scores, strict=True):
             others = np.flatnonzero(ids != query) if len(ids) <= k + 1 else None
             if others is None:
@@ -73,7 +77,7 @@ def best_matches(
                 others = np.append(np.flatnonzero(own > edge), np.flatnonzero(own == edge)[: k + 1])
                 others = others[ids[others] != query]
             best = others[np.lexsort((ids[others], -own[others]))][:k]
-            out.append((np.full(len(best), query), ids[best], own[best].astype(np.int64)))
+            out.append((np.full(len(best), query), ids[best], fitting(own[best].astype(np.int64))))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
@@ -92,7 +96,8 @@ def top_k(
     Scores are inner products of floor(scale * component). Vectors of different length are compared
     over the dimensions they share. Rows with a null id, and vectors that are null or hold a null or
     non-finite component, take no part. Rows that repeat an id count once, with their smallest
-    vector. Other columns are not read.
+    vector. Other columns are not read. A result's
+    score beyond 64 bits ends the job with an error.
     """
     chosen = vectors.select(
         F.col(id_col).cast("long").alias("id"), quantized(F.col(vector_col), scale).alias("weights"), is_query.alias("asks")
@@ -118,9 +123,9 @@ def top_k(
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.int64)] * 3
         if len(queries) and len(rows):
-            width = max(np.diff(np.asarray(t["weights"].combine_chunks().offsets)).max(initial=0) for t in (queries, rows))
+            width = widest(queries["weights"], rows["weights"])
             found = best_matches(
-                np.asarray(queries["id"]), _dense(queries["weights"], width), np.asarray(rows["id"]), _dense(rows["weights"], width), k
+                np.asarray(queries["id"]), dense(queries["weights"], width), np.asarray(rows["id"]), dense(rows["weights"], width), k
             )
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
 

@@ -7,6 +7,8 @@ import random
 import re
 
 import numpy as np
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from boxoffice.llm import near_dedup, quality_classifier, sharding, topk_search
@@ -30,6 +32,17 @@ def test_exact_search(spark):
     assert topk_search.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_exact_search_with_large_components(spark):
+    rows = [(i, [float(i * 2**20), float(-i), 2.0**21 if i % 2 else 0.5]) for i in range(12)] + [(20, [2.0**26 + 1, 1.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id): r.score for r in topk_search.top_k(table, F.col("vec_id") >= 0, k=12).collect()}
+    levels = {i: [int(64 * x // 1) for x in v] for i, v in rows}
+    assert got == {(i, j): sum(a * b for a, b in zip(levels[i], levels[j], strict=True)) for i in levels for j in levels if i != j}
+    beyond = spark.createDataFrame([(0, [2.0**60]), (1, [2.0**60])], table.schema)
+    with pytest.raises(PythonException, match="OverflowError"):
+        topk_search.top_k(beyond, F.lit(True)).collect()
+
+
 def test_shards_are_even_and_stable(spark, odd_docs, tmp_path):
     names = [f"s{i}" for i in range(10)]
     before = np.array(names)[sharding.fill_slots(names, 5003)]
