@@ -10,11 +10,11 @@ partial difference of every two sources. The partial sums are then reduced along
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +22,8 @@ from boxoffice.sources.sink import stage
 
 #: Shares are whole numbers of this size.
 ONE = 1_000_000_000
-#: Distinct terms that a task counts before it hands them on.
-FLUSH = 1_000_000
+#: Text that a task counts at a time.
+TEXT_BYTES = 32 << 20
 BLOCK_SOURCES = 128
 BLOCK_TERMS = 16_384
 
@@ -31,37 +31,49 @@ BLOCK_TERMS = 16_384
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
-def terms_of(text: str) -> list[bytes]:
-    return text.encode("utf-8").translate(_LETTERS).split()
+def count_terms(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """(group, term, occurrences, texts) of every term of every group of texts."""
+    spaced = pa.array([t.as_buffer().to_pybytes().translate(_LETTERS) for t in texts.cast(pa.binary())], pa.binary())
+    words = pc.ascii_split_whitespace(spaced.cast(pa.string()))
+    coded = words.values.dictionary_encode()
+    text = np.repeat(np.arange(len(texts)), np.diff(np.asarray(words.offsets)))
+    # In one sorted number: the group, the term and the text.
+    key = (groups[text] * len(coded.dictionary) + np.asarray(coded.indices)) * len(texts) + text
+    key.sort()
+    pair = key // len(texts)
+    first = np.flatnonzero(np.diff(pair, prepend=-1))
+    new_text = np.diff(key, prepend=-1) != 0
+    docs = np.add.reduceat(new_text, first, dtype=np.int64) if len(first) else first
+    group, term = np.divmod(pair[first], max(1, len(coded.dictionary)))
+    return group, coded.dictionary.take(pa.array(term)), np.diff(first, append=len(key)), docs
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term, by language and source, added up within a task."""
-    names = ["lang", "source", "term", "n", "docs"]
-    found: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
-
-    def rows() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (n, docs) in found.items():
-            # A row without term stands for the source itself, which may have no terms at all.
-            terms = [None, *n]
-            same = [pa.array([v] * len(terms), pa.string()) for v in (lang, source)]
-            counts = [pa.array([c[t] for t in terms], pa.int64()) for c in (n, docs)]
-            yield pa.RecordBatch.from_arrays([*same, pa.array(terms, pa.binary()).cast(pa.string()), *counts], names)
-        found.clear()
-
-    held = 0
+    """Occurrences and documents of each term, by language and source, for some texts at a time."""
+
+    def counted(rows: pa.Table) -> pa.RecordBatch:
+        names = rows.group_by(["lang", "source"]).aggregate([])
+        place = {pair: n for n, pair in enumerate(zip(names["lang"].to_pylist(), names["source"].to_pylist(), strict=True))}
+        pairs = zip(rows["lang"].to_pylist(), rows["source"].to_pylist(), strict=True)
+        group, term, n, docs = count_terms(rows["text"].combine_chunks(), np.array([place[p] for p in pairs], np.int64))
+        some = np.asarray(pc.not_equal(term, ""))
+        # A row without term stands for the source itself, which may have no terms at all.
+        owner = pa.array(np.append(group[some], np.arange(len(place))))
+        none = np.zeros(len(place), np.int64)
+        columns = [names[c].combine_chunks().take(owner) for c in ("lang", "source")]
+        columns += [pa.concat_arrays([term.filter(pa.array(some)), pa.nulls(len(place), pa.string())])]
+        columns += [pa.array(np.append(c[some], none)) for c in (n, docs)]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
+
+    held, size = [], 0
     for batch in batches:
-        for lang, source, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            n, docs = found[lang, source]
-            terms = terms_of(text)
-            before = len(n)
-            n.update(terms)
-            docs.update(set(terms))
-            held += len(n) - before
-        if held > FLUSH:
-            yield from rows()
-            held = 0
-    yield from rows()
+        held.append(batch.rename_columns(["lang", "source", "text"]))
+        size += batch.column(2).nbytes
+        if size > TEXT_BYTES:
+            yield counted(pa.Table.from_batches(held))
+            held, size = [], 0
+    if held:
+        yield counted(pa.Table.from_batches(held))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
