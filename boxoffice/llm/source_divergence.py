@@ -78,8 +78,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def share(count: Column, total: Column, terms: Column) -> Column:
     """1 + floor(ONE * (count + 2) / (total + 2 * terms)), exactly."""
-    top = (count + 2).cast("decimal(20,0)") * F.lit(ONE).cast("decimal(10,0)")
-    return F.lit(1) + F.call_function("div", top, (total + 2 * terms).cast("decimal(20,0)")).cast("long")
+    below = total + 2 * terms
+    wide = (count + 2).cast("decimal(20,0)") * F.lit(ONE).cast("decimal(10,0)")
+    # Products of larger counts do not fit into 64 bits.
+    exact = F.when(count < 9 * ONE, F.call_function("div", (count + 2) * ONE, below))
+    return 1 + exact.otherwise(F.call_function("div", wide, below.cast("decimal(20,0)")).cast("long"))
 
 
 def difference(p: Column, q: Column) -> Column:
