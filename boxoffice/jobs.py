@@ -17,18 +17,25 @@ from pyspark.sql import functions as F
 from boxoffice.operators import chain
 from boxoffice.plans import (
     actions,
+    audiences,
     audits,
+    cancelling,
     catalog,
     doors,
     feeds,
     integrity,
     merging,
+    near_emails,
     onboarding,
     orders,
     principals,
     registration,
     revenue,
+    search,
+    seating,
+    statistics,
     submissions,
+    venues,
 )
 from boxoffice.schema import SNAPSHOT
 from boxoffice.sources.sink import materialize, new_output_dir, stage, write_table, write_tables
@@ -36,6 +43,7 @@ from boxoffice.sources.snapshot import load_feed, load_tables, snapshot_row_coun
 from boxoffice.streaming import actions as stream_actions
 from boxoffice.streaming import counts as stream_counts
 from boxoffice.streaming import registration as stream_registration
+from boxoffice.streaming import sign_ins as stream_sign_ins
 
 DEFAULT_ORG_ID = 1
 
@@ -390,6 +398,68 @@ def registration_outcome_summary(spark: SparkSession, base: str) -> DataFrame:
     return registration.outcome_summary(decided)
 
 
+def allocate_seats(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Seat the accepted registrations of the feed in request order; the others wait.
+
+    Writes the seated registrations and the waiting list as two tables and
+    returns both."""
+    t = load_tables(spark, base)
+    decided = registration.decide_registrations(t, load_feed(spark, base, "registration_requests"))
+    places = stage(seating.allocate_seats(t, decided.filter(F.col("outcome") == "ACCEPTED")))
+    out = new_output_dir(spark, "allocate_seats", out_dir)
+    seated = materialize(spark, places.filter("seated"), out, "seated")
+    return seated.unionByName(materialize(spark, places.filter("NOT seated"), out, "waiting_list"))
+
+
+def cancel_events(
+    spark: SparkSession, base: str, event_ids: DataFrame | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Cancel the events in ``event_ids`` (by default all unpublished ones): write the
+    payments table afterwards and return the payments refunded, closed or left to staff."""
+    t = load_tables(spark, base)
+    if event_ids is None:
+        event_ids = t.event_listings.filter(~F.col("is_published")).select("event_id")
+    payments, report = cancelling.cancel_events(t, event_ids)
+    out = new_output_dir(spark, "cancel_events", out_dir)
+    write_table(payments, f"{out}/tables", "payments")
+    return materialize(spark, report, out, "affected_payments")
+
+
+def venue_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of events booked into one venue at overlapping times."""
+    return venues.venue_conflicts(load_tables(spark, base))
+
+
+def revenue_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Platform fees by organization, venue and month, with all subtotals."""
+    return revenue.revenue_breakdown(load_tables(spark, base))
+
+
+def mistyped_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of accounts whose emails differ by a single typing error."""
+    return near_emails.mistyped_accounts(load_tables(spark, base))
+
+
+def similar_audiences(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of events that share at least 5% of their buyers."""
+    return audiences.similar_audiences(load_tables(spark, base))
+
+
+def period_statistics(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Store one summary of sales per day and answer every period from the summaries."""
+    out = new_output_dir(spark, "period_statistics", out_dir)
+    summaries = materialize(spark, statistics.daily_summaries(load_tables(spark, base)), out, "daily_summaries")
+    return statistics.period_statistics(summaries)
+
+
+def event_search(spark: SparkSession, base: str, searches: DataFrame | None = None) -> DataFrame:
+    """The ten best published events for each search text (by default the titles
+    that organizers submitted, which shows them what already exists)."""
+    if searches is None:
+        searches = load_feed(spark, base, "event_submissions").select(F.col("title").alias("search_text"))
+    return search.search_events(load_tables(spark, base), searches)
+
+
 def apply_all_requests(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Apply event submissions, registrations and staff actions, then refresh every dashboard.
 
@@ -429,3 +499,9 @@ def register_attendees_stream(spark: SparkSession, base: str, out_dir: str | Non
     """Apply the registration feed as a stream in arrival order; return all outcomes."""
     out = new_output_dir(spark, "register_attendees_stream", out_dir)
     return stream_registration.register_attendees_stream(spark, base, out)
+
+
+def failed_sign_in_bursts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Group failed sign-ins into bursts per email as they arrive; return all bursts."""
+    out = new_output_dir(spark, "failed_sign_in_bursts", out_dir)
+    return stream_sign_ins.failed_sign_in_bursts(spark, base, out)

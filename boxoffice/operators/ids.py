@@ -77,3 +77,22 @@ def assign_ids(
         .drop("_range", "_offset")
     )
 
+
+
+def number_within(df: DataFrame, group: str, order_by: list[str], place_col: str) -> DataFrame:
+    """Add ``place_col`` = 1, 2, ... within each ``group``, following ``order_by``.
+
+    Works like :func:`assign_ids`: a group may span many ranges, so one that
+    holds most rows is numbered by many tasks.  ``order_by`` must identify a
+    group's rows uniquely.
+    """
+    ranged = stage(df.repartitionByRange(group, *order_by).withColumn("_range", F.spark_partition_id()))
+    counts = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(group, "_range").orderBy(*order_by)
+    return (
+        ranged.join(offsets, [group, "_range"])
+        .withColumn(place_col, F.col("_offset") + F.row_number().over(within))
+        .drop("_range", "_offset")
+    )

@@ -20,6 +20,7 @@ from boxoffice.functions import labels
 from boxoffice.functions.money import ORGANIZER_SHARE, PLATFORM_SHARE, money_text, report_share
 from boxoffice.operators.chain import event_sales
 from boxoffice.operators.relations import scope_to_org
+from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
 
 
@@ -169,3 +170,26 @@ def revenue_dashboard(t: Tables, sales: DataFrame | None = None) -> DataFrame:
     """Totals of every organization's dashboard plus the admin dashboard."""
     sales = event_sales(t) if sales is None else sales
     return dashboards_from_reports(t, all_org_reports(t, sales), admin_report_rows(t, sales))
+
+
+def revenue_breakdown(t: Tables) -> DataFrame:
+    """The admin report added up by every subset of organization, venue and month.
+
+    ``grouped_by`` names the subset; the row without any is the grand total,
+    which an empty report has too. Amounts are rounded per event only."""
+    venues = t.event_listings.select("event_id", "venue")
+    report = stage(
+        _admin_rows(t).join(venues, "event_id").select(
+            "org_id", "venue", F.trunc(F.col("starts_at").cast("date"), "month").alias("month"), "tickets_sold", "revenue_cents"
+        )
+    )
+    keys = ["org_id", "venue", "month"]
+    sums = [
+        F.count(F.lit(1)).alias("events"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("tickets_sold", "revenue_cents")],
+    ]
+    parts = report.cube(*keys).agg(F.grouping_id().alias("absent"), *sums).filter(F.col("absent") < 7)
+    names = [F.when(F.col("absent").bitwiseAND(4 >> place) == 0, key) for place, key in enumerate(keys)]
+    nothing = [F.lit(None).cast(report.schema[k].dataType).alias(k) for k in keys]
+    total = report.agg(*sums).select(F.lit("").alias("grouped_by"), *nothing, "events", "tickets_sold", "revenue_cents")
+    return parts.select(F.concat_ws(",", *names).alias("grouped_by"), *keys, "events", "tickets_sold", "revenue_cents").unionByName(total)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from boxoffice.schema import FEEDS_BY_NAME
+from boxoffice.schema import ALL_BY_NAME
 from boxoffice.sources.snapshot import is_missing
 
 COMMIT_SCHEMA = "batch_id bigint, attempt string"
@@ -26,7 +26,7 @@ COMMIT_SCHEMA = "batch_id bigint, attempt string"
 
 def feed_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed ``name`` under ``base`` as a streaming DataFrame."""
-    spec = FEEDS_BY_NAME[name]
+    spec = ALL_BY_NAME[name]
     reader = spark.readStream.schema(spec.struct).option("basePath", base.rstrip("/"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
