@@ -174,7 +174,8 @@ def tiles(rows: DataFrame) -> DataFrame:
     outside, place = F.col("label") != F.col("main"), F.xxhash64("id")
     block = F.when(outside, F.pmod(place, "outer")).otherwise(F.col("outer") + F.pmod(place, "inner"))
     last = F.col("outer") - 1 + F.when(outside, F.col("inner")).otherwise(0)
-    dealt = rows.join(blocks, "node").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    # Stored, so that the few rows are sent to the documents and no node ends in one task.
+    dealt = rows.join(stage(blocks), "node").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
     side = F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int"))
     tile = F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other"))
     return dealt.select(tile.alias("tile"), side.alias("side"), *[c for c in rows.columns if c != "node"])
@@ -306,24 +307,26 @@ def near_duplicates(docs: DataFrame, *, similarity: int = 75, id_col: str = "doc
         grouped = rows.groupBy("node").agg(F.collect_list(F.struct("id", "n_shingles", "marks", "label")).alias("rows"))
         return grouped.select("rows").mapInArrow(_compare(labels is None), "a long, b long").distinct()
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = stage(shingles_of(texts, wanted))
+    def sets_of(*ids: DataFrame) -> DataFrame:
+        wanted = ids[0]
+        for more in ids[1:]:
+            wanted = wanted.union(more)
+        return stage(shingles_of(texts, wanted.toDF("id").distinct()))
+
+    def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         both = pairs.join(sets.toDF("a", "left").hint("merge"), "a").join(sets.toDF("b", "right").hint("merge"), "b")
         return stage(both.select("a", "b", "left", "right").mapInArrow(_confirm(similarity), "a long, b long"))
 
-    def linked_in_tiles(labels: DataFrame) -> DataFrame:
-        """Links between different labels in the large nodes."""
-        dealt = tiles(stage(labelled_by(large.join(compared, "id"), labels)))
-        near = stage(dealt.groupBy("tile").applyInArrow(_with_partner, "tile long, side int, id long, label long"))
-        sets = stage(shingles_of(texts, near.select("id").distinct()))
-        return stage(near.join(sets.hint("merge"), "id").groupBy("tile").applyInArrow(_tile_links(similarity), "a long, b long"))
-
     likely = stage(possible(None))
-    links = confirmed(likely)
+    links = confirmed(likely, sets_of(likely.select("a"), likely.select("b")))
     labels = connected_components(links)
     others = stage(possible(labels).join(likely, ["a", "b"], "left_anti"))
-    links = links.union(confirmed(others)).union(linked_in_tiles(labels))
+    # What large nodes still hold of documents with different labels is compared in tiles.
+    dealt = tiles(stage(labelled_by(large.join(compared, "id"), labels)))
+    near = stage(dealt.groupBy("tile").applyInArrow(_with_partner, "tile long, side int, id long, label long"))
+    sets = sets_of(others.select("a"), others.select("b"), near.select("id"))
+    in_tiles = near.join(sets.hint("merge"), "id").groupBy("tile").applyInArrow(_tile_links(similarity), "a long, b long")
+    links = links.union(confirmed(others, sets)).union(in_tiles)
     found = connected_components(links)
     labelled = stage(
         classes.select("identity", "id").join(found, "id", "left").select("identity", F.coalesce("component", "id").alias("component_id"))
