@@ -87,6 +87,12 @@ def test_contexts_reveal_further_identifiers(spark):
     assert found[51] == []
 
 
+GPL2_HEADER = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful."""
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
 you may not use this file except in compliance with the License."""
 
@@ -99,6 +105,13 @@ you may not use this file except in compliance with the License."""
         ("Some prose.\nReleased under the MIT License.", ["MIT"]),
         ("A. Licensed under the Apache License,  Version 2.0. All rights reserved.", ["Apache-2.0", "all-rights-reserved"]),
         (f"Copyright 2020 X\nAll rights reserved.\n{APACHE_HEADER}", ["Apache-2.0", "all-rights-reserved"]),
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("This file is licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+        ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+        ("# SPDX-License-Identifier:  GPL-2.0-only", ["GPL-2.0-only"]),
+        ("Copyright (c) 2020 Jane X, all rights reserved.", ["all-rights-reserved"]),
+        (GPL2_HEADER, ["GPL-2.0-or-later"]),
+        ("The licence of this project is not the MIT License. It is licensed under the MIT License terms.", []),
         (f"Copyright 2020 X\n{APACHE_HEADER}\nReleased under the MIT License", ["MIT", "Apache-2.0"]),
     ],
 )
