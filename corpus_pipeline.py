@@ -17,10 +17,6 @@ from boxoffice.sources.sink import stage
 GOOD_SCORE = 0.7
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
-
-
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labels table, takes for good."""
     model = quality_classifier.train(docs, table(spark, folder, "labels"), F.lit(True))
@@ -28,13 +24,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_regular_wording(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _only(docs, quality_rules.judge(docs).where("kept"))
+    """Documents that pass the quality rules. Every row is judged by itself, whatever its id."""
+    return quality_rules.judge(docs, keep=docs.columns).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    return _only(docs, near_dedup.near_duplicates(docs).where("kept"))
+    """One document of each group of near duplicates.
+
+    Rows are told apart by a key of their own, so that missing and repeated ids change nothing: of
+    identical rows one stays. Texts without words are no duplicates and all stay."""
+    rows = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    kept = near_dedup.near_duplicates(rows.select("row", "doc.text"), id_col="row").where("kept")
+    return rows.join(kept.select("row"), "row", "left_semi").select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
