@@ -23,7 +23,7 @@ from boxoffice.sources.sink import stage
 #: Shares are whole numbers of this size.
 ONE = 1_000_000_000
 #: Text that a task counts at a time.
-TEXT_BYTES = 32 << 20
+TEXT_BYTES = 16 << 20
 BLOCK_SOURCES = 128
 BLOCK_TERMS = 16_384
 
