@@ -1,10 +1,12 @@
 """Personal data in texts: fixed formats, and further identifiers found through their contexts.
 
 Emails, IP addresses, card and phone numbers are matched by format. They then serve as seeds of a
-bootstrapped extraction. The word before an identifier and the identifier's shape form a lexical
-pattern. Patterns and the identifiers seen with them are a graph: a pattern is as trustworthy as
-its identifiers are on average, an identifier as its best pattern. After a few rounds over that
-graph, identifiers of trusted patterns are reported too. Only built-in functions are used.
+bootstrapped extraction. The word before an identifier, alone and together with the word after it,
+is its lexical pattern, whatever the identifier looks like. Patterns and the identifiers seen with
+them are a graph: a pattern is as trustworthy for a kind as its identifiers are on average, an
+identifier that is no seed as the patterns are that start with other words. After a few rounds over
+that graph, trusted patterns propose what they surround: it is reported too if it could be of the
+pattern's kind, such as a local number after "phone". Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -22,14 +24,26 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: Anything with a digit in it that is written as one word.
-IDENTIFIER = r"(?<![A-Za-z0-9_@%+.-])[A-Za-z_@%+.-]*+[0-9][A-Za-z0-9_@%+.-]*+(?<=[A-Za-z0-9])"
-
+#: Anything written like an identifier: a number, also in groups, or a word with a digit or an address sign in it.
+IDENTIFIER = (
+    r"(?<![A-Za-z0-9_@%+.-])(?:[(+]?+[0-9]++(?:[ ().-]{1,2}+[0-9]++)*+|[A-Za-z_%+.-]*+(?:[0-9]|(?:@| ?[(\[]at[)\]] ?)[A-Za-z0-9]))"
+    r"(?:(?:[@%+._:-]*+| ?[(\[]at[)\]] ?)[A-Za-z0-9]++)*+"
+)
 MIN_IDENTIFIER = 7
+#: What an identifier of each kind may look like where a trusted pattern announces it, in at most MAX_LOOSE characters.
+LOOSE = {
+    "email": r"^[A-Za-z0-9._%+-]+(?:@| ?[(\[]at[)\]] ?)[A-Za-z0-9][A-Za-z0-9.-]*$",
+    "ip": r"^(?:[0-9]+(?:\.[0-9]+){3,}|[0-9A-Fa-f]+:[0-9A-Fa-f:.]*:[0-9A-Fa-f:.]*)$",
+    "card": r"^[0-9](?:[ -]?[0-9]){11,18}$",
+    "phone": r"^(?![0-9]{4}-[0-9]{2}-[0-9]{2}$)[(+]?[0-9](?:[ ().-]{0,2}[0-9]){6,14}$",
+}
+MAX_LOOSE = 64
+
+PATTERN = ["before", "after"]
 ROUNDS = 3
-#: A pattern is trusted when it has this many different seeds and this confidence.
-MIN_SEEDS = 5
-TRUSTED = 0.8
+#: A pattern is trusted for a kind when it has this many different seeds of it and this confidence.
+MIN_SEEDS = 10
+TRUSTED = 0.6
 
 
 def prefix_sums(values: Column) -> Column:
@@ -58,7 +72,8 @@ def matches(text: Column, pattern: str, kind: int, valid) -> Column:
                         F.lit(kind).alias("kind"),
                         F.get(ends, i).alias("end"),
                         m.alias("word"),
-                        F.lower(F.regexp_extract(F.right(F.get(gaps, i), F.lit(40)), r"(\S+)\s*$", 1)).alias("before"),
+                        F.lower(F.regexp_extract(F.right(F.get(gaps, i), F.lit(40)), r"([\p{L}\p{N}]++)[^\p{L}\p{N}]*+$", 1)).alias("before"),
+                        F.lower(F.regexp_extract(F.left(F.get(gaps, i + 1), F.lit(40)), r"^[^\p{L}\p{N}]*+([\p{L}\p{N}]++)", 1)).alias("after"),
                     ),
                 ),
             )
@@ -70,7 +85,7 @@ def matches(text: Column, pattern: str, kind: int, valid) -> Column:
 
 
 def no_matches() -> Column:
-    return F.array().cast("array<struct<start:int,kind:int,end:int,word:string,before:string>>")
+    return F.array().cast("array<struct<start:int,kind:int,end:int,word:string,before:string,after:string>>")
 
 
 def _digits(word: Column) -> Column:
@@ -98,22 +113,34 @@ def fixed_formats(text: Column) -> Column:
     )
 
 
-def shape(word: Column) -> Column:
-    """Letters as a, digits as 9; runs of letters are shortened to one."""
-    return F.regexp_replace(F.regexp_replace(word, "[A-Za-z]+", "a"), "[0-9]", "9")
+def could_be(word: Column, kind: Column) -> Column:
+    """Whether a word may be an identifier of a kind that its surroundings announce."""
+    fits = F.lit(False)
+    for k, pattern in enumerate(LOOSE.values()):
+        fits = F.when(kind == k, word.rlike(pattern)).otherwise(fits)
+    return (F.length(word) <= MAX_LOOSE) & fits
 
 
 def trusted_patterns(edges: DataFrame) -> DataFrame:
-    """(pattern, kind) of trusted patterns, from `edges` (pattern, word, kind; kind null for words that are no seeds)."""
-    trust = edges.groupBy("word").agg(F.max(F.col("kind").isNotNull().cast("double")).alias("trust"))
-    for _ in range(ROUNDS):
-        scored = edges.join(trust, "word").groupBy("pattern").agg(
-            F.avg("trust").alias("confidence"), F.count("kind").alias("seeds"), F.mode("kind").alias("pattern_kind")
-        )
-        patterns = stage(scored.where(F.col("seeds") >= MIN_SEEDS))
-        best = F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("confidence", F.lit(0.0))))
-        trust = stage(edges.join(patterns, "pattern", "left").groupBy("word").agg(best.alias("trust")))
-    return patterns.where(F.col("confidence") >= TRUSTED).select("pattern", F.col("pattern_kind").alias("kind"))
+    """(before, after, kind, confidence) of trusted patterns, from distinct `edges` (before, after, word, kind; kind null for words that are no seeds)."""
+    seeds = [F.count_if(F.col("kind") == k) for k in range(len(KINDS))]
+    most = F.greatest(*[F.struct(n.alias("seeds"), F.lit(k).alias("kind")) for k, n in enumerate(seeds)])
+    counted = edges.groupBy(*PATTERN).agg(F.count(F.lit(1)).alias("words"), most.alias("most"))
+    patterns = stage(counted.select(*PATTERN, "words", "most.*").where(F.col("seeds") >= MIN_SEEDS))
+    proposed = edges.where("kind is null").drop("kind").join(patterns.select(*PATTERN, "kind"), PATTERN)
+    proposed = stage(proposed.where(could_be(F.col("word"), F.col("kind"))))
+    scored = patterns.withColumn("confidence", F.col("seeds") / F.col("words"))
+    for _ in range(ROUNDS - 1):
+        known = proposed.join(scored.select(*PATTERN, "confidence"), PATTERN)
+        own = known.groupBy("word", "kind", "before").agg(F.max("confidence").alias("own"))
+        total = own.groupBy("word", "kind").agg(F.sum("own").alias("total"), F.count(F.lit(1)).alias("befores"))
+        # A pattern gains nothing from words that only it, or its like, vouches for.
+        others = F.when(F.col("befores") > 1, (F.col("total") - F.col("own")) / (F.col("befores") - 1)).otherwise(0.0)
+        trust = own.join(total, ["word", "kind"]).select("word", "kind", "before", others.alias("trust"))
+        gained = proposed.join(trust, ["word", "kind", "before"]).groupBy(*PATTERN).agg(F.sum("trust").alias("gain"))
+        confidence = (F.col("seeds") + F.coalesce("gain", F.lit(0.0))) / F.col("words")
+        scored = stage(patterns.join(gained, PATTERN, "left").select(*patterns.columns, confidence.alias("confidence")))
+    return scored.where(F.col("confidence") >= TRUSTED).select(*PATTERN, "kind", "confidence")
 
 
 def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -143,17 +170,21 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         .withColumn("begins", F.min(F.when(seed, F.col("start"))).over(later))
         .where(seed | (F.coalesce("ended", F.lit(0)) <= F.col("start")) & (F.col("begins").isNull() | (F.col("begins") >= F.col("end"))))
     )
-    named = clear.where("before != ''").select(
-        "row", "start", "end", "word", F.when(seed, F.col("kind")).alias("kind"), F.concat_ws(" ", "before", shape(F.col("word"))).alias("pattern")
+    # The word before alone, and together with the word after.
+    around = F.explode(F.array(F.lit(""), "after")).alias("after")
+    named = stage(
+        clear.where("before != ''").select("row", "start", "end", "word", F.when(seed, F.col("kind")).alias("kind"), "before", around).distinct()
     )
-    named = stage(named)
-    edges = stage(named.groupBy("pattern", "word").agg(F.min("kind").alias("kind")))
+    edges = stage(named.groupBy(*PATTERN, "word").agg(F.min("kind").alias("kind")))
     added = (
         named.where("kind is null")
         .drop("kind")
-        .join(trusted_patterns(edges), "pattern")
+        .join(trusted_patterns(edges), PATTERN)
+        .where(could_be(F.col("word"), F.col("kind")))
+        .groupBy("row", "start", "end")
+        .agg(F.max(F.struct("confidence", "kind")).alias("best"))
         .groupBy("row")
-        .agg(F.collect_list(F.struct("start", "kind", "end")).alias("added"))
+        .agg(F.collect_list(F.struct("start", "best.kind", "end")).alias("added"))
     )
     plain = F.transform("base", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))
     every = rows.select("row", "id", *(["kept"] if keep else []), F.array_sort(plain).alias("base")).join(added, "row", "left")

@@ -87,6 +87,47 @@ def test_contexts_reveal_further_identifiers(spark):
     assert found[51] == []
 
 
+def test_contexts_reveal_identifiers_of_other_shapes(spark):
+    # Made-up numbers and addresses.
+    texts = [f"w{i} phone: +1 (017) 555-{7000 + i} or" for i in range(40)]
+    texts += [f"w{i} write to user{i}@mail.example soon" for i in range(40)]
+    texts += [f"w{i} host 10.0.{i}.7 is up" for i in range(40)]
+    # Any kind may follow this word, so it announces none.
+    texts += [f"see {x}" for i in range(20) for x in (f"+1 (018) 555-{7000 + i}", f"u{i}@other.example", f"10.1.{i}.7")]
+    cases = {
+        "Phone 555-771-3000, or": [(6, 3, 18)],
+        "phone (555) 771 3000 x": [(6, 3, 20)],
+        "write to jane.doe [at] mail.example now": [(9, 0, 35)],
+        "write to admin@localhost.": [(9, 0, 24)],
+        "host 2001:db8::17 is": [(5, 1, 17)],
+        "see 555-771-3000": [],
+        "phone 2024-01-05": [],
+        "phone AB1234567": [],
+        "order 555-771-3000": [],
+        "write to 5557713000": [],
+        "555-771-3000": [],
+        "555-771-3000 or": [],
+        "phone " + "1" * 5000: [],
+    }
+    docs = spark.createDataFrame(list(enumerate([*cases, *texts])), "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.found] for r in pii.find_personal_data(docs).collect()}
+    assert {text: found[i] for i, text in enumerate(cases)} == cases
+    assert all(len(found[i]) == 1 for i in range(len(cases), len(found)))
+
+
+def test_contexts_vouch_for_each_other(spark):
+    """A pattern with few seeds becomes trusted as its other words follow trusted patterns too."""
+    # Made-up numbers.
+    local = [f"555-771-{3000 + i}" for i in range(12)]
+    texts = [f"phone +1 (017) 555-{7000 + i}" for i in range(60)] + [f"phone {n}" for n in local]
+    texts += [f"{word} +1 (019) 555-{7000 + i}" for word in ("call", "model") for i in range(12)]
+    texts += [f"call {n}" for n in local] + [f"model 555-881-{3000 + i}" for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {texts[r.doc_id]: len(r.found) for r in pii.find_personal_data(docs).collect()}
+    assert all(found[f"call {n}"] == 1 for n in local)
+    assert not any(found[f"model 555-881-{3000 + i}"] for i in range(12))
+
+
 GPL2_HEADER = """ * This program is free software; you can redistribute it and/or modify
  * it under the terms of the GNU General Public License as published by
  * the Free Software Foundation; either version 2 of the License, or
