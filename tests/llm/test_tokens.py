@@ -120,6 +120,22 @@ def test_bin_completion_is_optimal_on_small_cases():
         assert sum(f.bins for f in packed) == smallest(items, 20)
 
 
+@pytest.mark.parametrize(
+    ("items", "bins"),
+    [
+        # 10 + 10 would fill a bin, but only 10 + 9, 9 + 7 + 4 and 8 + 6 + 6 need three.
+        ([10, 9, 9, 8, 7, 6, 6, 4], 3),
+        # The same, ten times over.
+        ([10, 9, 9, 8, 7, 6, 6, 4] * 10, 30),
+        ([12, 11, 8, 8, 5, 4, 4, 4, 4], 3),
+        ([20] * 1000 + [7] * 2000 + [6] * 1000, 2000),
+        ([], 0),
+    ],
+)
+def test_bin_completion_returns_to_other_fillings(items, bins):
+    assert sum(f.bins for f in bin_completion.pack(Counter(items), 20)) == bins
+
+
 def test_every_document_is_packed_without_gaps(odd_docs, tokenizer_content, library):
     got = packing.pack_documents(odd_docs, tokenizer_content, capacity=64).toPandas()
     want = Counter()
