@@ -16,11 +16,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
-#: Fillings followed for each bin, by pass; None is all.
-WIDTHS = (1, 4, None)
-#: Steps of each pass, and of looking for the fillings of one bin. They bound the time spent on
-#: proving or improving a solution; every solution found holds all items.
-SEARCH_NODES = 6_000
+#: Fillings followed for each bin (None is all) and steps, by pass. The steps, and those of looking for
+#: the fillings of one bin, bound the time spent on improving a solution; every solution found holds all items.
+PASSES = ((1, 6_000), (4, 300), (None, 300))
 FILL_STEPS = 1_000
 
 
@@ -133,9 +131,9 @@ def pack(counts: dict[int, int], capacity: int) -> list[Filling]:
                     after[length] -= n * times
                 yield after, waste + room * times, (path, Filling(tuple(sorted(held.items(), reverse=True)), times))
 
-    for width in WIDTHS:
+    for width, most_nodes in PASSES:
         stack, nodes = [branches(table, 0, (), width)] if counts else [], 0
-        while stack and bins > least and nodes < SEARCH_NODES:
+        while stack and bins > least and nodes < most_nodes:
             node = next(stack[-1], None)
             if node is None:
                 stack.pop()
