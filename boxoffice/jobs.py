@@ -11,6 +11,9 @@ to the values used by the revenue pages (organization 1, a non-admin).
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from boxoffice.plans import (
     catalog,
     doors,
     feeds,
+    history,
     integrity,
     merging,
     near_emails,
@@ -39,7 +43,7 @@ from boxoffice.plans import (
 )
 from boxoffice.schema import SNAPSHOT
 from boxoffice.sources.sink import materialize, new_output_dir, stage, write_table, write_tables
-from boxoffice.sources.snapshot import load_feed, load_tables, snapshot_row_counts, table_path
+from boxoffice.sources.snapshot import Tables, load_feed, load_tables, snapshot_row_counts, table_path
 from boxoffice.streaming import actions as stream_actions
 from boxoffice.streaming import counts as stream_counts
 from boxoffice.streaming import registration as stream_registration
@@ -452,6 +456,23 @@ def period_statistics(spark: SparkSession, base: str, out_dir: str | None = None
     return statistics.period_statistics(summaries)
 
 
+def snapshot_changes(spark: SparkSession, base: str, before: Tables, out_dir: str | None = None) -> DataFrame:
+    """Compare the tables with an earlier snapshot of them.
+
+    Writes the old and new images of all changed rows, a table each, and returns
+    one row per changed primary key."""
+    out = new_output_dir(spark, "snapshot_changes", out_dir)
+    images = history.snapshot_images(before, load_tables(spark, base))
+    changes = [history.row_changes(materialize(spark, images[spec.name], out, spec.name), spec) for spec in SNAPSHOT]
+    return reduce(DataFrame.unionByName, changes)
+
+
+def price_at_purchase(spark: SparkSession, base: str, earlier: list[tuple[dt.datetime, DataFrame]]) -> DataFrame:
+    """Every purchase line with the price valid at its time, from dated snapshots of the tiers."""
+    periods = stage(history.price_periods(earlier))
+    return history.price_at_purchase(load_tables(spark, base), periods)
+
+
 def event_search(spark: SparkSession, base: str, searches: DataFrame | None = None) -> DataFrame:
     """The ten best published events for each search text (by default the titles
     that organizers submitted, which shows them what already exists)."""

@@ -31,6 +31,7 @@ from boxoffice.schema import (
     TableSpec,
 )
 from boxoffice.schema import LONG as LONG_TYPE
+from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
 
 
@@ -151,8 +152,14 @@ def unique_violations(t: Tables) -> DataFrame:
     return _union(frames)
 
 
-def _parent_keys(t: Tables, parent: str, column: str) -> DataFrame:
-    return getattr(t, parent).select(F.col(column).alias("_parent")).dropna().distinct()
+def missing_parents(t: Tables, spec: TableSpec) -> DataFrame:
+    """(fk, missing): every value that the table's foreign keys name and no parent row has, once per key."""
+    parts = []
+    for i, fk in enumerate(spec.foreign_keys):
+        named = getattr(t, spec.name).select(F.col(fk.column).alias("missing")).dropna().distinct()
+        parents = getattr(t, fk.parent).select(F.col(fk.parent_column).alias("missing"))
+        parts.append(named.join(parents, "missing", "left_anti").select(F.lit(i).alias("fk"), "missing"))
+    return _union(parts)
 
 
 def orphan_rows(t: Tables) -> DataFrame:
@@ -210,16 +217,12 @@ def annotate(t: Tables, spec: TableSpec) -> DataFrame:
         )
         df = df.join(dups, cond, "left").drop(*[f"_u{i}_{j}" for j in range(len(columns))])
         flags.append(F.array(F.when(F.col(f"_dup{i}"), F.lit(f"unique:{key_name(columns)}"))))
+    # Stored first, so that the few missing values are joined and rows of a hot key stay where they are.
+    missing = stage(missing_parents(t, spec)) if spec.foreign_keys else None
     for i, fk in enumerate(spec.foreign_keys):
-        parents = _parent_keys(t, fk.parent, fk.parent_column).select(
-            F.col("_parent").alias(f"_p{i}"), F.lit(True).alias(f"_has{i}")
-        )
-        df = df.join(parents, F.col(fk.column) == F.col(f"_p{i}"), "left").drop(f"_p{i}")
-        flags.append(
-            F.array(
-                F.when(F.col(fk.column).isNotNull() & F.col(f"_has{i}").isNull(), F.lit(f"orphan:{fk.column}"))
-            )
-        )
+        lost = missing.filter(F.col("fk") == i).select(F.col("missing").alias(f"_lost{i}"))
+        df = df.join(lost, F.col(fk.column) == F.col(f"_lost{i}"), "left")
+        flags.append(F.array(F.when(F.col(f"_lost{i}").isNotNull(), F.lit(f"orphan:{fk.column}"))))
     reasons = F.array_sort(F.array_distinct(F.array_compact(F.concat(*flags))))
     return df.select(*spec.column_names, reasons.alias("reasons"))
 
