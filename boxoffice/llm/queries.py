@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.llm import (
@@ -34,6 +34,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def count_equal(values: str, wanted: int) -> Column:
+    """How many entries of an array column equal a value."""
+    return F.size(F.filter(values, lambda v: v == wanted)).cast("long")
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches, by integer inner product, of every twentieth embedding."""
     return topk_search.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
@@ -99,7 +104,7 @@ def find_secrets(spark: SparkSession, folder: str, ledger: str | None = None) ->
     ledger = ledger or f"{new_output_dir(spark, 'secret_ledger')}/scanned"
     found = secret_scan.scan_secrets(table(spark, folder, "documents"), ledger)
     fixed = secret_scan.FIXED_RULES
-    counts = [F.size(F.filter("found", lambda s, n=n: s.rule == n)).cast("long").alias(f"n_{r.kind}") for n, r in enumerate(fixed)]
+    counts = [count_equal("found.rule", n).alias(f"n_{r.kind}") for n, r in enumerate(fixed)]
     base = F.filter("found", lambda s: s.rule < len(fixed))
     return found.select(
         "doc_id", *counts, F.sha2(secret_scan.described(base), 256).alias("base_sha256"), secret_scan.described(F.col("found")).alias("spans")
