@@ -85,9 +85,7 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts of the fixed formats, and all spans found."""
     found = pii.find_personal_data(table(spark, folder, "documents"))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(pii.KINDS)
-    ]
+    counts = [count_equal("base.kind", k).alias(f"n_{kind}") for k, kind in enumerate(pii.KINDS)]
     base = F.sha2(pii.described(F.col("base")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, pii.described(F.col("found")).alias("spans"))
 

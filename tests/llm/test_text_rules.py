@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from boxoffice.llm import license_scan, pii, quality_rules
+from boxoffice.llm import license_scan, pii, quality_rules, queries
 
 GAP = "[^\x20\x09-\x0d]+"
 
@@ -78,6 +78,14 @@ def test_fixed_formats_match_plain_regular_expressions(spark, odd_docs):
     assert pii.find_personal_data(odd_docs.limit(0)).count() == 0
 
 
+def test_counts_of_each_fixed_format(spark, out_dir):
+    # Addresses and numbers are made up for the test.
+    texts = ["+1 555 010 9999, a@example.org, b@example.org", "10.0.0.1, 10.0.0.2, 4111 1111 1111 1111", "none", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{out_dir}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in queries.find_personal_data(spark, out_dir).collect()}
+    assert got == {0: (2, 0, 0, 1), 1: (0, 2, 1, 0), 2: (0, 0, 0, 0), 3: (0, 0, 0, 0)}
+
+
 def test_contexts_reveal_further_identifiers(spark):
     # Made-up card numbers: seeds pass the checksum, the last one does not.
     seeds = [n for n in (str(4539578763620000 + i) for i in range(200)) if luhn(n)][:12]
