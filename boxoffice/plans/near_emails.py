@@ -30,7 +30,8 @@ def mistyped_emails(emails: DataFrame) -> DataFrame:
     replaced = F.col("at") == F.col("other_at")
     swapped = (F.abs(F.col("at") - F.col("other_at")) == 1) & (F.col("gone") == F.col("other_gone"))
     added = (F.col("n") + 1 == F.col("other_n")) & (F.col("at") == 0) & (F.col("other_at") > 0)
-    found = dropped.join(other, "rest").filter((same_length & (replaced | swapped)) | added)
+    # A text becomes many rows, so even a small table of emails is too large here to be sent to every task.
+    found = dropped.join(other.hint("merge"), "rest").filter((same_length & (replaced | swapped)) | added)
     # Hashes only propose pairs; the texts decide.
     return found.filter(_left("email", "at") == _left("other_email", "other_at")).select(
         F.col("email").alias("near"), F.col("other_email").alias("far")

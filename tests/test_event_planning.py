@@ -162,6 +162,12 @@ def test_mistyped_emails(spark):
     assert len(got) == len(want) and {frozenset(r) for r in got} == want
 
 
+def test_mistyped_emails_are_not_broadcast(spark):
+    # Every text becomes many rows, which planning takes for few.
+    plan = mistyped_emails(spark.createDataFrame([("a@example.org",)], "email string"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_mistyped_accounts(spark, base):
     accounts = [a for a in load_tables(spark, base).accounts.collect() if a.email is not None]
     want = [
