@@ -20,6 +20,12 @@ def text_key(col: Column | str) -> Column:
     return F.collate(F.col(col) if isinstance(col, str) else col, COLLATION)
 
 
+def is_special(col: Column | str) -> Column:
+    """Whether a text holds anything but printable ASCII.  Texts without such
+    characters have equal keys exactly if they are equal in lower case."""
+    return (F.col(col) if isinstance(col, str) else col).rlike(r"[^\x20-\x7E]")
+
+
 def char_len(col: Column | str) -> Column:
     return F.char_length(F.col(col) if isinstance(col, str) else col)
 

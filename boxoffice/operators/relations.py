@@ -9,11 +9,12 @@ Inserts fill omitted columns with the declared defaults.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxoffice.functions.text import text_key
+from boxoffice.functions.text import is_special, text_key
 from boxoffice.operators.chain import PENDING, SUCCEEDED, registrations
 from boxoffice.schema import NOW, SNAPSHOT_BY_NAME, TableSpec
 from boxoffice.sources.sink import stage
@@ -60,17 +61,17 @@ def append_rows(
     return table.unionByName(as_table_rows(spec, rows, as_of))
 
 
-def look_up(requests: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+def look_up(requests: DataFrame, known: DataFrame, keys: list[str], spread_by: str = "request_id") -> DataFrame:
     """Left join of requests with ``known``, which holds one row per ``keys``.
 
     Stays balanced when many requests share a key or lack one.  ``known`` is
     stored first: a join right above a grouping gives Spark no shuffle of its
     own to split, so a hot key would stay in one task.  Requests without a key
-    match nothing and are spread by request_id.
+    match nothing and are spread by ``spread_by``.
     """
     stored = stage(known.withColumn("_spread", F.lit(0).cast("bigint")))
     keyless = F.concat(*[F.array(F.col(k).isNull()) for k in keys])
-    spread = F.when(F.array_contains(keyless, True), F.xxhash64("request_id")).otherwise(F.lit(0))
+    spread = F.when(F.array_contains(keyless, True), F.xxhash64(spread_by)).otherwise(F.lit(0))
     return requests.withColumn("_spread", spread).join(stored, [*keys, "_spread"], "left").drop("_spread")
 
 
@@ -82,10 +83,44 @@ def lookup_events(t: Tables, requests: DataFrame) -> DataFrame:
     )
 
 
-def email_in_use(t: Tables, requests: DataFrame, key: str = "_email") -> DataFrame:
-    """Requests with ``email_used``: an account holds the email in column ``key``
-    (a text key), ignoring case and accents."""
-    used = t.accounts.select(text_key("email").alias(key)).dropna().distinct().withColumn("email_used", F.lit(True))
+def special_text_keys(*texts: DataFrame) -> DataFrame | None:
+    """Plain strings that stand for the text keys of special texts: one row (text, plain_key) for each.
+
+    ``texts`` hold nothing but the columns of texts to be compared.  Keys compared
+    under a collation are slow to sort and group, so this does it only where
+    lower case does not decide: a special text gets the lower-case text it
+    equals, if there is one, else the first of the special texts it equals.
+    Returns None if no text is special.
+    """
+    every = reduce(DataFrame.union, [df.select(F.explode(F.array(*df.columns)).alias("text")) for df in texts])
+    special = stage(every.filter(is_special("text")).distinct())
+    if special.isEmpty():
+        return None
+    special = special.withColumn("alike", text_key("text"))
+    groups = stage(special.groupBy("alike").agg(F.min("text").alias("first")))
+    others = every.filter(~is_special("text")).select(F.lower("text").alias("lowered")).distinct()
+    equal = stage(others.withColumn("alike", text_key("lowered")).join(groups.select("alike"), "alike", "left_semi"))
+    keys = groups.join(equal, "alike", "left").select("alike", F.coalesce("lowered", "first").alias("plain_key"))
+    return stage(special.join(keys, "alike").select("text", "plain_key"))
+
+
+def with_plain_key(df: DataFrame, text: str, key: str, special: DataFrame | None, spread_by: str) -> DataFrame:
+    """``df`` with the column ``key``: a plain string, equal for texts whose text keys are equal.
+
+    ``special`` comes from :func:`special_text_keys`."""
+    if special is None:
+        return df.withColumn(key, F.lower(text))
+    found = look_up(df.withColumn("_text", F.when(is_special(text), F.col(text))), special.toDF("_text", key), ["_text"], spread_by)
+    return found.withColumn(key, F.coalesce(key, F.lower(text))).drop("_text")
+
+
+def email_in_use(t: Tables, requests: DataFrame, key: str = "_email", held: DataFrame | None = None) -> DataFrame:
+    """Requests with ``email_used``: an account holds the email in column ``key``,
+    ignoring case and accents.
+
+    ``held`` has the accounts' emails in the same form as ``key``; by default both are text keys."""
+    held = t.accounts.select(text_key("email").alias(key)) if held is None else held
+    used = held.dropna().distinct().withColumn("email_used", F.lit(True))
     return look_up(requests, used, [key]).withColumn("email_used", F.coalesce(F.col("email_used"), F.lit(False)))
 
 

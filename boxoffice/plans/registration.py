@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.functions.labels import DATE_RECEIPT, date_label, payment_label
 from boxoffice.functions.money import ledger_fee
-from boxoffice.functions.text import char_len, text_key
+from boxoffice.functions.text import char_len
 from boxoffice.operators.chain import first_ticket
 from boxoffice.operators.ids import assign_ids, drop_replays, last_id
 from boxoffice.operators.relations import (
@@ -48,6 +48,8 @@ from boxoffice.operators.relations import (
     holds_event,
     look_up,
     payment_route,
+    special_text_keys,
+    with_plain_key,
 )
 from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables
@@ -125,14 +127,19 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
     ``created_seq`` (account created by this or an earlier request),
     ``email_taken`` (email held when this request is handled).
     """
-    req = req.withColumn("_sid", text_key("student_id")).withColumn("_email", text_key("email"))
+    held = t.accounts.select("user_id", "student_id", "email")
+    # Plain keys, as every step from here on groups or joins by them.
+    special = special_text_keys(*[df.select("student_id", "email") for df in (req, held)])
+    req = with_plain_key(req, "student_id", "_sid", special, "request_id")
+    req = with_plain_key(req, "email", "_email", special, "request_id")
     snap_students = (
-        t.accounts.filter(F.col("student_id").isNotNull())
-        .groupBy(text_key("student_id").alias("_sid"))
+        with_plain_key(held.filter(F.col("student_id").isNotNull()), "student_id", "_sid", special, "user_id")
+        .groupBy("_sid")
         .agg(F.min("user_id").alias("snap_user"))
     )
+    held_emails = with_plain_key(held, "email", "_email", special, "user_id").select("_email")
     # Computed once: both the account claims and the final labels read it.
-    req = stage(email_in_use(t, look_up(req, snap_students, ["_sid"]), "_email"))
+    req = stage(email_in_use(t, look_up(req, snap_students, ["_sid"]), "_email", held_emails))
     complete = F.col("full_name").isNotNull() & F.col("email").isNotNull() & F.col("student_id").isNotNull()
     candidates = req.filter(
         complete & eligible & F.col("snap_user").isNull() & ~F.col("email_used") & _lengths_ok()
