@@ -25,7 +25,9 @@ requests:
 
 Every step is a join or grouped reduction keyed by student id, email,
 event or (account, event); none collects a group into one task, also when
-one event or email draws most requests or most lack one.
+one event or email draws most requests or most lack one.  The steps carry
+keys and flags only; the requests' texts are stored once and joined to the
+outcomes at the end, as rewriting them at every step takes most of the time.
 """
 
 from __future__ import annotations
@@ -103,7 +105,7 @@ def greedy_claims(edges: DataFrame) -> DataFrame:
 class Students:
     """Per request: its keys, the account it resolves to and the new accounts."""
 
-    requests: DataFrame  # requests with resolution columns
+    requests: DataFrame  # requests with resolution columns, without their texts
     created: DataFrame  # seq, user_id, full_name, email, student_id, requested_at of new accounts
 
 
@@ -115,23 +117,36 @@ def _lengths_ok() -> Column:
     )
 
 
+def _complete() -> Column:
+    return F.col("full_name").isNotNull() & F.col("email").isNotNull() & F.col("student_id").isNotNull()
+
+
 def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Students:
     """Resolve each request's student to an existing or newly created account.
 
-    ``req`` holds seq, full_name, email, student_id and any other columns;
+    ``req`` holds request_id, seq, full_name, email, student_id, requested_at and
+    any other columns, and is read several times, so it should be stored;
     ``eligible`` marks the requests that would create an account for an
     unknown student if its email is free (complete, valid, and passing
     every request-local check that comes before account creation).
 
     Added columns: ``snap_user`` (existing account), ``new_user`` and
     ``created_seq`` (account created by this or an earlier request),
-    ``email_taken`` (email held when this request is handled).
+    ``email_taken`` (email held when this request is handled), ``complete``
+    and ``lengths_ok`` (the student's texts are all there, and short enough).
+    The texts themselves are left out.
     """
     held = t.accounts.select("user_id", "student_id", "email")
     # Plain keys, as every step from here on groups or joins by them.
     special = special_text_keys(*[df.select("student_id", "email") for df in (req, held)])
-    req = with_plain_key(req, "student_id", "_sid", special, "request_id")
-    req = with_plain_key(req, "email", "_email", special, "request_id")
+    asked = req.select(
+        *[c for c in req.columns if c not in ("full_name", "requested_at")],
+        _complete().alias("complete"),
+        _lengths_ok().alias("lengths_ok"),
+        (_complete() & eligible & _lengths_ok()).alias("_may_claim"),
+    )
+    asked = with_plain_key(asked, "student_id", "_sid", special, "request_id").drop("student_id")
+    asked = with_plain_key(asked, "email", "_email", special, "request_id").drop("email")
     snap_students = (
         with_plain_key(held.filter(F.col("student_id").isNotNull()), "student_id", "_sid", special, "user_id")
         .groupBy("_sid")
@@ -139,11 +154,8 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
     )
     held_emails = with_plain_key(held, "email", "_email", special, "user_id").select("_email")
     # Computed once: both the account claims and the final labels read it.
-    req = stage(email_in_use(t, look_up(req, snap_students, ["_sid"]), "_email", held_emails))
-    complete = F.col("full_name").isNotNull() & F.col("email").isNotNull() & F.col("student_id").isNotNull()
-    candidates = req.filter(
-        complete & eligible & F.col("snap_user").isNull() & ~F.col("email_used") & _lengths_ok()
-    )
+    asked = stage(email_in_use(t, look_up(asked, snap_students, ["_sid"]), "_email", held_emails))
+    candidates = asked.filter(F.col("_may_claim") & F.col("snap_user").isNull() & ~F.col("email_used"))
     # Repeats of one (student id, email) pair after its first request never claim anything.
     edges = candidates.groupBy(F.col("_sid").alias("a"), F.col("_email").alias("b")).agg(F.min("seq").alias("seq"))
     winners = greedy_claims(edges)
@@ -151,8 +163,8 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
 
     by_sid = winners.select(F.col("a").alias("_sid"), F.col("seq").alias("created_seq"), "new_user")
     by_email = winners.select(F.col("b").alias("_email"), F.col("seq").alias("_email_claimed_seq"))
-    req = (
-        look_up(look_up(req, by_sid, ["_sid"]), by_email, ["_email"])
+    asked = (
+        look_up(look_up(asked, by_sid, ["_sid"]).drop("_sid"), by_email, ["_email"])
         .withColumn(
             "created_seq",
             F.when(F.col("created_seq") <= F.col("seq"), F.col("created_seq")),
@@ -162,13 +174,12 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
             "email_taken",
             F.col("email_used") | F.coalesce(F.col("_email_claimed_seq") < F.col("seq"), F.lit(False)),
         )
-        .withColumn("lengths_ok", _lengths_ok())
-        .drop("email_used", "_email_claimed_seq")
+        .drop("email_used", "_email", "_email_claimed_seq", "_may_claim")
     )
-    created = req.filter(F.col("created_seq") == F.col("seq")).select(
-        "seq", F.col("new_user").alias("user_id"), "full_name", "email", "student_id", "requested_at"
+    created = req.join(winners.select("seq", F.col("new_user").alias("user_id")), "seq").select(
+        "seq", "user_id", "full_name", "email", "student_id", "requested_at"
     )
-    return Students(req, created)
+    return Students(asked, created)
 
 
 def resolve_students(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -177,12 +188,12 @@ def resolve_students(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFra
     Returns (outcomes, new accounts); outcomes are request_id, outcome
     (INVALID_FIELD, EXISTING, EMAIL_TAKEN or CREATED) and user_id.
     """
-    req = drop_replays(requests).withColumn("seq", F.col("request_id"))
+    columns = ["request_id", "full_name", "email", "student_id", "requested_at"]
+    req = stage(drop_replays(requests.select(columns)).withColumn("seq", F.col("request_id")))
     st = resolve_student_accounts(t, req, F.lit(True))
     r = st.requests
-    complete = F.col("full_name").isNotNull() & F.col("email").isNotNull() & F.col("student_id").isNotNull()
     outcome = (
-        F.when(~complete, F.lit("INVALID_FIELD"))
+        F.when(~F.col("complete"), F.lit("INVALID_FIELD"))
         .when(F.col("snap_user").isNotNull(), F.lit("EXISTING"))
         .when(F.col("created_seq") < F.col("seq"), F.lit("EXISTING"))
         .when(F.col("created_seq") == F.col("seq"), F.lit("CREATED"))
@@ -215,25 +226,24 @@ def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = No
     ``seq`` gives the handling order (default: request_id) and must be
     unique per request.
     """
-    req = drop_replays(requests).withColumn("seq", F.col("request_id") if seq is None else seq)
+    submitted = stage(drop_replays(requests).withColumn("seq", F.col("request_id") if seq is None else seq))
     # Events and their tiers in one small table, so that requests are joined once.
     events = t.event_listings.select("event_id").dropna().distinct().withColumn("event_found", F.lit(True))
     tiers = first_ticket(t).select("event_id", "ticket_id", "price_cents")
-    req = look_up(req, events.join(tiers, "event_id", "full"), ["event_id"])
-    complete = (
-        F.col("event_id").isNotNull()
-        & F.col("full_name").isNotNull()
-        & F.col("email").isNotNull()
-        & F.col("student_id").isNotNull()
+    req = submitted.select(
+        "request_id", "seq", "event_id", "full_name", "email", "student_id", "requested_at",
+        (char_len("email") <= MAX_ORDER_EMAIL).alias("order_email_ok"),
     )
+    req = look_up(req, events.join(tiers, "event_id", "full"), ["event_id"])
     found = F.coalesce(F.col("event_found"), F.lit(False))
     has_tier = F.col("ticket_id").isNotNull()
-    st = resolve_student_accounts(t, req, complete & found & has_tier)
+    st = resolve_student_accounts(t, req, F.col("event_id").isNotNull() & found & has_tier)
+    complete = F.col("event_id").isNotNull() & F.col("complete")
     # The purchase history is cut to the events and accounts asked for, so the requests are read several times.
     r = stage(st.requests.withColumn("user_id", F.coalesce(F.col("snap_user"), F.col("new_user"))))
     r = stage(holds_event(t, r))
     resolved = complete & found & F.col("user_id").isNotNull()
-    sellable = resolved & ~F.col("holds_event") & has_tier & (char_len("email") <= MAX_ORDER_EMAIL)
+    sellable = resolved & ~F.col("holds_event") & has_tier & F.col("order_email_ok")
     first_sale = r.filter(sellable).groupBy("user_id", "event_id").agg(F.min("seq").alias("_first_sale"))
     r = look_up(r, first_sale, ["user_id", "event_id"])
 
@@ -245,12 +255,20 @@ def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = No
         .when(F.col("user_id").isNull() & ~has_tier, F.lit("NO_TICKET"))
         .when(F.col("holds_event") | (F.col("_first_sale") < F.col("seq")), F.lit("ALREADY_REGISTERED"))
         .when(~has_tier, F.lit("NO_TICKET"))
-        .when(char_len("email") > MAX_ORDER_EMAIL, F.lit("INVALID_FIELD"))
+        .when(~F.col("order_email_ok"), F.lit("INVALID_FIELD"))
         .when(F.col("_first_sale") == F.col("seq"), F.lit("ACCEPTED"))
     )
     accepted = outcome == "ACCEPTED"
+    decided = r.select(
+        F.col("request_id").alias("_request"),
+        outcome.alias("outcome"),
+        F.when(accepted, F.col("user_id")).alias("user_id"),
+        (accepted & F.coalesce(F.col("created_seq") == F.col("seq"), F.lit(False))).alias("is_new_user"),
+        F.when(accepted, F.col("ticket_id")).alias("ticket_id"),
+        F.when(accepted, F.col("price_cents")).alias("price_cents"),
+    )
     provider, status = payment_route(F.col("payment_method"))
-    return r.select(
+    return submitted.join(decided, F.col("request_id").eqNullSafe(F.col("_request"))).select(
         "seq",
         "request_id",
         "requested_at",
@@ -260,13 +278,13 @@ def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = No
         "email",
         "student_id",
         "payment_method",
-        outcome.alias("outcome"),
-        F.when(accepted, F.col("user_id")).alias("user_id"),
-        (accepted & F.coalesce(F.col("created_seq") == F.col("seq"), F.lit(False))).alias("is_new_user"),
-        F.when(accepted, F.col("ticket_id")).alias("ticket_id"),
-        F.when(accepted, F.col("price_cents")).alias("price_cents"),
-        F.when(accepted, status).alias("payment_status"),
-        F.when(accepted, provider).alias("provider"),
+        "outcome",
+        "user_id",
+        "is_new_user",
+        "ticket_id",
+        "price_cents",
+        F.when(F.col("outcome") == "ACCEPTED", status).alias("payment_status"),
+        F.when(F.col("outcome") == "ACCEPTED", provider).alias("provider"),
     )
 
 

@@ -169,3 +169,10 @@ def test_receipts_and_summary_equal_one_by_one(spark, folder):
         for r in registration.outcome_summary(done.decisions).collect()
     }
     assert got_summary == summary
+
+
+def test_requests_leave_their_texts_behind_while_accounts_are_resolved(spark, sf001):
+    requests = load_feed(spark, sf001, "registration_requests").withColumn("seq", F.col("request_id"))
+    found = registration.resolve_student_accounts(load_tables(spark, sf001), requests, F.lit(True))
+    assert not {"full_name", "email", "student_id"} & set(found.requests.columns)
+    assert found.requests.count() == requests.count()
