@@ -59,6 +59,12 @@ class Encoder:
         self.cache[piece] = number
         return number
 
+    def forget(self) -> None:
+        """Drop all pieces met so far but the frequent words; they are merged again when they return."""
+        self.cache = {}
+        del self.known_ends[self.known + 1 :]
+        del self.known_ids[self.known_ends[-1] :]
+
     def _study(self, block: Block) -> None:
         at = block.at.tolist()
         self.seen.update(map(block.data.__getitem__, map(slice, at[:-1], at[1:])))
@@ -82,7 +88,8 @@ class Encoder:
                 n = get(piece)
                 found.append(self._number(piece) if n is None else n)
             number[unknown] = found
-            flat, ends = np.array(self.known_ids, np.int32), np.array(self.known_ends)
+            # Views, which must be gone before the arrays grow again.
+            flat, ends = np.asarray(self.known_ids), np.asarray(self.known_ends)
             size = np.diff(ends)[number]
             special = np.flatnonzero(block.special >= 0)
             size[special] = 1
@@ -90,10 +97,9 @@ class Encoder:
             ids[(np.cumsum(size) - size)[special]] = block.special[special]
             parts.append(ids)
             sizes += np.bincount(block.rows, size, len(texts)).astype(np.int64)
+            del flat, ends
             if len(self.cache) > CACHED_PIECES or len(self.known_ids) > 16 * CACHED_PIECES:
-                self.cache.clear()
-                del self.known_ends[self.known + 1 :]
-                del self.known_ids[self.known_ends[-1] :]
+                self.forget()
         return np.concatenate(parts) if parts else np.zeros(0, np.int32), sizes
 
 

@@ -58,6 +58,9 @@ def token_pieces(
                 columns = [part.column(0).take(pa.array(owner)), *map(pa.array, zip(*out, strict=True))]
                 columns[1] = columns[1].cast(pa.int32())
                 yield pa.RecordBatch.from_arrays(columns, [id_col, "piece", "start", "length", "ids_crc32"])
+        # The worker stays for later tasks of any kind, which need this memory.
+        encoder.forget()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(cut, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, {PIECES}")
 

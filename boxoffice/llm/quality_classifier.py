@@ -218,5 +218,7 @@ def keep_good(docs: DataFrame, model: Model, threshold: float, *, text_col: str
         for batch in batches:
             texts = pc.fill_null(batch.column(place), "")
             yield batch.filter(pa.array([sent.value.score(x) >= threshold for x in indicators(texts)], pa.bool_()))
+        # Whole rows take much memory, which the worker would keep for its next task.
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, docs.schema)

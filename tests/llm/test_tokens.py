@@ -150,3 +150,26 @@ def test_every_document_is_packed_without_gaps(odd_docs, tokenizer_content, libr
         assert own.offset.tolist() == (own.length.cumsum() - own.length).tolist()
         assert own.length.sum() <= 64
     assert packing.pack_documents(odd_docs.limit(0), tokenizer_content).count() == 0
+
+
+def test_packing_leaves_no_pieces_of_earlier_texts_in_memory(spark, tokenizer_content, library):
+    docs = spark.createDataFrame([(i, f"xq{i}zv wj{i * i}") for i in range(300)], "doc_id long, text string").coalesce(1)
+    path = tokenizer_content
+
+    def kept(batches):
+        # Runs in the worker that the packing used, or in a new one.
+        yield from (pa.RecordBatch.from_arrays([pa.array([len(packing._encoder(path).cache)])], ["n"]) for _ in batches)
+
+    packing.token_pieces(docs, tokenizer_content, 1024, 2).collect()
+    assert [r.n for r in docs.mapInArrow(kept, "n long").collect()] == [0]
+
+
+def test_encoder_encodes_the_same_after_forgetting(tokenizer_content, library):
+    encoder = bpe_codec.learned_encoder(tokenizer_content)
+    text = "some words, qzxv 123 and <|endoftext|> more"
+    for _ in range(2):
+        ids, sizes = encoder.encode(pa.array([text]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+        assert sizes.tolist() == [len(ids)]
+        encoder.forget()
+        assert not encoder.cache
