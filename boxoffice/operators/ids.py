@@ -28,6 +28,17 @@ def drop_replays(requests: DataFrame, key: str = "request_id") -> DataFrame:
     return requests.dropDuplicates([key])
 
 
+def store_once_each(requests: DataFrame, key: str = "request_id") -> DataFrame:
+    """``requests`` without replays, stored.
+
+    Grouping rows that hold texts means sorting them all, so only the rows of
+    ids that come repeatedly are grouped. ``requests`` is read several times."""
+    repeated = stage(requests.groupBy(F.col(key).alias("_again")).count().filter("count > 1").select("_again"))
+    again = F.col(key).eqNullSafe(F.col("_again"))
+    single = requests.join(repeated, again, "left_anti")
+    return stage(single.unionByName(drop_replays(requests.join(repeated, again, "left_semi"), key)))
+
+
 def last_id(t: Tables, table: str, named: DataFrame | None = None) -> int:
     """Largest key of ``table`` in use, 0 if there is none (a single scalar).
 

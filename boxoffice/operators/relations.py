@@ -61,15 +61,21 @@ def append_rows(
     return table.unionByName(as_table_rows(spec, rows, as_of))
 
 
-def look_up(requests: DataFrame, known: DataFrame, keys: list[str], spread_by: str = "request_id") -> DataFrame:
+def look_up(
+    requests: DataFrame, known: DataFrame, keys: list[str], spread_by: str = "request_id", hashed: bool = False
+) -> DataFrame:
     """Left join of requests with ``known``, which holds one row per ``keys``.
 
     Stays balanced when many requests share a key or lack one.  ``known`` is
     stored first: a join right above a grouping gives Spark no shuffle of its
     own to split, so a hot key would stay in one task.  Requests without a key
-    match nothing and are spread by ``spread_by``.
+    match nothing and are spread by ``spread_by``.  With ``hashed``, for a large
+    ``known``, each task looks its part of it up in memory instead of sorting
+    the requests.
     """
     stored = stage(known.withColumn("_spread", F.lit(0).cast("bigint")))
+    if hashed:
+        stored = stored.hint("shuffle_hash")
     keyless = F.concat(*[F.array(F.col(k).isNull()) for k in keys])
     spread = F.when(F.array_contains(keyless, True), F.xxhash64(spread_by)).otherwise(F.lit(0))
     return requests.withColumn("_spread", spread).join(stored, [*keys, "_spread"], "left").drop("_spread")
@@ -119,12 +125,13 @@ def email_in_use(t: Tables, requests: DataFrame, key: str = "_email", held: Data
     ignoring case and accents.
 
     ``held`` has the accounts' emails in the same form as ``key``; by default both are text keys."""
-    held = t.accounts.select(text_key("email").alias(key)) if held is None else held
+    plain = held is not None
+    held = held if plain else t.accounts.select(text_key("email").alias(key))
     used = held.dropna().distinct().withColumn("email_used", F.lit(True))
-    return look_up(requests, used, [key]).withColumn("email_used", F.coalesce(F.col("email_used"), F.lit(False)))
+    return look_up(requests, used, [key], hashed=plain).withColumn("email_used", F.coalesce(F.col("email_used"), F.lit(False)))
 
 
-def holds_event(t: Tables, requests: DataFrame) -> DataFrame:
+def holds_event(t: Tables, requests: DataFrame, spread_by: str = "request_id") -> DataFrame:
     """Requests with ``holds_event``: account ``user_id`` already buys a line of ``event_id``.
 
     Only the purchase history of the requests' own events and accounts is read.
@@ -142,7 +149,7 @@ def holds_event(t: Tables, requests: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("holds_event", F.lit(True))
     )
-    return look_up(requests, held, ["user_id", "event_id"]).withColumn(
+    return look_up(requests, held, ["user_id", "event_id"], spread_by).withColumn(
         "holds_event", F.coalesce(F.col("holds_event"), F.lit(False))
     )
 

@@ -42,7 +42,7 @@ from boxoffice.functions.labels import DATE_RECEIPT, date_label, payment_label
 from boxoffice.functions.money import ledger_fee
 from boxoffice.functions.text import char_len
 from boxoffice.operators.chain import first_ticket
-from boxoffice.operators.ids import assign_ids, drop_replays, last_id
+from boxoffice.operators.ids import assign_ids, last_id, store_once_each
 from boxoffice.operators.relations import (
     CASH_METHOD,
     as_table_rows,
@@ -70,6 +70,9 @@ OUTCOME_COLUMNS = [
     "request_id", "outcome", "user_id", "is_new_user", "order_id", "ticket_id", "price_cents", "payment_status",
 ]
 
+# Keys of the rows that an accepted request appends.
+NEW_IDS = ["order_id", "order_item_id", "payment_id", "revenue_id"]
+
 
 def greedy_claims(edges: DataFrame) -> DataFrame:
     """Greedy matching of ``edges`` (seq, a, b) taken in ``seq`` order.
@@ -121,24 +124,24 @@ def _complete() -> Column:
     return F.col("full_name").isNotNull() & F.col("email").isNotNull() & F.col("student_id").isNotNull()
 
 
-def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Students:
+def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column, texts: DataFrame | None = None) -> Students:
     """Resolve each request's student to an existing or newly created account.
 
     ``req`` holds request_id, seq, full_name, email, student_id, requested_at and
-    any other columns, and is read several times, so it should be stored;
-    ``eligible`` marks the requests that would create an account for an
-    unknown student if its email is free (complete, valid, and passing
-    every request-local check that comes before account creation).
+    any other columns; ``texts``, if given, holds the same student ids and emails
+    and is quicker to read.  ``eligible`` marks the requests that would create an
+    account for an unknown student if its email is free (complete, valid, and
+    passing every request-local check that comes before account creation).
 
     Added columns: ``snap_user`` (existing account), ``new_user`` and
     ``created_seq`` (account created by this or an earlier request),
-    ``email_taken`` (email held when this request is handled), ``complete``
-    and ``lengths_ok`` (the student's texts are all there, and short enough).
-    The texts themselves are left out.
+    ``email_taken`` (for a student without an existing account: email held when
+    this request is handled), ``complete`` and ``lengths_ok`` (the student's texts
+    are all there, and short enough).  The texts themselves are left out.
     """
     held = t.accounts.select("user_id", "student_id", "email")
     # Plain keys, as every step from here on groups or joins by them.
-    special = special_text_keys(*[df.select("student_id", "email") for df in (req, held)])
+    special = special_text_keys(*[df.select("student_id", "email") for df in (req if texts is None else texts, held)])
     asked = req.select(
         *[c for c in req.columns if c not in ("full_name", "requested_at")],
         _complete().alias("complete"),
@@ -153,9 +156,13 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
         .agg(F.min("user_id").alias("snap_user"))
     )
     held_emails = with_plain_key(held, "email", "_email", special, "user_id").select("_email")
-    # Computed once: both the account claims and the final labels read it.
-    asked = stage(email_in_use(t, look_up(asked, snap_students, ["_sid"]), "_email", held_emails))
-    candidates = asked.filter(F.col("_may_claim") & F.col("snap_user").isNull() & ~F.col("email_used"))
+    asked = look_up(asked, snap_students, ["_sid"], hashed=True)
+    unknown = F.col("snap_user").isNull()
+    # Emails matter only for students without an account, so the others skip the steps below.
+    asked = stage(asked.withColumns({c: F.when(unknown, F.col(c)) for c in ("_sid", "_email")}))
+    known = asked.filter(~unknown).drop("_sid", "_email", "_may_claim")
+    newcomers = stage(email_in_use(t, asked.filter(unknown), "_email", held_emails))
+    candidates = newcomers.filter(F.col("_may_claim") & ~F.col("email_used"))
     # Repeats of one (student id, email) pair after its first request never claim anything.
     edges = candidates.groupBy(F.col("_sid").alias("a"), F.col("_email").alias("b")).agg(F.min("seq").alias("seq"))
     winners = greedy_claims(edges)
@@ -163,8 +170,9 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
 
     by_sid = winners.select(F.col("a").alias("_sid"), F.col("seq").alias("created_seq"), "new_user")
     by_email = winners.select(F.col("b").alias("_email"), F.col("seq").alias("_email_claimed_seq"))
-    asked = (
-        look_up(look_up(asked, by_sid, ["_sid"]).drop("_sid"), by_email, ["_email"])
+    newcomers = look_up(newcomers, by_sid, ["_sid"], hashed=True).drop("_sid")
+    newcomers = (
+        look_up(newcomers, by_email, ["_email"], hashed=True)
         .withColumn(
             "created_seq",
             F.when(F.col("created_seq") <= F.col("seq"), F.col("created_seq")),
@@ -179,7 +187,7 @@ def resolve_student_accounts(t: Tables, req: DataFrame, eligible: Column) -> Stu
     created = req.join(winners.select("seq", F.col("new_user").alias("user_id")), "seq").select(
         "seq", "user_id", "full_name", "email", "student_id", "requested_at"
     )
-    return Students(asked, created)
+    return Students(newcomers.unionByName(known, allowMissingColumns=True), created)
 
 
 def resolve_students(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -189,7 +197,7 @@ def resolve_students(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFra
     (INVALID_FIELD, EXISTING, EMAIL_TAKEN or CREATED) and user_id.
     """
     columns = ["request_id", "full_name", "email", "student_id", "requested_at"]
-    req = stage(drop_replays(requests.select(columns)).withColumn("seq", F.col("request_id")))
+    req = store_once_each(requests.select(columns)).withColumn("seq", F.col("request_id"))
     st = resolve_student_accounts(t, req, F.lit(True))
     r = st.requests
     outcome = (
@@ -220,13 +228,8 @@ class Registration:
     appended: dict[str, DataFrame]  # only the new rows, per table
 
 
-def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = None) -> DataFrame:
-    """Label every request with its outcome, account, tier and price.
-
-    ``seq`` gives the handling order (default: request_id) and must be
-    unique per request.
-    """
-    submitted = stage(drop_replays(requests).withColumn("seq", F.col("request_id") if seq is None else seq))
+def _label(t: Tables, submitted: DataFrame) -> DataFrame:
+    """Outcome, account, tier and price of every request, without the requests' texts."""
     # Events and their tiers in one small table, so that requests are joined once.
     events = t.event_listings.select("event_id").dropna().distinct().withColumn("event_found", F.lit(True))
     tiers = first_ticket(t).select("event_id", "ticket_id", "price_cents")
@@ -237,15 +240,17 @@ def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = No
     req = look_up(req, events.join(tiers, "event_id", "full"), ["event_id"])
     found = F.coalesce(F.col("event_found"), F.lit(False))
     has_tier = F.col("ticket_id").isNotNull()
-    st = resolve_student_accounts(t, req, F.col("event_id").isNotNull() & found & has_tier)
+    st = resolve_student_accounts(t, req, F.col("event_id").isNotNull() & found & has_tier, submitted)
     complete = F.col("event_id").isNotNull() & F.col("complete")
-    # The purchase history is cut to the events and accounts asked for, so the requests are read several times.
     r = stage(st.requests.withColumn("user_id", F.coalesce(F.col("snap_user"), F.col("new_user"))))
-    r = stage(holds_event(t, r))
-    resolved = complete & found & F.col("user_id").isNotNull()
-    sellable = resolved & ~F.col("holds_event") & has_tier & F.col("order_email_ok")
-    first_sale = r.filter(sellable).groupBy("user_id", "event_id").agg(F.min("seq").alias("_first_sale"))
-    r = look_up(r, first_sale, ["user_id", "event_id"])
+    # What is held and who comes first depend on student and event alone: both are found once per pair.
+    sellable = has_tier & F.col("order_email_ok")
+    pairs = stage(
+        r.filter(complete & found & F.col("user_id").isNotNull())
+        .groupBy("user_id", "event_id")
+        .agg(F.min(F.when(sellable, F.col("seq"))).alias("_first_sale"))
+    )
+    r = look_up(r, holds_event(t, pairs, "user_id"), ["user_id", "event_id"], hashed=True)
 
     outcome = (
         F.when(~complete, F.lit("INVALID_FIELD"))
@@ -259,16 +264,27 @@ def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = No
         .when(F.col("_first_sale") == F.col("seq"), F.lit("ACCEPTED"))
     )
     accepted = outcome == "ACCEPTED"
-    decided = r.select(
+    return r.select(
         F.col("request_id").alias("_request"),
+        F.col("seq").alias("_seq"),
         outcome.alias("outcome"),
         F.when(accepted, F.col("user_id")).alias("user_id"),
         (accepted & F.coalesce(F.col("created_seq") == F.col("seq"), F.lit(False))).alias("is_new_user"),
         F.when(accepted, F.col("ticket_id")).alias("ticket_id"),
         F.when(accepted, F.col("price_cents")).alias("price_cents"),
     )
+
+
+def _store_requests(requests: DataFrame, seq: Column | None) -> DataFrame:
+    numbered = requests.withColumn("seq", F.col("request_id") if seq is None else seq)
+    return store_once_each(numbered)
+
+
+def _with_requests(submitted: DataFrame, labels: DataFrame) -> DataFrame:
+    """The requests as submitted, with their labels and how the accepted ones are paid."""
     provider, status = payment_route(F.col("payment_method"))
-    return submitted.join(decided, F.col("request_id").eqNullSafe(F.col("_request"))).select(
+    more = [c for c in labels.columns if c in NEW_IDS]
+    return submitted.join(labels, F.col("request_id").eqNullSafe(F.col("_request"))).select(
         "seq",
         "request_id",
         "requested_at",
@@ -285,34 +301,41 @@ def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = No
         "price_cents",
         F.when(F.col("outcome") == "ACCEPTED", status).alias("payment_status"),
         F.when(F.col("outcome") == "ACCEPTED", provider).alias("provider"),
+        *more,
     )
 
 
+def decide_registrations(t: Tables, requests: DataFrame, seq: Column | None = None) -> DataFrame:
+    """Label every request with its outcome, account, tier and price.
+
+    ``seq`` gives the handling order (default: request_id) and must be
+    unique per request.  ``requests`` is read several times.
+    """
+    submitted = _store_requests(requests, seq)
+    return _with_requests(submitted, _label(t, submitted))
+
+
 def register_attendees(
     t: Tables, requests: DataFrame, seq: Column | None = None, named_orders: DataFrame | None = None
 ) -> Registration:
     """Decide every request, give accepted ones new ids and append their rows.
 
     New orders get none of the ids in ``named_orders`` (order_id)."""
-    decided = stage(decide_registrations(t, requests, seq))
-    accepted = decided.filter(F.col("outcome") == "ACCEPTED")
-    numbered = assign_ids(accepted, ["seq"], "_n", 0)
-    order_base = last_id(t, "purchases", named_orders)
-    item_base = last_id(t, "purchase_lines")
-    payment_base = last_id(t, "payments")
-    fee_base = last_id(t, "fee_ledger")
-    sold = stage(numbered.select(
-        "*",
-        (F.lit(order_base) + F.col("_n")).alias("order_id"),
-        (F.lit(item_base) + F.col("_n")).alias("order_item_id"),
-        (F.lit(payment_base) + F.col("_n")).alias("payment_id"),
-        (F.lit(fee_base) + F.col("_n")).alias("revenue_id"),
-    ))
-    rejected = decided.filter(F.col("outcome") != "ACCEPTED").select(
-        "*",
-        *[F.lit(None).cast("bigint").alias(c) for c in ("_n", "order_id", "order_item_id", "payment_id", "revenue_id")],
-    )
-    decisions = sold.unionByName(rejected).drop("_n")
+    submitted = _store_requests(requests, seq)
+    labels = stage(_label(t, submitted))
+    accepted = F.col("outcome") == "ACCEPTED"
+    # Numbered before the requests' texts are joined, so that these move once.
+    numbered = assign_ids(labels.filter(accepted), ["_seq"], "_n", 0)
+    last = {
+        "order_id": last_id(t, "purchases", named_orders),
+        "order_item_id": last_id(t, "purchase_lines"),
+        "payment_id": last_id(t, "payments"),
+        "revenue_id": last_id(t, "fee_ledger"),
+    }
+    sold = numbered.select("*", *[(F.lit(last[c]) + F.col("_n")).alias(c) for c in NEW_IDS]).drop("_n")
+    rejected = labels.filter(~accepted)
+    decisions = stage(_with_requests(submitted, sold.unionByName(rejected, allowMissingColumns=True)))
+    sold = decisions.filter(accepted)
 
     at = F.col("requested_at")
     appended = {

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from boxoffice.operators.ids import store_once_each
 from boxoffice.plans import registration
 from boxoffice.schema import SNAPSHOT, REGISTRATION_REQUESTS
 from boxoffice.sources.snapshot import Tables, load_feed, load_tables
@@ -176,3 +177,16 @@ def test_requests_leave_their_texts_behind_while_accounts_are_resolved(spark, sf
     found = registration.resolve_student_accounts(load_tables(spark, sf001), requests, F.lit(True))
     assert not {"full_name", "email", "student_id"} & set(found.requests.columns)
     assert found.requests.count() == requests.count()
+
+
+def test_requests_of_known_students_skip_the_email_steps(spark, sf001):
+    requests = load_feed(spark, sf001, "registration_requests").withColumn("seq", F.col("request_id"))
+    found = registration.resolve_student_accounts(load_tables(spark, sf001), requests, F.lit(True)).requests
+    assert not found.filter("snap_user IS NOT NULL").isEmpty()
+    assert found.filter("snap_user IS NOT NULL AND email_taken IS NOT NULL").isEmpty()
+
+
+def test_replays_are_stored_once(spark):
+    rows = [(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "c"), (3, None)]
+    stored = store_once_each(spark.createDataFrame(rows, "request_id bigint, email string"))
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(set(rows), key=str)
