@@ -16,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxoffice.operators.ids import assign_ids
 from boxoffice.plans.registration import OUTCOME_COLUMNS, register_attendees
 from boxoffice.schema import SNAPSHOT_BY_NAME
+from boxoffice.sources.sink import stage
 from boxoffice.sources.snapshot import Tables, load_tables
 from boxoffice.streaming.feeds import feed_stream, read_batches, run_to_end, write_batch
 
@@ -56,6 +58,7 @@ def register_attendees_stream(
     snapshot = load_tables(spark, base)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = stage(batch)
         arrival = F.struct("received_at", "request_id")
         span = batch.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")).first()
         decided = read_batches(spark, out, "decided", DECIDED_SCHEMA, before=batch_id).agg(F.max(arrival).alias("last")).first().last
@@ -65,7 +68,9 @@ def register_attendees_stream(
                 f"(up to {decided.received_at})"
             )
         current = tables_before(spark, snapshot, out, batch_id)
-        done = register_attendees(current, batch, seq=F.struct("received_at", "request_id"))
+        # Places in the order of arrival: single numbers are compared without sorting the requests again.
+        placed = stage(assign_ids(batch, ["received_at", "request_id"], "place", 0))
+        done = register_attendees(current, placed, seq=F.col("place"))
         outputs = {"outcomes": done.decisions.select(*OUTCOME_COLUMNS)}
         outputs.update({f"appended_{name}": rows for name, rows in done.appended.items()})
         outputs["decided"] = spark.createDataFrame([tuple(span.last)] if span.last else [], DECIDED_SCHEMA)

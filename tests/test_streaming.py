@@ -97,3 +97,15 @@ def test_registration_stream_in_one_batch(spark, sf001, odd):
         out = _scratch()
         got = stream_registration.register_attendees_stream(spark, base, out)
         assert sorted(tuple(r) for r in got.collect()) == _model_in_arrival_order(spark, base)
+
+
+def test_arrivals_are_handled_by_number(spark, sf001, monkeypatch):
+    decide, kinds = stream_registration.register_attendees, []
+
+    def watched(tables, batch, seq):
+        kinds.append(batch.select(seq.alias("seq")).dtypes)
+        return decide(tables, batch, seq=seq)
+
+    monkeypatch.setattr(stream_registration, "register_attendees", watched)
+    stream_registration.register_attendees_stream(spark, sf001, _scratch())
+    assert kinds == [[("seq", "bigint")]]
