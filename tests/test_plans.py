@@ -51,3 +51,14 @@ def test_report_reads_only_needed_columns(spark, sf001):
     payments_scan = re.search(r"payments\.parquet\][^\n]*\n(?:.*\n){0,3}?ReadSchema: (struct<[^>]*>)", text)
     assert payments_scan is not None
     assert payments_scan.group(1) == "struct<order_id:bigint,status:string,amount_cents:bigint>"
+
+
+def test_sales_sort_orders_once(spark, sf001):
+    """A task holds every sort of its stage, so lines, purchases and payments share one."""
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(event_sales(load_tables(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert len(re.findall(r"Arguments: \[order_id#\d+L? ASC", text)) == 1
