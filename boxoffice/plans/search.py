@@ -15,6 +15,8 @@ from boxoffice.sources.snapshot import Tables
 
 #: Weight of repeated words and of the text's length.
 REPEATS, LENGTH = 1.2, 0.75
+#: Words of searches found in events that one task adds up.
+MATCHES_PER_TASK = 2_000_000
 
 
 def words(text: Column) -> Column:
@@ -39,18 +41,32 @@ def search_events(t: Tables, searches: DataFrame, k: int = 10) -> DataFrame:
     )
     spread = index.groupBy("word").agg(F.count(F.lit(1)).alias("found_in"))
 
-    # Searches with the same words have the same results, which are worked out once.
+    # Searches with the same words have the same results, which are worked out once, under a number:
+    # the pairs of a search and an event far outnumber both, and lists of words are slow to group by.
     asked = stage(searches.filter(F.col("search_text").isNotNull()).select("search_text").distinct()
                   .withColumn("wanted", F.array_sort(F.array_distinct(words(F.col("search_text"))))))
+    numbered = stage(asked.select("wanted").distinct().withColumn("search", F.monotonically_increasing_id()))
     rarity = F.log(1 + (F.lit(corpus.events) - F.col("found_in") + 0.5) / (F.col("found_in") + 0.5))
     norm = REPEATS * (1 - LENGTH + LENGTH * F.col("length") / F.lit(corpus.mean_length or 1.0))
-    wanted = asked.select("wanted").distinct().select("wanted", F.explode("wanted").alias("word"))
-    weighed = stage(wanted.join(spread, "word").select("wanted", "word", rarity.alias("rarity")))
-    scored = (
-        weighed.join(index, "word")
-        .groupBy("wanted", "event_id")
-        .agg(F.sum(F.col("rarity") * (REPEATS + 1) * F.col("times") / (F.col("times") + norm)).alias("score"))
+    wanted = numbered.select("search", F.explode("wanted").alias("word"))
+    weighed = stage(wanted.join(spread, "word").select("search", "word", "found_in", rarity.alias("rarity")))
+    # All words of an event are in one task, which adds up its scores and passes on its best events only.
+    matches = weighed.agg(F.sum("found_in")).first()[0] or 0
+    by_event = index.repartition(1 + matches // MATCHES_PER_TASK, "event_id")
+    worth = F.col("rarity") * (REPEATS + 1) * F.col("times") / (F.col("times") + norm)
+
+    def scores(part: DataFrame) -> DataFrame:
+        return part.join(weighed, "word").groupBy("search", "event_id").agg(F.sum(worth).alias("score"))
+
+    best_first = Window.partitionBy("search").orderBy(F.desc(F.round("score", 6)), "event_id")
+    place = F.row_number().over(best_first)
+    # The k-th best score among some of the events is one that the k best of all reach at least, rounding aside.
+    some = scores(by_event.filter(F.pmod(F.xxhash64("event_id"), F.lit(16)) == 0))
+    reached = stage(some.withColumn("place", place).filter(F.col("place") == k).select("search", (F.col("score") - 2e-6).alias("least")))
+    scored = scores(by_event).join(reached, "search", "left").filter("least IS NULL OR score >= least").drop("least")
+    best = stage(scored.withColumn("place", place).filter(F.col("place") <= k))
+    return (
+        asked.join(numbered, "wanted")
+        .join(best, "search")
+        .select("search_text", F.col("place").cast("bigint").alias("place"), "event_id", "score")
     )
-    best_first = Window.partitionBy("wanted").orderBy(F.desc(F.round("score", 6)), "event_id")
-    best = stage(scored.withColumn("place", F.row_number().over(best_first).cast("bigint")).filter(F.col("place") <= k))
-    return asked.join(best, "wanted").select("search_text", "place", "event_id", "score")

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxoffice import jobs
-from boxoffice.plans import registration
+from boxoffice.plans import registration, search
 from boxoffice.plans.audiences import similar_audiences
 from boxoffice.plans.cancelling import cancel_events
 from boxoffice.plans.near_emails import mistyped_emails
@@ -221,6 +221,14 @@ def test_event_search(spark, base):
         assert len(got[title]) == len(best)
 
 
+def test_event_search_over_many_tasks(spark, base, monkeypatch):
+    """Each task passes on its own best events; together they give the same places."""
+    want = {(r.search_text, r.place): (r.event_id, round(r.score, 9)) for r in jobs.event_search(spark, base).collect()}
+    monkeypatch.setattr(search, "MATCHES_PER_TASK", 200)
+    got = {(r.search_text, r.place): (r.event_id, round(r.score, 9)) for r in jobs.event_search(spark, base).collect()}
+    assert got == want
+
+
 def test_period_statistics(spark, base):
     t = load_tables(spark, base)
     prices_of = defaultdict(list)
