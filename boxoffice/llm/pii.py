@@ -176,7 +176,8 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         clear.where("before != ''").select("row", "start", "end", "word", F.when(seed, F.col("kind")).alias("kind"), "before", around).distinct()
     )
     edges = stage(named.groupBy(*PATTERN, "word").agg(F.min("kind").alias("kind")))
-    added = (
+    # Stored, so that Spark knows how few they are and broadcasts them instead of moving every text.
+    added = stage(
         named.where("kind is null")
         .drop("kind")
         .join(trusted_patterns(edges), PATTERN)

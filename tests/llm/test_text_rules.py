@@ -123,6 +123,20 @@ def test_contexts_reveal_identifiers_of_other_shapes(spark):
     assert all(len(found[i]) == 1 for i in range(len(cases), len(found)))
 
 
+def test_texts_stay_in_place_when_spans_are_added(spark, capsys):
+    """Few texts get further spans, so these are sent to the texts and not the other way round."""
+    # Made-up reference numbers.
+    docs = spark.createDataFrame([(i, f"see w{i} ref A{i}-1234567 now") for i in range(3000)], "doc_id long, text string")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        pii.find_personal_data(docs, keep=["text"]).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_contexts_vouch_for_each_other(spark):
     """A pattern with few seeds becomes trusted as its other words follow trusted patterns too."""
     # Made-up numbers.
